@@ -9,6 +9,8 @@ re-running the joins.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ class EraBuild:
         self.archive = RaceArchive(spark, root, fmt)
         self.workspace = workspace_for(spark, root, workspace)
         self.pit_stops = pit_stops
+        # Each build stages into its own folder, so two builds over the same
+        # source (in one job or in concurrent jobs) never overwrite files the
+        # other is still reading.
+        self.run_tag = uuid.uuid4().hex[:12]
         self._staged: DataFrame | None = None
         self._vocab: dict[str, Vocabulary] = {}
 
@@ -43,7 +49,7 @@ class EraBuild:
         """Both eras' joined rows, written once and read back."""
         if self._staged is None:
             rows = qualifying_results(self.archive, ERAS, pit_stops=self.pit_stops)
-            path = self.path("stage", "era_rows_pits" if self.pit_stops else "era_rows")
+            path = self.path("stage", self.run_tag, "era_rows_pits" if self.pit_stops else "era_rows")
             rows.write.mode("overwrite").partitionBy("era").parquet(path)
             self._staged = self.spark.read.schema(rows.schema).parquet(path)
         return self._staged

@@ -422,7 +422,11 @@ UNENCODED_EXPORT = ("era", "resultId", "raceId", "driverId", "target", "age", "a
 def unencoded_era_export(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Both eras' joined rows with raw level texts, stored partitioned by era;
     rewriting replaces only the eras written."""
-    build = EraBuild(spark, root, workspace)
+    return export_unencoded(EraBuild(spark, root, workspace))
+
+
+def export_unencoded(build: EraBuild) -> DataFrame:
+    spark = build.spark
     path = build.path("tables", "unencoded_eras")
     rows = build.staged().select(*UNENCODED_EXPORT)
     (rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
