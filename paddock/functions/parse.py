@@ -83,3 +83,24 @@ def hash_unit_interval(key: Column | str, seed: int) -> Column:
 def hash_below(key: Column | str, seed: int, fraction: float) -> Column:
     """True when the key's hash falls in the first `fraction` of the 32-bit range."""
     return hash_unit_interval(key, seed) < F.lit(float(fraction) * 2.0**32)
+
+
+# The same parsing rules as SQL text for DuckDB, used to state what the
+# jobs return in plain SQL (see the *_SQL constants beside the jobs).
+def sql_date(column: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(TRY_STRPTIME({column}, '%Y-%m-%d') AS DATE) END)")
+
+
+def sql_int32(column: str) -> str:
+    t = f"trim({column}, ' ')"
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
+
+
+def sql_age(day: str, dob: str) -> str:
+    return f"CAST(trunc(date_diff('day', {dob}, {day}) / 365.0) AS INTEGER)"
+
+
+def sql_hash_below(key: str, seed: int, fraction: float) -> str:
+    return (f"(CAST(('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8)) AS UBIGINT) "
+            f"< {float(fraction) * 2.0 ** 32!r})")

@@ -21,6 +21,7 @@ from paddock.functions import (
     parse_int32,
     second_place,
 )
+from paddock.functions.parse import sql_age, sql_date, sql_hash_below, sql_int32
 from paddock.operators.encoding import (
     FAMILIES,
     Vocabulary,
@@ -449,3 +450,201 @@ def lap_time_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10
             .agg(F.count(F.lit(1)).alias("laps"), q.alias("q"))
             .select("circuitId", "laps", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# What the jobs above return, stated in DuckDB SQL over the raw tables
+# registered as views under their names.  Tests run both and compare.
+
+_ERA_CASE = ("CASE WHEN race_date BETWEEN DATE '1950-01-01' AND DATE '2010-12-31' THEN '1950-2010' "
+             "WHEN race_date BETWEEN DATE '2011-01-01' AND DATE '2017-12-31' THEN '2011-2017' END")
+
+# The joined, unencoded rows of both eras, as a WITH clause ending in `era_rows`.
+ERA_ROWS_CTE = f"""
+WITH r AS (SELECT raceId, circuitId, {sql_date('date')} AS race_date FROM races),
+re AS (SELECT *, {_ERA_CASE} AS era FROM r),
+d AS (SELECT driverId, {sql_date('dob')} AS dob, nationality FROM drivers),
+l AS (SELECT raceId, driverId, avg({sql_int32('milliseconds')}) AS avg_laptime FROM lap_times GROUP BY 1, 2),
+p AS (SELECT raceId, driverId, avg({sql_int32('milliseconds')}) AS avg_pitstop FROM pit_stops GROUP BY 1, 2),
+era_rows AS (
+  SELECT re.era, re.circuitId, res.constructorId, res.raceId, res.driverId, res.resultId,
+         res.positionOrder AS target, {sql_age('re.race_date', 'd.dob')} AS age, l.avg_laptime,
+         d.nationality, c.constructorRef, c.nationality AS constructor_nationality, ci.country
+  FROM results res
+  JOIN re ON res.raceId = re.raceId AND re.era IS NOT NULL
+  JOIN d ON res.driverId = d.driverId
+  JOIN l ON l.raceId = res.raceId AND l.driverId = res.driverId
+  JOIN constructors c ON c.constructorId = res.constructorId
+  JOIN circuits ci ON ci.circuitId = re.circuitId),
+levels AS (
+  SELECT era, 'nationality' AS family, nationality AS level FROM era_rows
+  UNION ALL SELECT era, 'constructorRef', constructorRef FROM era_rows
+  UNION ALL SELECT era, 'constructor_nationality', constructor_nationality FROM era_rows
+  UNION ALL SELECT era, 'country', country FROM era_rows)
+"""
+
+TYPED_RACES_SQL = f"SELECT raceId, year, round, circuitId, name, {sql_date('date')} AS race_date FROM races"
+TYPED_DRIVERS_SQL = f"SELECT driverId, {sql_date('dob')} AS dob, nationality FROM drivers"
+TYPED_LAP_TIMES_SQL = (f"SELECT raceId, driverId, lap, {sql_int32('milliseconds')} AS milliseconds, "
+                       f"recorded_at AT TIME ZONE 'UTC' AS recorded_at FROM lap_times")
+TYPED_PIT_STOPS_SQL = f"""
+SELECT raceId, driverId, stop, lap, {sql_int32('milliseconds')} AS milliseconds,
+  CASE WHEN regexp_full_match(duration, '[0-9]+\\.[0-9]{{3}}')
+         THEN CAST(CAST(duration AS DECIMAL(18,3)) * 1000 AS INTEGER)
+       WHEN regexp_full_match(duration, '[0-9]+:[0-9]{{2}}\\.[0-9]{{3}}')
+         THEN CAST(CAST(split_part(duration, ':', 1) AS DECIMAL(18,0)) * 60000
+                   + CAST(split_part(duration, ':', 2) AS DECIMAL(18,3)) * 1000 AS INTEGER) END AS duration_ms
+FROM pit_stops"""
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in RAW_TABLES)
+DRIVER_AGE_AT_RACE_SQL = f"""
+SELECT res.resultId, {sql_date('r.date')} AS race_date, {sql_date('d.dob')} AS dob,
+       {sql_age(sql_date('r.date'), sql_date('d.dob'))} AS age
+FROM results res JOIN races r ON res.raceId = r.raceId JOIN drivers d ON res.driverId = d.driverId"""
+RACE_ERA_FILTER_SQL = f"""
+SELECT raceId, circuitId, race_date FROM (SELECT raceId, circuitId, {sql_date('date')} AS race_date FROM races)
+WHERE race_date BETWEEN DATE '1950-01-01' AND DATE '2010-12-31'"""
+MEAN_LAP_TIME_SQL = f"""
+SELECT raceId, driverId, CAST(count(*) AS BIGINT) AS lap_rows,
+       CAST(count({sql_int32('milliseconds')}) AS BIGINT) AS valid_laps,
+       avg({sql_int32('milliseconds')}) AS avg_laptime
+FROM lap_times GROUP BY raceId, driverId"""
+MEAN_PIT_STOP_SQL = f"""
+SELECT raceId, driverId, CAST(count(*) AS BIGINT) AS stop_rows,
+       CAST(count({sql_int32('milliseconds')}) AS BIGINT) AS valid_stops,
+       avg({sql_int32('milliseconds')}) AS avg_pitstop
+FROM pit_stops GROUP BY raceId, driverId"""
+SECOND_PLACE_LABEL_SQL = """
+SELECT resultId, positionOrder AS target, CASE WHEN positionOrder = 2 THEN 1 ELSE 0 END AS second_place
+FROM results"""
+HOST_COUNTRY_COUNT_SQL = """
+SELECT CAST(count(DISTINCT country) + coalesce(max(CASE WHEN country IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
+       AS countries FROM circuits"""
+ERA_FILTER_RETENTION_SQL = f"""
+WITH r AS (SELECT raceId, circuitId, {sql_date('date')} AS race_date FROM races),
+re AS (SELECT *, {_ERA_CASE} AS era FROM r WHERE ({_ERA_CASE}) IS NOT NULL),
+flags AS (
+  SELECT re.era,
+         re.raceId IS NOT NULL AND d.driverId IS NOT NULL AS in_era,
+         lp.raceId IS NOT NULL AS has_laps,
+         c.constructorId IS NOT NULL AND ci.circuitId IS NOT NULL AS has_dims
+  FROM results res
+  LEFT JOIN re ON res.raceId = re.raceId
+  LEFT JOIN (SELECT DISTINCT driverId FROM drivers) d ON res.driverId = d.driverId
+  LEFT JOIN (SELECT DISTINCT raceId, driverId FROM lap_times) lp
+         ON lp.raceId = res.raceId AND lp.driverId = res.driverId
+  LEFT JOIN (SELECT DISTINCT constructorId FROM constructors) c ON c.constructorId = res.constructorId
+  LEFT JOIN (SELECT DISTINCT circuitId FROM circuits) ci ON ci.circuitId = re.circuitId),
+eras AS (SELECT '1950-2010' AS era UNION ALL SELECT '2011-2017')
+SELECT eras.era, (SELECT CAST(count(*) AS BIGINT) FROM results) AS results_rows,
+       CAST(count(*) FILTER (WHERE in_era) AS BIGINT) AS in_era_rows,
+       CAST(count(*) FILTER (WHERE in_era AND has_laps) AS BIGINT) AS with_laps_rows,
+       CAST(count(*) FILTER (WHERE in_era AND has_laps AND has_dims) AS BIGINT) AS final_rows,
+       CAST(count(*) FILTER (WHERE in_era AND has_laps AND has_dims) AS DOUBLE)
+         / (SELECT count(*) FROM results) AS retained_share
+FROM eras LEFT JOIN flags ON flags.era = eras.era GROUP BY eras.era"""
+ORPHAN_KEY_REPORT_SQL = " UNION ALL ".join(f"""
+SELECT '{child}.{col}->{parent}' AS reference, CAST(count(*) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT x.{col}) AS BIGINT) AS orphan_keys
+FROM {child} x WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = x.{col})"""
+                                       for child, col, parent, key in REFERENCES)
+DUPLICATE_LAP_REPORT_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows,
+       CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT)
+         AS extra_copies,
+       CAST((SELECT count(*) FROM (SELECT {', '.join(k)} FROM {t} GROUP BY ALL HAVING count(*) > 1))
+         AS BIGINT) AS repeated_keys""" for t, k in TIMING_KEYS.items())
+
+
+def _ingest_sql(table: str, column: str, kind: str) -> str:
+    valid = sql_date(column) if kind == "date" else sql_int32(column)
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE {column} IS NULL) AS BIGINT) AS null_values,
+       CAST(count(*) FILTER (WHERE {column} = '\\N') AS BIGINT) AS placeholder_values,
+       CAST(count(*) FILTER (WHERE {column} IS NOT NULL AND {column} <> '\\N' AND {valid} IS NULL) AS BIGINT)
+         AS malformed_values,
+       CAST(count(*) FILTER (WHERE {valid} IS NOT NULL) AS BIGINT) AS valid_values
+FROM {table}"""
+
+
+RAW_INGEST_VALIDATE_SQL = " UNION ALL ".join(_ingest_sql(*c) for c in CHECKED_COLUMNS)
+LAP_TIMES_DEDUPLICATED_SQL = """
+SELECT DISTINCT raceId, driverId, lap, position, time, milliseconds, recorded_at AT TIME ZONE 'UTC' AS recorded_at
+FROM lap_times"""
+ERA_FEATURES_WITH_PIT_STOPS_SQL = ERA_ROWS_CTE + """
+SELECT e.era, e.resultId, e.target, e.age, e.avg_laptime, p.avg_pitstop
+FROM era_rows e LEFT JOIN p ON p.raceId = e.raceId AND p.driverId = e.driverId"""
+CATEGORY_VOCABULARY_SQL = ERA_ROWS_CTE + """
+SELECT era, family, level,
+       CAST(row_number() OVER (PARTITION BY era, family ORDER BY level) - 1 AS INTEGER) AS level_index,
+       CAST(count AS BIGINT) AS rows
+FROM (SELECT era, family, level, count(*) AS count FROM levels WHERE level IS NOT NULL GROUP BY ALL)"""
+CATEGORY_FREQUENCY_INDEX_SQL = ERA_ROWS_CTE + """
+SELECT family, level, CAST(count AS BIGINT) AS rows,
+       CAST(row_number() OVER (PARTITION BY family ORDER BY count DESC, level) - 1 AS INTEGER) AS level_index
+FROM (SELECT family, level, count(*) AS count FROM levels
+      WHERE level IS NOT NULL AND era = '1950-2010' GROUP BY ALL)"""
+ERA_SHAPE_DIFF_SQL = ERA_ROWS_CTE + """,
+present AS (SELECT DISTINCT era, family, level FROM levels WHERE level IS NOT NULL),
+pairs AS (SELECT family, level, count(*) AS n_eras FROM present GROUP BY ALL),
+per_era AS (
+  SELECT e.era,
+         (SELECT CAST(count(*) AS BIGINT) FROM era_rows x WHERE x.era = e.era) AS rows,
+         CAST(count(*) FILTER (WHERE p.family = 'nationality') AS BIGINT) AS n_nationality,
+         CAST(count(*) FILTER (WHERE p.family = 'constructorRef') AS BIGINT) AS n_constructorRef,
+         CAST(count(*) FILTER (WHERE p.family = 'constructor_nationality') AS BIGINT) AS n_constructor_nationality,
+         CAST(count(*) FILTER (WHERE p.family = 'country') AS BIGINT) AS n_country,
+         CAST(count(*) FILTER (WHERE q.n_eras = 1) AS BIGINT) AS only_here
+  FROM (SELECT '1950-2010' AS era UNION ALL SELECT '2011-2017') e
+  LEFT JOIN present p ON p.era = e.era
+  LEFT JOIN pairs q ON q.family = p.family AND q.level = p.level
+  GROUP BY e.era),
+both_eras AS (
+  SELECT 'both' AS era, (SELECT CAST(count(*) AS BIGINT) FROM era_rows) AS rows,
+         CAST(count(*) FILTER (WHERE family = 'nationality') AS BIGINT),
+         CAST(count(*) FILTER (WHERE family = 'constructorRef') AS BIGINT),
+         CAST(count(*) FILTER (WHERE family = 'constructor_nationality') AS BIGINT),
+         CAST(count(*) FILTER (WHERE family = 'country') AS BIGINT), CAST(0 AS BIGINT)
+  FROM pairs)
+SELECT era, rows, n_nationality, n_constructorRef, n_constructor_nationality, n_country,
+       n_nationality + n_constructorRef + n_constructor_nationality + n_country AS encoded_width, only_here
+FROM (SELECT * FROM per_era UNION ALL SELECT * FROM both_eras)"""
+HASH_SPLIT_SQL = ERA_ROWS_CTE + f"""
+SELECT resultId, {sql_hash_below('resultId', 42, 0.25)} AS is_test FROM era_rows WHERE era = '1950-2010'"""
+ERA_TRAIN_TEST_SPLIT_SQL = ERA_ROWS_CTE + """
+SELECT resultId, era, CASE WHEN era = '1950-2010' THEN 'train' ELSE 'test' END AS split FROM era_rows"""
+UNENCODED_ERA_EXPORT_SQL = ERA_ROWS_CTE + """
+SELECT era, resultId, raceId, driverId, target, age, avg_laptime, nationality, constructorRef,
+       constructor_nationality, country FROM era_rows"""
+_SLOTS_CTE = """,
+vocab AS (SELECT family, level,
+                 CAST(row_number() OVER (ORDER BY CASE family WHEN 'nationality' THEN 0
+                      WHEN 'constructorRef' THEN 1 WHEN 'constructor_nationality' THEN 2 ELSE 3 END, level) - 1
+                      AS INTEGER) AS slot
+          FROM (SELECT DISTINCT family, level FROM levels WHERE level IS NOT NULL AND era = '1950-2010'))
+"""
+ONE_HOT_VECTORS_SQL = ERA_ROWS_CTE + _SLOTS_CTE + """
+SELECT e.resultId, e.target,
+       list_sort(list_filter([v1.slot, v2.slot, v3.slot, v4.slot], lambda s: s IS NOT NULL)) AS hot_slots,
+       CAST((SELECT count(*) FROM vocab) AS INTEGER) AS n_slots
+FROM era_rows e
+LEFT JOIN vocab v1 ON v1.family = 'nationality' AND v1.level = e.nationality
+LEFT JOIN vocab v2 ON v2.family = 'constructorRef' AND v2.level = e.constructorRef
+LEFT JOIN vocab v3 ON v3.family = 'constructor_nationality' AND v3.level = e.constructor_nationality
+LEFT JOIN vocab v4 ON v4.family = 'country' AND v4.level = e.country
+WHERE e.era = '1950-2010'"""
+ENCODER_FIT_APPLY_SQL = ERA_ROWS_CTE + _SLOTS_CTE + """
+SELECT e.resultId, e.target,
+       list_sort(list_filter([v1.slot, v2.slot, v3.slot, v4.slot], lambda s: s IS NOT NULL)) AS hot_slots,
+       CAST((e.nationality IS NOT NULL AND v1.slot IS NULL)::INT + (e.constructorRef IS NOT NULL AND v2.slot IS NULL)::INT
+            + (e.constructor_nationality IS NOT NULL AND v3.slot IS NULL)::INT
+            + (e.country IS NOT NULL AND v4.slot IS NULL)::INT AS INTEGER) AS unseen,
+       CAST((SELECT count(*) FROM vocab) AS INTEGER) AS n_slots
+FROM era_rows e
+LEFT JOIN vocab v1 ON v1.family = 'nationality' AND v1.level = e.nationality
+LEFT JOIN vocab v2 ON v2.family = 'constructorRef' AND v2.level = e.constructorRef
+LEFT JOIN vocab v3 ON v3.family = 'constructor_nationality' AND v3.level = e.constructor_nationality
+LEFT JOIN vocab v4 ON v4.family = 'country' AND v4.level = e.country
+WHERE e.era = '2011-2017'"""

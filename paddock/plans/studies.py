@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import parse_int32, second_place
+from paddock.functions.parse import sql_int32
 from paddock.models.forest import ForestFit, fit_forest
 from paddock.models.linear import INTERCEPT, LinearFit, fit_linear, lasso_objective
 from paddock.operators import metrics
@@ -244,3 +245,34 @@ def auc_score(spark: SparkSession, root: str) -> DataFrame:
     """Area under the ROC curve of the score -grid for second place."""
     scored = grid_scores(spark, root).select((-F.col("grid")).cast("double").alias("score"), "label")
     return metrics.auc(scored)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The stand-in score queries stated in DuckDB SQL over the raw results table.
+
+_GRID_SCORES = f"""
+WITH s AS (SELECT positionOrder, {sql_int32('grid')} AS grid,
+                  CASE WHEN positionOrder = 2 THEN 1 ELSE 0 END AS label
+           FROM results WHERE {sql_int32('grid')} > 0),
+c AS (SELECT CAST(-grid AS DOUBLE) AS score, count(*) FILTER (WHERE label = 1) AS pos,
+             count(*) FILTER (WHERE label <> 1) AS neg FROM s GROUP BY 1)
+"""
+REGRESSION_METRICS_SQL = _GRID_SCORES + """
+SELECT 'grid_baseline' AS run_name, CAST(count(*) AS BIGINT) AS n,
+       avg(CAST(positionOrder - grid AS DOUBLE) ^ 2) AS mse,
+       CASE WHEN var_pop(positionOrder) > 0
+            THEN 1 - avg(CAST(positionOrder - grid AS DOUBLE) ^ 2) / var_pop(positionOrder) END AS r2
+FROM s"""
+ROC_POINTS_SQL = _GRID_SCORES + """,
+t AS (SELECT sum(pos) AS P, sum(neg) AS N FROM c),
+cum AS (SELECT score, sum(pos) OVER (ORDER BY score DESC) AS cp, sum(neg) OVER (ORDER BY score DESC) AS cn FROM c)
+SELECT CAST(NULL AS DOUBLE) AS threshold, CASE WHEN N > 0 THEN 0.0 END AS fpr, CASE WHEN P > 0 THEN 0.0 END AS tpr
+FROM t
+UNION ALL
+SELECT score, CASE WHEN N > 0 THEN cn / N END, CASE WHEN P > 0 THEN cp / P END FROM cum, t"""
+AUC_SCORE_SQL = _GRID_SCORES + """
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (below + neg / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+FROM (SELECT pos, neg,
+             coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM c)"""

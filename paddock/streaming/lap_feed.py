@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.functions import parse_int32
+from paddock.plans.features import LAP_TIMES_DEDUPLICATED_SQL, MEAN_LAP_TIME_SQL
 from paddock.streaming.feed import change_writer, latest_changes, read_feed, run_until_caught_up
 from paddock.workspace import workspace_for
 
@@ -161,3 +162,18 @@ def lap_feed_deduplicated(spark: SparkSession, root: str, workspace: str | None
     """The lap feed with re-sent rows dropped, stored as a table."""
     out = workspace_for(spark, root, workspace) + "/streams/laps_deduplicated"
     return stream_deduplicated_laps(spark, root, out, name_glob="lap_times*.parquet")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The final state of each feed once the whole lap table has arrived, in
+# DuckDB SQL over the raw lap table.
+
+LAP_FEED_MEAN_LAP_SQL = MEAN_LAP_TIME_SQL
+LAP_FEED_DEDUPLICATED_SQL = LAP_TIMES_DEDUPLICATED_SQL
+LAP_FEED_RACE_PROGRESS_SQL = """
+WITH f AS (SELECT raceId, min(recorded_at) AS first FROM lap_times GROUP BY raceId)
+SELECT l.raceId, CAST(count(*) AS BIGINT) AS lap_rows, CAST(count(DISTINCT l.driverId) AS BIGINT) AS drivers,
+       max(l.lap) AS max_lap, min(l.recorded_at) AT TIME ZONE 'UTC' AS first_recorded,
+       max(l.recorded_at) AT TIME ZONE 'UTC' AS last_recorded,
+       CAST(count(*) FILTER (WHERE l.recorded_at > f.first + INTERVAL 6 HOUR) AS BIGINT) AS late_rows
+FROM lap_times l JOIN f ON f.raceId = l.raceId GROUP BY l.raceId"""

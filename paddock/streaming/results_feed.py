@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from paddock.functions import age_in_years, parse_date
+from paddock.functions.parse import sql_int32
 from paddock.operators.encoding import FAMILIES
 from paddock.operators.measures import mean_lap_time
 from paddock.plans.eras import ERAS, era_of
@@ -131,3 +132,13 @@ def results_feed_feature_append(spark: SparkSession, root: str, workspace: str |
     race, driver, lap, constructor and circuit tables of the same folder."""
     out = workspace_for(spark, root, workspace) + "/streams/feature_append"
     return stream_feature_append(spark, root, root, out, name_glob="results*.parquet")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The typed results table once every results file has been loaded.
+
+RESULTS_FILE_FEED_LOAD_SQL = f"""
+SELECT resultId, raceId, driverId, constructorId, {sql_int32('grid')} AS grid,
+       {sql_int32('position')} AS position, positionOrder, points, laps,
+       {sql_int32('milliseconds')} AS milliseconds
+FROM results"""
