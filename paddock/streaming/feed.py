@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str, name_glob: str | None = None,
@@ -57,12 +58,16 @@ def change_writer(path: str):
     return write
 
 
-def latest_changes(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: str) -> DataFrame:
     """The current row of every key: the one from its latest micro-batch.
 
     A grouped max_by, so it is a partial aggregate and never gathers one
-    key's history into a task."""
-    stored = spark.read.parquet(path)
+    key's history into a task.  `schema` describes the rows (without the
+    batch id) and is used as is when no batch has run yet."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
     values = [c for c in stored.columns if c not in (*key, "batch_id")]
     packed = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return stored.groupBy(*key).agg(packed).select(*key, *[F.col(f"v.{c}").alias(c) for c in values])

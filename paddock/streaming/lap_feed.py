@@ -9,9 +9,8 @@ row twice) and runs until it has caught up with the landed files.
 * race progress per race: a custom stateful operator
   (`applyInPandasWithState`), because "late" is relative to the race's
   first delivery, which an out-of-order row can still move earlier;
-* deduplicated laps: streaming de-duplication on the natural key within a
-  watermark on the delivery time, appended through the exactly-once file
-  sink.
+* deduplicated laps: streaming de-duplication on the natural key, appended
+  through the exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -55,7 +54,8 @@ def stream_mean_laps(spark: SparkSession, feed: str, out: str, name_glob: str |
         F.count(value).alias("valid_laps"),
         F.sum(value.cast("double")).alias("sum_ms"))
     run_until_caught_up(_start(running, out, "update", change_writer(f"{out}/changes")))
-    current = latest_changes(spark, f"{out}/changes", ["raceId", "driverId"])
+    current = latest_changes(spark, f"{out}/changes", ["raceId", "driverId"],
+                             "raceId bigint, driverId bigint, lap_rows bigint, valid_laps bigint, sum_ms double")
     return current.select("raceId", "driverId", "lap_rows", "valid_laps",
                           F.try_divide(F.col("sum_ms"), F.col("valid_laps")).alias("avg_laptime"))
 
@@ -125,7 +125,7 @@ def stream_race_progress(spark: SparkSession, feed: str, out: str, name_glob: st
     progress = rows.groupBy("raceId").applyInPandasWithState(
         _progress_fn(), PROGRESS_OUT, PROGRESS_STATE, "update", GroupStateTimeout.NoTimeout)
     run_until_caught_up(_start(progress, out, "update", change_writer(f"{out}/changes")))
-    current = latest_changes(spark, f"{out}/changes", ["raceId"])
+    current = latest_changes(spark, f"{out}/changes", ["raceId"], PROGRESS_OUT)
     return current.select(
         "raceId", "lap_rows", "drivers", "max_lap",
         F.timestamp_micros("first_us").alias("first_recorded"),
@@ -141,16 +141,15 @@ def lap_feed_race_progress(spark: SparkSession, root: str, workspace: str | None
 # ---------------------------------------------------------------- de-duplication
 
 def stream_deduplicated_laps(spark: SparkSession, feed: str, out: str, name_glob: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             delay: str = "3 days") -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each lap once to a table, dropping re-sent copies.
 
-    Copies are equal in every column, delivery time included, so keys are
-    remembered until the watermark on delivery time passes them; the state
-    stays bounded by the deliveries of the last `delay`."""
+    The state remembers every (race, driver, lap) key seen, so a copy is
+    dropped however late it is re-sent and no first copy is ever lost to a
+    watermark; the key state lives in the checkpoint (RocksDB state store
+    in :mod:`paddock.session`), not in memory."""
     laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, max_files_per_trigger=max_files_per_trigger)
-    unique = (laps.withWatermark("recorded_at", delay)
-              .dropDuplicatesWithinWatermark(["raceId", "driverId", "lap"]))
+    unique = laps.dropDuplicates(["raceId", "driverId", "lap"])
     query = (unique.writeStream.format("parquet").outputMode("append")
              .option("path", f"{out}/table").option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
