@@ -127,6 +127,13 @@ class Vocabulary:
             return F.create_map().cast("map<string,double>")
         return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.concat(*values))
 
+    def indicator_columns(self, columns: dict[str, str] | None = None) -> list[Column]:
+        """One 0.0/1.0 column per key, compared directly with the family
+        columns (the wide export layout)."""
+        columns = columns or {}
+        return [F.when(F.col(columns.get(f, f)) == F.lit(lvl), F.lit(1.0)).otherwise(F.lit(0.0))
+                .alias(feature_name(f, lvl)) for f, lvl in self.pairs()]
+
     def hot_slots(self, columns: dict[str, str] | None = None) -> tuple[Column, Column]:
         """(hot_slots array<int>, unseen int) for the row's family levels.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.encoding import Vocabulary
 from paddock.plans.eras import ERAS, encode_rows, qualifying_results, retention, vocabulary_of
-from paddock.sources.feature_folder import read_feature_folder, write_feature_folder
+from paddock.sources.feature_folder import LEAD_COLUMNS, read_feature_folder, write_wide
 from paddock.sources.raw import RaceArchive
 from paddock.workspace import workspace_for
 
@@ -73,7 +73,7 @@ class EraBuild:
     def write_table(self, era: str) -> str:
         """Write the era's wide feature folder and its retention audit."""
         path = self.feature_folder(era)
-        write_feature_folder(self.table(era), self.vocabulary(era).keys(), path)
+        write_wide(self.rows(era).select(*LEAD_COLUMNS, *self.vocabulary(era).indicator_columns()), path)
         retention(self.archive, {era: ERAS[era]}).write.mode("overwrite").parquet(
             self.path("audit", "retention", era_slug(era)))
         return path

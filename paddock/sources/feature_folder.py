@@ -35,6 +35,11 @@ def write_feature_folder(table: DataFrame, keys: Sequence[str], path: str) -> No
     The write replaces any earlier folder, so a rerun after a stop leaves
     the same folder as one clean run."""
     wide = table.select(*LEAD_COLUMNS, *[F.col("indicators").getItem(k).alias(k) for k in keys])
+    write_wide(wide, path)
+
+
+def write_wide(wide: DataFrame, path: str) -> None:
+    """Write an already wide table (lead columns, then indicator columns)."""
     wide.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
