@@ -89,7 +89,9 @@ def feature_batch_writer(spark: SparkSession, archive: RaceArchive, out: str):
         races = races.withColumn("era", era_of(F.col("race_date"), ERAS))
         drivers = archive.read("drivers", "driverId", "dob", "nationality").select(
             "driverId", parse_date("dob").alias("dob"), "nationality")
-        laps = mean_lap_time(archive.read("lap_times", "raceId", "driverId", "milliseconds")).select(
+        pairs = candidates.select("raceId", "driverId").distinct()
+        laps = mean_lap_time(archive.read("lap_times", "raceId", "driverId", "milliseconds")
+                             .join(pairs, ["raceId", "driverId"], "left_semi")).select(
             "raceId", "driverId", "avg_laptime")
         constructors = archive.read("constructors", "constructorId", "constructorRef", "nationality") \
             .withColumnRenamed("nationality", "constructor_nationality")
