@@ -21,9 +21,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorSlicer,
 )
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paddock.operators.encoding import Vocabulary
 
@@ -59,23 +57,8 @@ def encoder_stages(vocabulary: Vocabulary, numeric: Sequence[str] = NUMERIC,
     return stages
 
 
-def feature_spread(encoded: DataFrame, column: str = "raw_features") -> tuple[int, list[float], list[float]]:
-    """(n, means, population standard deviations) of a vector column, in one pass."""
-    summary = encoded.select(
-        Summarizer.metrics("count", "mean", "variance").summary(F.col(column)).alias("s")).first()["s"]
-    n = int(summary["count"])
-    means = list(summary["mean"].toArray())
-    var = list(summary["variance"].toArray())
-    scale = (n - 1) / n if n > 1 else 0.0
-    return n, means, [max(v * scale, 0.0) ** 0.5 for v in var]
-
-
 def fit_pipeline(prefix: Sequence, train: DataFrame, kept: Sequence[int], estimator,
                  raw: str = "raw_features") -> PipelineModel:
     """Fit encoder stages + slicer (dropping constant features) + estimator."""
     slicer = VectorSlicer(inputCol=raw, outputCol="features", indices=list(kept))
     return Pipeline(stages=[*prefix, slicer, estimator]).fit(train)
-
-
-def final_stage(model: PipelineModel):
-    return model.stages[-1]
