@@ -649,3 +649,70 @@ LEFT JOIN vocab v2 ON v2.family = 'constructorRef' AND v2.level = e.constructorR
 LEFT JOIN vocab v3 ON v3.family = 'constructor_nationality' AND v3.level = e.constructor_nationality
 LEFT JOIN vocab v4 ON v4.family = 'country' AND v4.level = e.country
 WHERE e.era = '2011-2017'"""
+
+_FAMILY_ORDER = ("CASE family WHEN 'nationality' THEN 0 WHEN 'constructorRef' THEN 1 "
+                 "WHEN 'constructor_nationality' THEN 2 ELSE 3 END")
+_HOLDS = ("(({f} = 'nationality' AND e.nationality = {l}) OR ({f} = 'constructorRef' AND e.constructorRef = {l})"
+          " OR ({f} = 'constructor_nationality' AND e.constructor_nationality = {l})"
+          " OR ({f} = 'country' AND e.country = {l}))")
+
+
+def _vocab_lists(era_filter: str, level_filter: str = "TRUE") -> str:
+    return f"""
+SELECT coalesce(list(family || '_' || level ORDER BY {_FAMILY_ORDER}, level), []) AS k,
+       coalesce(list(family ORDER BY {_FAMILY_ORDER}, level), []) AS f,
+       coalesce(list(level ORDER BY {_FAMILY_ORDER}, level), []) AS l
+FROM (SELECT DISTINCT family, level FROM levels WHERE level IS NOT NULL AND {era_filter} AND {level_filter})"""
+
+
+def _era_table_sql(era: str) -> str:
+    holds = _HOLDS.format(f="v.f[i]", l="v.l[i]")
+    return ERA_ROWS_CTE + f""", v AS ({_vocab_lists(f"era = '{era}'")})
+SELECT e.circuitId, e.constructorId, e.raceId, e.driverId, e.resultId, e.target, e.age, e.avg_laptime,
+       map_from_entries(list_transform(range(1, len(v.k) + 1),
+         lambda i: {{'key': v.k[i], 'value': CASE WHEN {holds} THEN 1.0 ELSE 0.0 END}})) AS indicators
+FROM era_rows e, v WHERE e.era = '{era}'"""
+
+
+ERA_FEATURES_1950_2010_SQL = _era_table_sql("1950-2010")
+ERA_FEATURES_2011_2017_SQL = _era_table_sql("2011-2017")
+FEATURE_TABLE_RELOAD_SQL = ERA_FEATURES_1950_2010_SQL
+MODEL_INPUT_CAST_SQL = ERA_ROWS_CTE + f""", v AS ({_vocab_lists("era = '1950-2010'")})
+SELECT e.resultId, e.target, CAST(e.age AS DOUBLE) AS age, e.avg_laptime,
+       map_from_entries(list_transform(range(1, len(v.k) + 1),
+         lambda i: {{'key': v.k[i], 'value': CASE WHEN {_HOLDS.format(f="v.f[i]", l="v.l[i]")}
+                                               THEN 1.0 ELSE 0.0 END}})) AS indicators
+FROM era_rows e, v WHERE e.era = '1950-2010'"""
+LITERAL_RIDGE_SLICE_SQL = ERA_ROWS_CTE + f""",
+v AS ({_vocab_lists("era = '1950-2010'", "family = 'nationality' AND level <= 'Swiss'")})
+SELECT e.resultId, e.target, e.age, e.avg_laptime,
+       map_from_entries(list_transform(range(1, len(v.k) + 1),
+         lambda i: {{'key': v.k[i], 'value': CASE WHEN e.nationality = v.l[i] THEN 1.0 ELSE 0.0 END}}))
+         AS indicators
+FROM era_rows e, v WHERE e.era = '1950-2010'"""
+
+
+def _aligned_sql(fill_zero: bool) -> str:
+    holds = _HOLDS.format(f="u.f[i]", l="u.l[i]")
+    value = f"CASE WHEN list_contains(own.k, u.k[i]) THEN CASE WHEN {holds} THEN 1.0 ELSE 0.0 END END"
+    if fill_zero:
+        value = f"coalesce({value}, 0.0)"
+    age = "coalesce(e.age, 0)" if fill_zero else "e.age"
+    lap = "coalesce(e.avg_laptime, 0.0)" if fill_zero else "e.avg_laptime"
+    return ERA_ROWS_CTE + f""",
+early AS ({_vocab_lists("era = '1950-2010'")}),
+late AS ({_vocab_lists("era = '2011-2017'")}),
+u AS (SELECT early.k || list_filter(late.k, lambda x: NOT list_contains(early.k, x)) AS k,
+             early.f || list_filter(late.f, lambda x, j: NOT list_contains(early.k, late.k[j])) AS f,
+             early.l || list_filter(late.l, lambda x, j: NOT list_contains(early.k, late.k[j])) AS l
+      FROM early, late),
+own AS (SELECT '1950-2010' AS era, k FROM early UNION ALL SELECT '2011-2017', k FROM late)
+SELECT e.era, e.circuitId, e.constructorId, e.raceId, e.driverId, e.resultId, e.target, {age} AS age,
+       {lap} AS avg_laptime,
+       map_from_entries(list_transform(range(1, len(u.k) + 1),
+         lambda i: {{'key': u.k[i], 'value': {value}}})) AS indicators
+FROM era_rows e JOIN own ON own.era = e.era, u"""
+
+
+ALIGNED_ERA_UNION_SQL = _aligned_sql(False)
+ZERO_FILLED_FEATURES_SQL = _aligned_sql(True)

@@ -69,6 +69,8 @@ def _norm(v):
         if v != v:
             return "nan"
         return round(v, 6) if abs(v) < 1e6 else float(f"{v:.10g}")
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):
