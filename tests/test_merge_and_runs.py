@@ -75,3 +75,16 @@ def test_rerun_replaces_its_own_record(spark, sf001, workspace):
     records = RunStore(spark, build.path("runs")).records("ridge").collect()
     assert len(records) == 5
     assert all(r.run_id == run_id("ridge", r.run_name) for r in records)
+
+
+def test_run_table_holds_only_the_study_runs(spark, sf001, workspace):
+    from paddock.plans import runs
+    grid = [(5, 3)]
+    runs.second_place_classifier_run(spark, sf001, workspace, trees=5, depth=2)
+    table = runs.run_metrics_record(spark, sf001, workspace, grid=grid).collect()
+    assert sorted(r.run_name for r in table) == sorted(runs.study_run_names(grid))
+    assert {r.experiment for r in table} == {"ridge", "forest"}
+    best = {r.experiment: r for r in runs.best_run(spark, sf001, workspace, grid=grid).collect()}
+    assert set(best) == {"ridge", "forest"}
+    ridge = [r for r in table if r.experiment == "ridge"]
+    assert best["ridge"].r2 == max(r.r2 for r in ridge)
