@@ -6,8 +6,8 @@ row twice) and runs until it has caught up with the landed files.
 
 * mean lap time per (race, driver): a built-in streaming aggregation whose
   state is one row per pair; every row counts however late it arrives;
-* race progress per race: a custom stateful operator
-  (`applyInPandasWithState`), because "late" is relative to the race's
+* race progress per race: a custom stateful processor
+  (`transformWithStateInPandas`), because "late" is relative to the race's
   first delivery, which an out-of-order row can still move earlier;
 * deduplicated laps: streaming de-duplication on the natural key, appended
   through the exactly-once file sink.
@@ -15,12 +15,9 @@ row twice) and runs until it has caught up with the landed files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.functions import parse_int32
 from paddock.plans.features import LAP_TIMES_DEDUPLICATED_SQL, MEAN_LAP_TIME_SQL
@@ -68,53 +65,80 @@ def lap_feed_mean_lap(spark: SparkSession, root: str, workspace: str | None = No
 
 # ---------------------------------------------------------------- race progress
 
-PROGRESS_STATE = (
-    "lap_rows bigint, max_lap int, first_us bigint, last_us bigint, "
-    "drivers array<bigint>, on_time array<bigint>")
 PROGRESS_OUT = (
     "raceId bigint, lap_rows bigint, drivers bigint, max_lap int, first_us bigint, "
     "last_us bigint, late_rows bigint")
-
-
-def _progress_fn(late_after: int = LATE_AFTER_MICROS):
-    """The per-race state update, built as a closure so Python workers
-    receive it by value and need no installed copy of this package."""
-
-    def _progress(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Fold one race's new rows into its running progress.
-
-        The state keeps the race's distinct drivers and the delivery times of
-        its rows within six hours of the first delivery: every other row is
-        late, and since the first delivery can only move earlier, a row once
-        late stays late.  Both lists are bounded by the race's own size."""
-        (race_id,) = key
-        if state.exists:
-            rows, max_lap, first, last, drivers, on_time = state.get
-            drivers, on_time = set(drivers), list(on_time)
-        else:
-            rows, max_lap, first, last, drivers, on_time = 0, None, None, None, set(), []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows += len(pdf)
-            lap_max = pdf["lap"].max()
-            if pd.notna(lap_max):
-                max_lap = int(lap_max) if max_lap is None else max(max_lap, int(lap_max))
-            ts = pdf["ts"].dropna().astype("int64")
-            if len(ts):
-                first = int(ts.min()) if first is None else min(first, int(ts.min()))
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _progress_processor(late_after: int = LATE_AFTER_MICROS):
+    """The per-race stateful processor, built as a closure so Python
+    workers receive it by value and need no installed copy of this package.
+
+    State per race, all in the RocksDB state store:
+    * `summary`: rows, drivers, furthest lap, first and last delivery, late rows;
+    * `drivers`: one entry per driver seen;
+    * `on_time`: one entry per delivery time (with its row count) within six
+      hours of the first delivery.  Rows beyond that are counted late at
+      once; when an out-of-order row moves the first delivery earlier, the
+      entries now past the cutoff are counted late and dropped.  Entries are
+      stored one by one on disk, so even a race holding a large share of all
+      rows never becomes one value in memory."""
+    from pyspark.sql.streaming import StatefulProcessor
+
+    class RaceProgress(StatefulProcessor):
+        def init(self, handle):
+            self.summary = handle.getValueState(
+                "summary", "rows bigint, drivers bigint, max_lap int, first_us bigint, last_us bigint, "
+                           "late bigint")
+            self.drivers = handle.getMapState("drivers", "driverId bigint", "seen boolean")
+            self.on_time = handle.getMapState("on_time", "ts bigint", "n bigint")
+
+        def handleInputRows(self, key, rows, timerValues):
+            (race_id,) = key
+            if self.summary.exists():
+                n, drivers, max_lap, first, last, late = self.summary.get()
+            else:
+                n, drivers, max_lap, first, last, late = 0, 0, None, None, None, 0
+            for pdf in rows:
+                if pdf.empty:
+                    continue
+                n += len(pdf)
+                lap_max = pdf["lap"].max()
+                if pd.notna(lap_max):
+                    max_lap = int(lap_max) if max_lap is None else max(max_lap, int(lap_max))
+                for d in pdf["driverId"].dropna().unique():
+                    if not self.drivers.containsKey((int(d),)):
+                        self.drivers.updateValue((int(d),), (True,))
+                        drivers += 1
+                ts = pdf["ts"].dropna().astype("int64")
+                if len(ts) == 0:
+                    continue
+                new_first = int(ts.min()) if first is None else min(first, int(ts.min()))
                 last = int(ts.max()) if last is None else max(last, int(ts.max()))
-                on_time.extend(int(t) for t in ts)
-            drivers.update(int(d) for d in pdf["driverId"].dropna())
-        if first is not None:
-            cutoff = first + late_after
-            on_time = [t for t in on_time if t <= cutoff]
-        state.update((rows, max_lap, first, last, sorted(drivers), on_time))
-        yield pd.DataFrame([{
-            "raceId": race_id, "lap_rows": rows, "drivers": len(drivers), "max_lap": max_lap,
-            "first_us": first, "last_us": last, "late_rows": rows - len(on_time)}])
-
-    return _progress
+                cutoff = new_first + late_after
+                if first is not None and new_first < first:
+                    for (t,), (count,) in list(self.on_time.iterator()):
+                        if t > cutoff:
+                            late += count
+                            self.on_time.removeKey((t,))
+                first = new_first
+                for t, count in ts.value_counts().items():
+                    t, count = int(t), int(count)
+                    if t > cutoff:
+                        late += count
+                    elif self.on_time.containsKey((t,)):
+                        self.on_time.updateValue((t,), (self.on_time.getValue((t,))[0] + count,))
+                    else:
+                        self.on_time.updateValue((t,), (count,))
+            self.summary.update((n, drivers, max_lap, first, last, late))
+            yield pd.DataFrame([{"raceId": race_id, "lap_rows": n, "drivers": drivers, "max_lap": max_lap,
+                                 "first_us": first, "last_us": last, "late_rows": late}])
+
+        def close(self):
+            pass
+
+    return RaceProgress()
 
 
 def stream_race_progress(spark: SparkSession, feed: str, out: str, name_glob: str | None = None,
@@ -122,9 +146,21 @@ def stream_race_progress(spark: SparkSession, feed: str, out: str, name_glob: st
     """Catch up with the landed lap files and return each race's progress."""
     laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, max_files_per_trigger=max_files_per_trigger)
     rows = laps.select("raceId", "driverId", "lap", F.unix_micros("recorded_at").alias("ts"))
-    progress = rows.groupBy("raceId").applyInPandasWithState(
-        _progress_fn(), PROGRESS_OUT, PROGRESS_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_until_caught_up(_start(progress, out, "update", change_writer(f"{out}/changes")))
+    progress = rows.groupBy("raceId").transformWithStateInPandas(
+        _progress_processor(), PROGRESS_OUT, "Update", "None")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    # Per-key state variables need the RocksDB state store; the setting is
+    # recorded in the checkpoint when the query first starts.
+    spark.conf.set(key, ROCKSDB)
+    try:
+        query = _start(progress, out, "update", change_writer(f"{out}/changes"))
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    run_until_caught_up(query)
     current = latest_changes(spark, f"{out}/changes", ["raceId"], PROGRESS_OUT)
     return current.select(
         "raceId", "lap_rows", "drivers", "max_lap",

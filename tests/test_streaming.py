@@ -79,3 +79,24 @@ def test_feature_append_waits_for_late_dimensions(spark, sf001, workspace):
     want = features.qualifying_results(features.RaceArchive(spark, sf001)).select("resultId")
     assert n_first < final.count()
     assert sorted(r.resultId for r in final.collect()) == sorted(r.resultId for r in want.collect())
+
+
+def test_race_progress_when_first_delivery_moves_earlier(spark, workspace):
+    """Made-up deliveries: race 1 is first seen at 10:00 and 20:00, then an
+    out-of-order row from 03:00 arrives, which makes both earlier rows late."""
+    import datetime as dt
+    feed, out = f"{workspace}/feed", f"{workspace}/out"
+    schema = lap_feed.LAP_SCHEMA
+    day = dt.datetime(2020, 5, 1)
+    first = [(1, 7, 1, 1, "1:30.000", "90000", day.replace(hour=10)),
+             (1, 8, 1, 2, "1:31.000", "91000", day.replace(hour=20)),
+             (2, 7, 1, 1, "1:30.000", "90000", day.replace(hour=9))]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(feed)
+    r1 = {r.raceId: r for r in lap_feed.stream_race_progress(spark, feed, out, "*.parquet").collect()}
+    assert r1[1].late_rows == 1 and r1[1].drivers == 2
+    spark.createDataFrame([(1, 9, 2, 3, "1:29.000", "89000", day.replace(hour=3))], schema) \
+        .coalesce(1).write.mode("append").parquet(feed)
+    r2 = {r.raceId: r for r in lap_feed.stream_race_progress(spark, feed, out, "*.parquet").collect()}
+    assert (r2[1].lap_rows, r2[1].drivers, r2[1].max_lap, r2[1].late_rows) == (3, 3, 2, 2)
+    assert r2[1].first_recorded == day.replace(hour=3) and r2[1].last_recorded == day.replace(hour=20)
+    assert r2[2].late_rows == 0
