@@ -104,3 +104,16 @@ def test_plan_prunes_columns_and_keeps_jvm_side(spark, golden):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<raceId:bigint,circuitId:bigint,date:string>" in plan
     assert "partial_avg" in plan
+
+
+def test_headered_csv_archive(spark, workspace):
+    """The same made-up archive exported as headered CSV (all text, extra
+    columns, reordered): read by header, typed by try-casts."""
+    root = f"{workspace}/csv"
+    for name, (schema, rows) in TABLES.items():
+        df = spark.createDataFrame(rows, schema)
+        df = df.select(*[df[c].cast("string") for c in reversed(df.columns)], F.lit("x").alias("extra"))
+        df.coalesce(1).write.option("header", "true").csv(f"{root}/{name}")
+    rows = qualifying_results(RaceArchive(spark, root, fmt="csv"), ERAS, pit_stops=True).collect()
+    got = {r.resultId: (r.era, r.target, r.age, r.avg_laptime, r.avg_pitstop) for r in rows}
+    assert got == EXPECTED
