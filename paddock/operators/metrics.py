@@ -29,26 +29,40 @@ def regression_metrics(scored: DataFrame, by: Sequence[str] = (), label: str = "
                       F.when(F.col("var_y") > 0, 1 - F.col("mse") / F.col("var_y")).alias("r2"))
 
 
+def score_summary(scored: DataFrame, label: str = "target", prediction: str = "prediction") -> dict:
+    """n, mse, r2 and the least-squares line (a, b) of label on prediction,
+    all from one aggregation pass over the scored rows."""
+    y = F.col(label).cast("double")
+    p = F.col(prediction).cast("double")
+    row = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((y - p) * (y - p)).alias("mse"),
+                     F.var_pop(y).alias("var_y"), F.regr_slope(y, p).alias("b"),
+                     F.avg(y).alias("my"), F.avg(p).alias("mp")).first()
+    n = int(row["n"])
+    r2 = 1 - row["mse"] / row["var_y"] if row["var_y"] else None
+    if row["my"] is None:
+        a, b = 0.0, 0.0
+    else:
+        b = float(row["b"]) if row["b"] is not None else 0.0
+        a = float(row["my"]) - b * float(row["mp"])
+    return {"n": n, "mse": row["mse"], "r2": r2, "a": a, "b": b}
+
+
 def line_fit(scored: DataFrame, label: str = "target", prediction: str = "prediction") -> tuple[float, float]:
     """(a, b) of the least-squares line label = a + b * prediction.
 
     b is 0 and a the label mean when predictions are constant."""
-    row = scored.agg(F.regr_slope(F.col(label).cast("double"), F.col(prediction)).alias("b"),
-                     F.avg(F.col(label).cast("double")).alias("my"),
-                     F.avg(F.col(prediction)).alias("mp")).first()
-    if row["my"] is None:
-        return 0.0, 0.0
-    b = float(row["b"]) if row["b"] is not None else 0.0
-    return float(row["my"]) - b * float(row["mp"]), b
+    s = score_summary(scored, label, prediction)
+    return s["a"], s["b"]
 
 
 def residual_points(scored: DataFrame, key: str = "resultId", label: str = "target",
-                    prediction: str = "prediction") -> DataFrame:
+                    prediction: str = "prediction", line: tuple[float, float] | None = None) -> DataFrame:
     """(key, label, prediction, residual, detrended_residual).
 
     The detrended residual is taken about the least-squares line of the
-    label on the prediction, the quantity a residual plot shows."""
-    a, b = line_fit(scored, label, prediction)
+    label on the prediction, the quantity a residual plot shows; pass
+    `line` when it is already known to save a pass."""
+    a, b = line if line is not None else line_fit(scored, label, prediction)
     y, p = F.col(label), F.col(prediction)
     return scored.select(key, label, prediction, (y - p).alias("residual"),
                          (y - (F.lit(a) + F.lit(b) * p)).alias("detrended_residual"))
