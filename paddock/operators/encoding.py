@@ -76,14 +76,14 @@ class Vocabulary:
                 max_levels: int = MAX_VOCABULARY) -> "Vocabulary":
         """Bring a (family, level) vocabulary DataFrame to the driver.
 
-        Its size is checked with a count first, so a mistaken wide column
-        fails fast instead of flooding the driver."""
+        At most `max_levels + 1` rows are ever fetched, so a mistaken wide
+        column fails fast instead of flooding the driver."""
         distinct = vocabulary.select("family", "level").distinct()
-        n = distinct.count()
-        if n > max_levels:
-            raise ValueError(f"vocabulary has {n} levels, above the limit of {max_levels}")
+        rows = distinct.limit(max_levels + 1).collect()
+        if len(rows) > max_levels:
+            raise ValueError(f"vocabulary has more than {max_levels} levels")
         by_family: dict[str, list[str]] = {f: [] for f in families}
-        for row in distinct.collect():
+        for row in rows:
             if row["family"] in by_family:
                 by_family[row["family"]].append(row["level"])
         return cls(OrderedDict((f, tuple(sorted(by_family[f]))) for f in families))
