@@ -9,6 +9,7 @@ task ever holds all rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,20 +69,47 @@ def residual_points(scored: DataFrame, key: str = "resultId", label: str = "targ
                          (y - (F.lit(a) + F.lit(b) * p)).alias("detrended_residual"))
 
 
+def _lower_bound(cuts: list[float], key: Column) -> Column:
+    """Number of cut points below `key` (cuts sorted), by binary search in
+    about log2(len(cuts)) steps of a higher-order function."""
+    m = len(cuts)
+    if m == 0:
+        return F.lit(0)
+    arr = F.array(*[F.lit(float(c)) for c in cuts])
+    steps = max(1, math.ceil(math.log2(m + 1)) + 1)
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = (lo < hi) & (F.try_element_at(arr, mid + 1) < key)
+        left = (lo < hi) & ~right
+        return F.struct(F.when(right, mid + 1).otherwise(lo).alias("lo"),
+                        F.when(left, mid).otherwise(hi).alias("hi"))
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step).getField("lo")
+
+
 def running_totals(df: DataFrame, order: str, sums: Sequence[str], descending: bool = False,
-                   buckets: int = 64) -> DataFrame:
+                   rows_per_range: int = 1_000_000, max_ranges: int = 10_000) -> DataFrame:
     """Adds `cum_<c>` = sum of `c` over rows at or before each row in `order`.
 
     `df` should hold one row per distinct `order` value.  Rows are cut into
-    score ranges at approximate quantiles; each range is summed on its own
-    (a window per range), and the totals of earlier ranges (one row per
-    range) are added on, so no task holds more than a range of rows."""
+    value ranges at approximate quantiles, about `rows_per_range` rows each;
+    each range is summed on its own (a window per range) and the totals of
+    earlier ranges (one row per range) are added on, so no task holds more
+    than a range of rows."""
     o = F.col(order)
     key = -o if descending else o
-    cuts = df.agg(F.percentile_approx(key, [i / buckets for i in range(1, buckets)], 10_000)).first()[0] or []
-    cuts = sorted(set(float(c) for c in cuts))
-    bucket = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < key)) if cuts else F.lit(0)
-    tagged = df.withColumn("__bucket", bucket)
+    n = df.count()
+    ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
+    cuts: list[float] = []
+    if ranges > 1:
+        accuracy = max(10_000, 10 * ranges)
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = sorted(set(float(c) for c in
+                          df.agg(F.percentile_approx(key, probs, accuracy)).first()[0] or []))
+    tagged = df.withColumn("__bucket", _lower_bound(cuts, key))
     totals = tagged.groupBy("__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in sums])
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__bucket", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
@@ -99,12 +127,13 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label")
                                      F.count(F.when(y != 1, 1)).alias("neg"))
 
 
-def roc_points(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+def roc_points(scored: DataFrame, score: str = "score", label: str = "label",
+               rows_per_range: int = 1_000_000) -> DataFrame:
     """(threshold, fpr, tpr): shares of negatives and positives scoring at
     or above each distinct score, plus a first row (NULL, 0, 0).  Rates are
     NULL when a class is empty; collinear points are kept."""
     counts = score_counts(scored, score, label)
-    cum = running_totals(counts, score, ["pos", "neg"], descending=True)
+    cum = running_totals(counts, score, ["pos", "neg"], descending=True, rows_per_range=rows_per_range)
     total = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     P, N = int(total["P"] or 0), int(total["N"] or 0)
 
@@ -120,12 +149,13 @@ def roc_points(scored: DataFrame, score: str = "score", label: str = "label") ->
     return origin.unionByName(points)
 
 
-def auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+def auc(scored: DataFrame, score: str = "score", label: str = "label",
+        rows_per_range: int = 1_000_000) -> DataFrame:
     """(auc): the trapezoid area under the ROC curve, equal to the chance a
     random positive outscores a random negative with ties counted half;
     NULL when a class is empty."""
     counts = score_counts(scored, score, label)
-    cum = running_totals(counts, score, ["neg"], descending=False)
+    cum = running_totals(counts, score, ["neg"], descending=False, rows_per_range=rows_per_range)
     # cum_neg here counts negatives scoring at or below the score.
     below = F.col("cum_neg") - F.col("neg")
     agg = cum.agg(F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("wins"),

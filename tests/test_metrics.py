@@ -45,11 +45,12 @@ def _brute_roc(rows):
     return out
 
 
-def test_roc_and_auc_against_brute_force(spark):
+@pytest.mark.parametrize("rows_per_range", [1_000_000, 7])
+def test_roc_and_auc_against_brute_force(spark, rows_per_range):
     rng = random.Random(3)
     rows = [(rng.randint(0, 1), float(rng.randint(0, 300))) for _ in range(2000)]
     df = spark.createDataFrame(rows, "label int, score double")
-    got = sorted(metrics.roc_points(df).collect(), key=lambda r: (r.threshold is not None, -(r.threshold or 0)))
+    got = sorted(metrics.roc_points(df, rows_per_range=rows_per_range).collect(), key=lambda r: (r.threshold is not None, -(r.threshold or 0)))
     want = _brute_roc(rows)
     assert len(got) == len(want)
     for g, w in zip(got, want):
@@ -57,7 +58,8 @@ def test_roc_and_auc_against_brute_force(spark):
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y != 1]
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-    assert metrics.auc(df).first().auc == pytest.approx(wins / (len(pos) * len(neg)))
+    assert metrics.auc(df, rows_per_range=rows_per_range).first().auc == pytest.approx(
+        wins / (len(pos) * len(neg)))
 
 
 def test_best_run_ties(spark):
