@@ -117,3 +117,32 @@ def test_forest_classifier_probabilities(study):
                      zero_fill=False)
     probs = [r.prediction for r in fit.score(study.test, "resultId").collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_validated_alpha_matches_numpy(spark, sf001, study):
+    from paddock.functions import hash_below
+    from paddock.plans.studies import ridge_alpha_validated_select
+    got = ridge_alpha_validated_select(spark, sf001, study.build.workspace).first()
+    levels = study.vocabulary.levels["nationality"]
+
+    def design(df):
+        pdf = df.toPandas()
+        X = np.column_stack([pdf.age.astype(float), pdf.avg_laptime.astype(float)]
+                            + [(pdf.nationality == lvl).astype(float) for lvl in levels])
+        return X, pdf.target.astype(float).values
+
+    train = study.train.withColumn("v", hash_below("resultId", 7, 0.2))
+    Xf, yf = design(train.where("NOT v"))
+    Xv, yv = design(train.where("v"))
+    scores = []
+    for a in (1.0, 10.0, 100.0, 1000.0):
+        w, b = _ridge(Xf, yf, a * len(yf) * Xf.std(0) ** 2)
+        scores.append((float(np.mean((yv - Xv @ w - b) ** 2)), a))
+    best_mse, best_alpha = min(scores, key=lambda t: (t[0], t[1]))
+    assert got.alpha == best_alpha and got.validation_mse == pytest.approx(best_mse, rel=1e-9)
+    Xt, yt = design(study.test)
+    Xa, ya = design(study.train)
+    w, b = _ridge(Xa, ya, best_alpha * len(ya) * Xa.std(0) ** 2)
+    mse = float(np.mean((yt - Xt @ w - b) ** 2))
+    assert got.test_mse == pytest.approx(mse, rel=1e-9)
+    assert got.test_r2 == pytest.approx(1 - mse / np.var(yt), rel=1e-9)
