@@ -453,7 +453,7 @@ def lap_time_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10
                     F.col("q")[1].cast("bigint").alias("p90")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as SQL
 # What the jobs above return, stated in DuckDB SQL over the raw tables
 # registered as views under their names.  Tests run both and compare.
 

@@ -247,7 +247,7 @@ def auc_score(spark: SparkSession, root: str) -> DataFrame:
     return metrics.auc(scored)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as SQL
 # The stand-in score queries stated in DuckDB SQL over the raw results table.
 
 _GRID_SCORES = f"""

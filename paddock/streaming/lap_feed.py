@@ -199,7 +199,7 @@ def lap_feed_deduplicated(spark: SparkSession, root: str, workspace: str | None
     return stream_deduplicated_laps(spark, root, out, name_glob="lap_times*.parquet")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as SQL
 # The final state of each feed once the whole lap table has arrived, in
 # DuckDB SQL over the raw lap table.
 

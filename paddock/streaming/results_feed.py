@@ -136,7 +136,7 @@ def results_feed_feature_append(spark: SparkSession, root: str, workspace: str |
     return stream_feature_append(spark, root, root, out, name_glob="results*.parquet")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results as SQL
 # The typed results table once every results file has been loaded.
 
 RESULTS_FILE_FEED_LOAD_SQL = f"""

@@ -23,7 +23,7 @@ def test_kth_smallest_exact_through_histogram_rounds(spark):
     assert median(df.where("g = 0"), "v", exact_limit=50, bins=8) == pytest.approx(float(np.median(vals)))
 
 
-def _lowess_reference(x, y, grid=50, frac=2 / 3, iterations=3):
+def _lowess_brute_force(x, y, grid=50, frac=2 / 3, iterations=3):
     x, y = np.asarray(x, float), np.asarray(y, float)
     n = len(x)
     gx = np.linspace(x.min(), x.max(), grid)
@@ -56,14 +56,14 @@ def _lowess_reference(x, y, grid=50, frac=2 / 3, iterations=3):
         r = np.where(np.abs(q) < 1, (1 - q * q) ** 2, 0.0)
 
 
-def test_lowess_matches_reference(spark):
+def test_lowess_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.uniform(0, 10, 400)
     y = np.sin(x) + rng.normal(0, 0.3, 400)
     y[::37] += 8  # outliers the robustness passes must discount
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
     got = sorted(lowess_grid(df).collect(), key=lambda r: r.grid_index)
-    gx, curve = _lowess_reference(x, y)
+    gx, curve = _lowess_brute_force(x, y)
     assert [r.grid_index for r in got] == list(range(50))
     assert np.allclose([r.x for r in got], gx)
     assert np.allclose([r.trend for r in got], curve, rtol=1e-7, atol=1e-9)
