@@ -70,13 +70,22 @@ class EraBuild:
     def feature_folder(self, era: str) -> str:
         return self.path("features", era_slug(era))
 
-    def write_table(self, era: str) -> str:
-        """Write the era's wide feature folder and its retention audit."""
+    def write_table(self, era: str, audit: bool = True) -> str:
+        """Write the era's wide feature folder and, with `audit`, its
+        retention counts (result counts after each match)."""
         path = self.feature_folder(era)
         write_wide(self.rows(era).select(*LEAD_COLUMNS, *self.vocabulary(era).indicator_columns()), path)
-        retention(self.archive, {era: ERAS[era]}).write.mode("overwrite").parquet(
-            self.path("audit", "retention", era_slug(era)))
+        if audit:
+            self.write_retention({era: ERAS[era]})
         return path
 
+    def write_retention(self, eras) -> None:
+        """Retention counts of several eras from one pass over the raw tables."""
+        counts = retention(self.archive, eras)
+        rows = {r["era"]: r for r in counts.collect()}  # one small row per era
+        for era in eras:
+            self.spark.createDataFrame([rows[era]], counts.schema).write.mode("overwrite").parquet(
+                self.path("audit", "retention", era_slug(era)))
+
     def written_table(self, era: str) -> DataFrame:
         return read_feature_folder(self.spark, self.write_table(era))
