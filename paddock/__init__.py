@@ -1,0 +1,2 @@
+"""Race-outcome analytics on Spark: typed loading of a race-results archive,
+era feature tables, model studies, diagnostics, run tables and feeds."""

@@ -1,0 +1 @@
+"""Spark ML pipelines for the linear and forest models."""

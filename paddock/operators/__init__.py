@@ -1,0 +1,2 @@
+"""DataFrame operators: measures, encodings, splits, metrics, rankings,
+exact order statistics and grid LOWESS."""

@@ -1,0 +1 @@
+"""Structured Streaming feeds over landing lap and results files."""
