@@ -117,3 +117,21 @@ def test_headered_csv_archive(spark, workspace):
     rows = qualifying_results(RaceArchive(spark, root, fmt="csv"), ERAS, pit_stops=True).collect()
     got = {r.resultId: (r.era, r.target, r.age, r.avg_laptime, r.avg_pitstop) for r in rows}
     assert got == EXPECTED
+
+
+def test_header_round_trip_with_awkward_level_texts(spark, workspace):
+    """Made-up level texts with a comma, a quote, a backtick and spaces."""
+    from paddock.plans.eras import encode_rows
+    levels = ["a,b", 'say "hi"', "tick`s", " padded ", "Brazilian", "Brazilian "]
+    rows = spark.createDataFrame(
+        [(1, 1, 1, 1, i, 1, 30, 1.0, lvl, "c", "n", "k") for i, lvl in enumerate(levels)],
+        "circuitId long, constructorId long, raceId long, driverId long, resultId long, target int, "
+        "age int, avg_laptime double, nationality string, constructorRef string, "
+        "constructor_nationality string, country string")
+    vocab = Vocabulary.from_levels({"nationality": levels, "constructorRef": ["c"],
+                                    "constructor_nationality": ["n"], "country": ["k"]})
+    table = encode_rows(rows, vocab)
+    path = f"{workspace}/awkward"
+    write_feature_folder(table, vocab.keys(), path)
+    back = read_feature_folder(spark, path)
+    assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
