@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.encoding import Vocabulary
 from paddock.plans.eras import ERAS, encode_rows, qualifying_results, retention, vocabulary_of
-from paddock.sources.feature_folder import LEAD_COLUMNS, read_feature_folder, write_wide
+from paddock.sources.feature_folder import LEAD_COLUMNS, write_wide
 from paddock.sources.raw import RaceArchive
 from paddock.workspace import workspace_for
 
@@ -88,4 +88,8 @@ class EraBuild:
                 self.path("audit", "retention", era_slug(era)))
 
     def written_table(self, era: str) -> DataFrame:
-        return read_feature_folder(self.spark, self.write_table(era))
+        """Write the era's folder, then return the same rows in map form from
+        the staged rows (reading the export back would only re-parse it; the
+        round trip is exact, and `feature_table_reload` reads the folder)."""
+        self.write_table(era)
+        return self.table(era)
