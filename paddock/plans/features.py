@@ -436,6 +436,28 @@ def export_unencoded(build: EraBuild) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(*UNENCODED_EXPORT)
 
 
+def median_lap_time(spark: SparkSession, root: str, accuracy: int = 10_000,
+                    slow_factor: float = 2.0) -> DataFrame:
+    """A robust pace per race and driver: the approximate median of the valid
+    lap times, and how many laps were slower than `slow_factor` times it
+    (pit, safety-car and stoppage laps, which pull the mean up).
+
+    The median is a mergeable sketch (partial aggregate), so the busiest
+    driver's laps are summarised on each map task before the shuffle; its
+    rank error is at most 1/accuracy of the pair's laps."""
+    laps = RaceArchive(spark, root).read("lap_times", "raceId", "driverId", "milliseconds").select(
+        "raceId", "driverId", parse_int32("milliseconds").alias("ms"))
+    per_pair = laps.groupBy("raceId", "driverId").agg(
+        F.count(F.lit(1)).alias("lap_rows"), F.count("ms").alias("valid_laps"),
+        F.percentile_approx("ms", 0.5, accuracy).alias("median_laptime"))
+    slow = (laps.join(per_pair.select("raceId", "driverId", "median_laptime"), ["raceId", "driverId"])
+            .groupBy("raceId", "driverId")
+            .agg(F.count(F.when(F.col("ms") > F.col("median_laptime") * F.lit(slow_factor), 1))
+                 .alias("slow_laps")))
+    return per_pair.join(slow, ["raceId", "driverId"]).select(
+        "raceId", "driverId", "lap_rows", "valid_laps", F.col("median_laptime").cast("bigint"), "slow_laps")
+
+
 def lap_time_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile lap time per circuit.
 

@@ -37,3 +37,24 @@ def test_lap_quantiles_within_one_percent_rank(spark, sf001):
             at_or_below = sum(1 for x in values if x <= v)
             target = q * n
             assert below - 0.01 * n <= target <= at_or_below + 0.01 * n
+
+
+def test_median_lap_time_rank_and_slow_laps(spark, odd):
+    got = {(r.raceId, r.driverId): r for r in features.median_lap_time(spark, odd).collect()}
+    rows = duck(odd).sql(f"SELECT raceId, driverId, {sql_int32('milliseconds')} AS ms FROM lap_times").fetchall()
+    pairs = {}
+    for race, driver, ms in rows:
+        pairs.setdefault((race, driver), []).append(ms)
+    assert got.keys() == pairs.keys()
+    for key, values in pairs.items():
+        r = got[key]
+        valid = sorted(v for v in values if v is not None)
+        assert r.lap_rows == len(values) and r.valid_laps == len(valid)
+        if not valid:
+            assert r.median_laptime is None and r.slow_laps == 0
+            continue
+        n = len(valid)
+        below = sum(1 for v in valid if v < r.median_laptime)
+        at_or_below = sum(1 for v in valid if v <= r.median_laptime)
+        assert below - 0.01 * n <= 0.5 * n <= at_or_below + 0.01 * n
+        assert r.slow_laps == sum(1 for v in valid if v > 2 * r.median_laptime)
