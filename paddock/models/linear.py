@@ -92,12 +92,16 @@ def fit_linear(train: DataFrame, vocabulary: Vocabulary, kind: str, alpha: float
     """Fit 'ridge', 'ridge_normalized', 'lasso' or 'logistic' (alpha is C)."""
     prefix_model, n, sd, kept, sd_y = _prepare(train, vocabulary, label)
     names = feature_names(vocabulary)
+    # The normal-equation solver takes one pass but is limited to 4096
+    # features; wider inputs use the iterative solver on the same objective.
+    solver = "normal" if len(kept) <= 4096 else "l-bfgs"
+    iterative = {} if solver == "normal" else {"maxIter": 2000, "tol": 1e-12}
     if kind == "ridge":
-        est = LinearRegression(solver="normal", standardization=False, elasticNetParam=0.0,
-                               regParam=alpha * sd_y / n, labelCol=label)
+        est = LinearRegression(solver=solver, standardization=False, elasticNetParam=0.0,
+                               regParam=alpha * sd_y / n, labelCol=label, **iterative)
     elif kind == "ridge_normalized":
-        est = LinearRegression(solver="normal", standardization=True, elasticNetParam=0.0,
-                               regParam=alpha * sd_y, labelCol=label)
+        est = LinearRegression(solver=solver, standardization=True, elasticNetParam=0.0,
+                               regParam=alpha * sd_y, labelCol=label, **iterative)
     elif kind == "lasso":
         est = LinearRegression(solver="l-bfgs", standardization=False, elasticNetParam=1.0,
                                regParam=alpha, maxIter=2000, tol=1e-12, labelCol=label)
