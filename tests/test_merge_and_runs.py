@@ -88,3 +88,14 @@ def test_run_table_holds_only_the_study_runs(spark, sf001, workspace):
     assert set(best) == {"ridge", "forest"}
     ridge = [r for r in table if r.experiment == "ridge"]
     assert best["ridge"].r2 == max(r.r2 for r in ridge)
+
+
+def test_refresh_rebuilds_every_output(spark, sf001, workspace):
+    from paddock.plans.refresh import full_analysis_refresh
+    out = {r.output: r for r in full_analysis_refresh(spark, sf001, workspace, grid=[(5, 3)]).collect()}
+    assert {"features_1950_2010", "features_2011_2017", "retention_1950_2010", "retention_2011_2017",
+            "unencoded_eras", "era_rows_with_pit_stops", "features_1950_2010_versioned", "run_records",
+            "run_coefficients", "run_importances", "run_residuals"} == set(out)
+    assert all(r.rows > 0 for r in out.values())
+    assert out["features_1950_2010"].rows == out["features_1950_2010_versioned"].rows
+    assert out["run_records"].rows == 6
