@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored, table
+from paddock.llm.tables import few_rows, stored, table
 from paddock.llm.word_ids import tokenizer_file, word_ids
 
 SEQUENCE_TOKENS = 4096
@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID, cap
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(shared.value)
-        for batch in batches:
+        for batch in few_rows(batches):
             rows = []
             for i, text in enumerate(batch.column(1).to_pylist()):
                 ids = encoder.encode(text) + end

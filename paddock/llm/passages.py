@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored, table
+from paddock.llm.tables import few_rows, stored, table
 
 SEED_WORDS = 5
 #: Of so many neighbouring seeds the one with the smallest hash is kept: equal runs of 16 words always share one.
@@ -66,14 +66,12 @@ def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _seed_rows(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
-                place, hashes = zip(*(seeds(words_of(t)) for t in rows.column(1).to_pylist()))
-                take = np.repeat(np.arange(rows.num_rows), [len(p) for p in place])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(hashes)), rows.column(0).take(pa.array(take)), pa.array(np.concatenate(place))],
-                    ["seed", "id", "pos"])
+        for rows in few_rows(batches):
+            place, hashes = zip(*(seeds(words_of(t)) for t in rows.column(1).to_pylist()))
+            take = np.repeat(np.arange(rows.num_rows), [len(p) for p in place])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(hashes)), rows.column(0).take(pa.array(take)), pa.array(np.concatenate(place))],
+                ["seed", "id", "pos"])
 
     return docs.select("id", "text").mapInArrow(run, "seed long, id long, pos int")
 
@@ -204,7 +202,7 @@ def align(x: list, y: list, at_x: int, at_y: int) -> tuple[int, int, int, int, f
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words around each end of a chain, of whichever text the row has."""
-    for batch in batches:
+    for batch in few_rows(batches):
         texts = batch.column("text").to_pylist()
         low, high = batch.column("low").to_pylist(), batch.column("high").to_pylist()
         parts, split = [], (None, [])

@@ -20,7 +20,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored, table
+from paddock.llm.tables import few_rows, stored, table
 
 FEATURES = 1 << 18
 #: At most about this many labelled documents train the document classifier.
@@ -72,7 +72,7 @@ def with_scores(docs: DataFrame, weights: np.ndarray, intercept: float, id_col:
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             odds = [intercept + float(shared.value[features(t)].sum(dtype=np.float64)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(odds, pa.float64())],
                                              ["id", "text_hash", "site", "section", "log_odds"])

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored, table
+from paddock.llm.tables import few_rows, stored, table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -103,7 +103,7 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
     names = [part.split()[0] for part in FACTS.replace("struct<line:long,words:int>", "s").split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = list(zip(*map(measure, batch.column("text").to_pylist()))) or [[] for _ in types]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("id", "text_hash", "host")), *map(pa.array, found, types)],

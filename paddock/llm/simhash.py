@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
-from paddock.llm.tables import stored, table
+from paddock.llm.tables import few_rows, stored, table
 
 #: Fingerprints are cut into this many blocks; two that differ in at most two bits agree on all but two.
 BLOCKS = 5
@@ -57,7 +57,7 @@ def fingerprints(texts: list[str | None], words: int = 3) -> np.ndarray:
 def with_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3) -> DataFrame:
     """`id`, `fingerprint` (signed 64-bit) for each row of `docs`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             prints = fingerprints(batch.column(1).to_pylist(), words)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.prefix_code import MAX_BITS, STEP, Decoder, Encoder, code_lengths
-from paddock.llm.tables import new_folder, stored, table
+from paddock.llm.tables import few_rows, new_folder, stored, table
 from paddock.llm.word_ids import tokenizer_file, word_ids
 
 END_ID = 2
@@ -38,7 +38,7 @@ def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str, te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(shared.value)
-        for batch in batches:
+        for batch in few_rows(batches):
             ids = [encoder.encode(text) + end for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
@@ -70,17 +70,15 @@ def _coded(tokens: DataFrame, lengths: np.ndarray, bounds: list[int]) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, edges = Encoder(shared.value[0]), shared.value[1]
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                ids = rows.column(1).to_pylist()
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                bits, offsets = zip(*encoder.encode(np.frombuffer(b"".join(ids), "<u4"), sizes))
-                keys = rows.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.searchsorted(edges, keys).astype(np.int32)), rows.column(0), pa.array(sizes.astype(np.int32)),
-                     pa.array(offsets, pa.list_(pa.int32())), pa.array(bits, pa.binary())],
-                    ["part", "id", "n", "offsets", "bits"])
+        for rows in few_rows(batches):
+            ids = rows.column(1).to_pylist()
+            sizes = np.array([len(x) // 4 for x in ids], np.int64)
+            bits, offsets = zip(*encoder.encode(np.frombuffer(b"".join(ids), "<u4"), sizes))
+            keys = rows.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.searchsorted(edges, keys).astype(np.int32)), rows.column(0), pa.array(sizes.astype(np.int32)),
+                 pa.array(offsets, pa.list_(pa.int32())), pa.array(bits, pa.binary())],
+                ["part", "id", "n", "offsets", "bits"])
 
     return tokens.mapInArrow(run, "part int, id long, n int, offsets array<int>, bits binary")
 
