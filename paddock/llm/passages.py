@@ -279,18 +279,19 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """`docs` with each repeated passage left only in the first document that has it.
 
     Documents of which no word is left are dropped; others keep their columns."""
-    spans = (repeated_passages(docs, id_col, text_col).groupBy(F.col("id").alias("__id"))
-             .agg(F.collect_set(F.struct("start", "end")).alias("__spans")))
+    new = "_" * max(map(len, docs.columns))  # longer with any ending than every name that is taken
+    spans = (repeated_passages(docs, id_col, text_col).groupBy(F.col("id").alias(f"{new}id"))
+             .agg(F.collect_set(F.struct("start", "end")).alias(f"{new}spans")))
 
     @F.udf("string", useArrow=True)
     def cut(text, found):
         return text if text is None or found is None else _without(text, [(s["start"], s["end"]) for s in found])
 
-    joined = docs.join(spans, docs[id_col].cast("long") == spans["__id"], "left")
-    changed = F.col("__spans").isNotNull()
-    shorter = joined.withColumn("__text", F.when(changed, cut(F.col(text_col), F.col("__spans"))).otherwise(F.col(text_col)))
-    return (shorter.where(~changed | F.col("__text").rlike(r"[^\x20\x09-\x0D]"))
-            .select(*(F.col("__text").alias(c) if c == text_col else F.col(c) for c in docs.columns)))
+    joined = docs.join(spans, docs[id_col].cast("long") == spans[f"{new}id"], "left")
+    same = F.col(f"{new}spans").isNull()
+    shorter = joined.withColumn(f"{new}text", F.when(same, F.col(text_col)).otherwise(cut(F.col(text_col), F.col(f"{new}spans"))))
+    return (shorter.where(same | F.col(f"{new}text").rlike(r"[^\x20\x09-\x0D]"))
+            .select(*(F.col(f"{new}text").alias(c) if c == text_col else F.col(c) for c in docs.columns)))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

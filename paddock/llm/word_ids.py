@@ -13,7 +13,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Words whose ids one Python worker keeps; beyond it the cache starts anew.
+#: Words whose ids one Python worker keeps; beyond it those not used lately go.
 CACHED_WORDS = 1 << 18
 
 # Byte-level vocabularies spell printable bytes as themselves and number the others from 256.
@@ -31,12 +31,13 @@ class _Words(dict):
     """Little-endian 32-bit ids by word; None for a word that can't be looked up alone."""
 
     def __init__(self, look_up):
-        self.look_up = look_up
+        self.look_up, self.older = look_up, {}
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED_WORDS // 2:
+            self.older = self.copy()
             self.clear()
-        found = self[word] = self.look_up(word)
+        found = self[word] = self.older[word] if word in self.older else self.look_up(word)
         return found
 
 
@@ -90,9 +91,9 @@ class WordIds:
         """The ids of `text` as little-endian unsigned 32-bit integers; none for a null text."""
         if not text:
             return b""
-        first, *later = text.split(" ")
+        words = text.split(" ")
         try:
-            return b"".join([self.first[first], *map(self.later.__getitem__, later)])
+            return self.first[words.pop(0)] + b"".join(map(self.later.__getitem__, words))
         except TypeError:
             return self._whole(text)
 
