@@ -5,7 +5,6 @@ from paddock.functions.parse import (
     age_in_years,
     hash_below,
     hash_unit_interval,
-    is_valid_int32,
     parse_date,
     parse_duration_ms,
     parse_int32,
@@ -17,7 +16,6 @@ __all__ = [
     "age_in_years",
     "hash_below",
     "hash_unit_interval",
-    "is_valid_int32",
     "parse_date",
     "parse_duration_ms",
     "parse_int32",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # The archive writes dates as ISO calendar dates only.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # An optional sign and decimal digits, after surrounding spaces are trimmed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Stop durations: 'ss.sss' below a minute, 'm:ss.sss' above it.
 SECONDS_PATTERN = r"^[0-9]+\.[0-9]{3}$"
 MINUTES_SECONDS_PATTERN = r"^([0-9]+):([0-9]{2}\.[0-9]{3})$"
@@ -41,10 +41,6 @@ def parse_int32(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("int"))
 
 
-def is_valid_int32(c: Column | str) -> Column:
-    return parse_int32(c).isNotNull()
-
-
 def parse_duration_ms(c: Column | str) -> Column:
     """Read a stop duration ('22.345' or '16:44.718') as whole milliseconds."""
     c = _col(c)

@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 # The four categorical families of a feature row, in encoded-column order.
 FAMILIES = ("nationality", "constructorRef", "constructor_nationality", "country")
 
-# Refuse to collect a vocabulary wider than this: a wider one cannot become
-# table columns anyway and points at a wrong column choice.
-MAX_VOCABULARY = 50_000
-
 
 def level_counts(rows: DataFrame, families: Sequence[str] = FAMILIES,
                  by: Sequence[str] = ()) -> DataFrame:
@@ -64,24 +60,11 @@ class Vocabulary:
 
     def __init__(self, levels: "OrderedDict[str, tuple[str, ...]]"):
         self.levels = levels
-        names = self.keys()
-        lowered = {}
-        for n in names:
-            other = lowered.setdefault(n.lower(), n)
-            if other != n:
-                raise ValueError(f"encoded columns {other!r} and {n!r} differ only by case")
 
     @classmethod
-    def collect(cls, vocabulary: DataFrame, families: Sequence[str] = FAMILIES,
-                max_levels: int = MAX_VOCABULARY) -> "Vocabulary":
-        """Bring a (family, level) vocabulary DataFrame to the driver.
-
-        At most `max_levels + 1` rows are ever fetched, so a mistaken wide
-        column fails fast instead of flooding the driver."""
-        distinct = vocabulary.select("family", "level").distinct()
-        rows = distinct.limit(max_levels + 1).collect()
-        if len(rows) > max_levels:
-            raise ValueError(f"vocabulary has more than {max_levels} levels")
+    def collect(cls, vocabulary: DataFrame, families: Sequence[str] = FAMILIES) -> "Vocabulary":
+        """Bring a (family, level) vocabulary DataFrame, one row for each level, to the driver."""
+        rows = vocabulary.select("family", "level").distinct().collect()
         by_family: dict[str, list[str]] = {f: [] for f in families}
         for row in rows:
             if row["family"] in by_family:

@@ -91,7 +91,7 @@ def _lower_bound(cuts: list[float], key: Column) -> Column:
 
 
 def running_totals(df: DataFrame, order: str, sums: Sequence[str], descending: bool = False,
-                   rows_per_range: int = 1_000_000, max_ranges: int = 10_000) -> DataFrame:
+                   rows_per_range: int = 1_000_000) -> DataFrame:
     """Adds `cum_<c>` = sum of `c` over rows at or before each row in `order`.
 
     `df` should hold one row per distinct `order` value.  Rows are cut into
@@ -102,7 +102,7 @@ def running_totals(df: DataFrame, order: str, sums: Sequence[str], descending: b
     o = F.col(order)
     key = -o if descending else o
     n = df.count()
-    ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
+    ranges = max(1, math.ceil(n / rows_per_range))
     cuts: list[float] = []
     if ranges > 1:
         accuracy = max(10_000, 10 * ranges)

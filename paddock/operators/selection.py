@@ -20,7 +20,7 @@ def _bucket(v: Column, lo: float, hi: float, bins: int) -> Column:
 
 
 def kth_smallest(df: DataFrame, group: str, value: str, ranks: dict, exact_limit: int = 50_000,
-                 bins: int = 1024, max_rounds: int = 64) -> dict:
+                 bins: int = 1024) -> dict:
     """{group value: k-th smallest `value`} for each group in `ranks`
     (k counted from 1; NULL values are ignored)."""
     v = F.col(value)
@@ -29,7 +29,7 @@ def kth_smallest(df: DataFrame, group: str, value: str, ranks: dict, exact_limit
     want = dict(ranks)
     result: dict = {}
     base = df.where(v.isNotNull()).select(group, value)
-    for _ in range(max_rounds):
+    while True:
         active = [key for key in want if key not in result]
         if not active:
             break

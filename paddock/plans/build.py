@@ -29,7 +29,7 @@ class EraBuild:
     """Staged era rows, their vocabularies and the written feature folders."""
 
     def __init__(self, spark: SparkSession, root: str, workspace: str | None = None,
-                 fmt: str = "parquet", pit_stops: bool = False):
+                 fmt: str | None = None, pit_stops: bool = False):
         self.spark = spark
         self.root = root
         self.archive = RaceArchive(spark, root, fmt)

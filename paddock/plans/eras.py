@@ -46,11 +46,6 @@ def era_of(day: Column, eras: Mapping[str, tuple[str, str]]) -> Column:
     return expr
 
 
-def select_eras(eras: Sequence[str] | str) -> "OrderedDict[str, tuple[str, str]]":
-    names = [eras] if isinstance(eras, str) else list(eras)
-    return OrderedDict((n, ERAS[n]) for n in names)
-
-
 def era_races(archive: RaceArchive, eras: Mapping[str, tuple[str, str]]) -> DataFrame:
     """raceId, circuitId, race_date, era for races inside one of the eras."""
     races = archive.read("races", "raceId", "circuitId", "date").select(

@@ -60,6 +60,12 @@ def typed_pit_stops(spark: SparkSession, root: str) -> DataFrame:
     return typed_sources.typed_pit_stops(RaceArchive(spark, root))
 
 
+def era_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Both eras' feature rows with their categories as text, from Parquet or CSV tables."""
+    return qualifying_results(RaceArchive(spark, root), ERAS).select(
+        "era", "resultId", "raceId", "driverId", "target", "age", "avg_laptime", *FAMILIES)
+
+
 # ---------------------------------------------------------------- audits
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -113,17 +119,16 @@ TIMING_KEYS = {"lap_times": ("raceId", "driverId", "lap"),
 def duplicate_lap_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows and repeated natural keys in the timing tables.
 
-    The timing tables guarantee that rows equal in their natural key are
-    equal in every column, so distinct rows are distinct keys: one partial
-    aggregation on the narrow key gives every count, instead of a second
-    shuffle of whole rows."""
+    Whole rows are counted first, then grouped by their natural key."""
     archive = RaceArchive(spark, root)
     parts = []
     for table, key in TIMING_KEYS.items():
-        per_key = archive.read(table, *key).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        laps = archive.read(table)
+        per_row = laps.groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        per_key = per_row.groupBy(*key).agg(F.sum("__copies").alias("n"), F.count(F.lit(1)).alias("different"))
         parts.append(per_key.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
+            F.coalesce(F.sum("different"), F.lit(0)).cast("bigint").alias("distinct_rows"),
             F.count(F.when(F.col("n") > 1, 1)).alias("repeated_keys"),
         ).select(F.lit(table).alias("table_name"), "rows", "distinct_rows",
                  (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"), "repeated_keys"))

@@ -39,7 +39,14 @@ def write_feature_folder(table: DataFrame, keys: Sequence[str], path: str) -> No
 
 
 def write_wide(wide: DataFrame, path: str) -> None:
-    """Write an already wide table (lead columns, then indicator columns)."""
+    """Write an already wide table (lead columns, then indicator columns).
+
+    Readers match header names without regard to case, so two that differ only
+    by case are refused here."""
+    names: dict[str, str] = {}
+    for name in wide.columns:
+        if names.setdefault(name.lower(), name) != name:
+            raise ValueError(f"columns {names[name.lower()]!r} and {name!r} differ only by case")
     wide.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 

@@ -42,26 +42,40 @@ CSV_TYPES = {
 }
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def archive_format(spark: SparkSession, root: str) -> str:
+    """'csv' for a folder without any Parquet table, else 'parquet'."""
     root = root.rstrip("/")
-    return f"{root}/{name}.{fmt}" if fmt == "parquet" else f"{root}/{name}"
+    csv = [t for t in RAW_TABLES if _exists(spark, f"{root}/{t}.csv") or _exists(spark, f"{root}/{t}")]
+    return "csv" if csv and not any(_exists(spark, f"{root}/{t}.parquet") for t in RAW_TABLES) else "parquet"
+
+
+def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
+    """`<root>/<name>.<fmt>`, a file or a folder; for CSV also the folder `<root>/<name>`."""
+    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    return path if fmt == "parquet" or _exists(spark, path) else path.removesuffix(".csv")
 
 
 def read_raw(spark: SparkSession, root: str, name: str, *columns: str,
              fmt: str = "parquet") -> DataFrame:
     """Read one raw table by header and keep `columns` (all when empty).
 
-    `fmt` is 'parquet' for `<root>/<name>.parquet`, or 'csv' for a folder
-    `<root>/<name>` of headered CSV files read as text, whose key and
+    `fmt` is 'parquet', or 'csv' for headered CSV files read as text (quotes
+    doubled, line breaks allowed in them, empty is NULL), whose key and
     measure columns are then cast with try-casts so malformed text turns
     NULL instead of failing the scan."""
     if name not in RAW_TABLES:
         raise ValueError(f"unknown raw table {name!r}")
-    path = table_path(root, name, fmt)
+    path = table_path(spark, root, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False)
+        df = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"')
+        df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
         types = CSV_TYPES[name]
         df = df.select(*[
             F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
@@ -78,12 +92,12 @@ def read_raw(spark: SparkSession, root: str, name: str, *columns: str,
 
 
 class RaceArchive:
-    """The seven raw tables under one root folder."""
+    """The seven raw tables under one root folder, Parquet or CSV as found there."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str | None = None):
         self.spark = spark
         self.root = root
-        self.fmt = fmt
+        self.fmt = fmt or archive_format(spark, root)
 
     def read(self, name: str, *columns: str) -> DataFrame:
         return read_raw(self.spark, self.root, name, *columns, fmt=self.fmt)

@@ -20,25 +20,15 @@ from pyspark.sql.utils import AnalysisException
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str, name_glob: str | None = None,
               fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the files landing in `folder`, oldest first."""
+    """A streaming read of the files landing in `folder`, oldest first.
+
+    `name_glob` names what to read there: files, or folders of part files."""
     reader = spark.readStream.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
-
-
-def batch_schema(spark: SparkSession, folder: str, name_glob: str | None, fmt: str = "parquet") -> StructType:
-    """The schema of the files already landed, read from their headers."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.load(folder).schema
+    return reader.load(f"{folder.rstrip('/')}/{name_glob}" if name_glob else folder)
 
 
 def run_until_caught_up(query) -> None:

@@ -3,10 +3,8 @@
 * `stream_results_load`: type each new results file and append it once to
   a results table (file sink with a checkpoint: exactly once across stops);
 * `stream_feature_append`: turn new results into feature rows as soon as
-  their race, driver, laps, constructor and circuit are all present.  A
-  result whose matches have not arrived yet waits in a pending set that is
-  retried with every later micro-batch; a result whose race lies outside
-  both eras can never qualify and is not kept.
+  their race, driver, laps, constructor and circuit are all present, also
+  when these arrive long after the result.
 """
 
 from __future__ import annotations
@@ -67,66 +65,54 @@ def _sparse_indicators():
     return F.map_from_entries(F.filter(entries, lambda e: e.isNotNull()))
 
 
-def feature_batch_writer(spark: SparkSession, archive: RaceArchive, out: str):
-    """foreachBatch body: match new and pending results against the current
-    dimension and lap tables, append the qualifying rows, keep the rest."""
-    rows_path, pending_path = f"{out}/rows", f"{out}/pending"
-
-    def previous_pending(batch_id: int) -> DataFrame | None:
-        try:
-            stored = spark.read.parquet(pending_path).where(F.col("batch_id") < batch_id)
-        except AnalysisException:
-            return None
-        last = stored.agg(F.max("batch_id")).first()[0]
-        return None if last is None else stored.where(F.col("batch_id") == last).drop("batch_id")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("resultId", "raceId", "driverId", "constructorId", "positionOrder")
-        waiting = previous_pending(batch_id)
-        candidates = fresh if waiting is None else fresh.unionByName(waiting)
-        races = archive.read("races", "raceId", "circuitId", "date").select(
-            "raceId", "circuitId", parse_date("date").alias("race_date"))
-        races = races.withColumn("era", era_of(F.col("race_date"), ERAS))
-        drivers = archive.read("drivers", "driverId", "dob", "nationality").select(
-            "driverId", parse_date("dob").alias("dob"), "nationality")
-        pairs = candidates.select("raceId", "driverId").distinct()
-        laps = mean_lap_time(archive.read("lap_times", "raceId", "driverId", "milliseconds")
-                             .join(pairs, ["raceId", "driverId"], "left_semi")).select(
-            "raceId", "driverId", "avg_laptime")
-        constructors = archive.read("constructors", "constructorId", "constructorRef", "nationality") \
-            .withColumnRenamed("nationality", "constructor_nationality")
-        circuits = archive.read("circuits", "circuitId", "country")
-        joined = (candidates.join(races, "raceId").where(F.col("era").isNotNull())
-                  .join(drivers, "driverId").join(laps, ["raceId", "driverId"])
-                  .join(constructors, "constructorId").join(circuits, "circuitId"))
-        matched = joined.select(
-            "era", "resultId", "raceId", "driverId", "constructorId", "circuitId",
-            F.col("positionOrder").cast("int").alias("target"),
-            age_in_years("race_date", "dob").alias("age"), "avg_laptime", *FAMILIES,
-            _sparse_indicators().alias("indicators"))
-        (matched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("batch_id").parquet(rows_path))
-        done = spark.read.parquet(rows_path).where(F.col("batch_id") == batch_id).select("resultId")
-        outside = races.where(F.col("era").isNull()).select("raceId")
-        still = (candidates.join(done, "resultId", "left_anti").join(outside, "raceId", "left_anti"))
-        (still.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("batch_id").parquet(pending_path))
-
-    return write
+def match_results(archive: RaceArchive, results: DataFrame) -> DataFrame:
+    """Feature rows of those `results` whose race, driver, laps, constructor and circuit are present."""
+    races = archive.read("races", "raceId", "circuitId", "date").select(
+        "raceId", "circuitId", parse_date("date").alias("race_date"))
+    races = races.withColumn("era", era_of(F.col("race_date"), ERAS)).where(F.col("era").isNotNull())
+    drivers = archive.read("drivers", "driverId", "dob", "nationality").select(
+        "driverId", parse_date("dob").alias("dob"), "nationality")
+    laps = mean_lap_time(archive.read("lap_times", "raceId", "driverId", "milliseconds")).select(
+        "raceId", "driverId", "lap_rows", "avg_laptime")
+    constructors = archive.read("constructors", "constructorId", "constructorRef", "nationality") \
+        .withColumnRenamed("nationality", "constructor_nationality")
+    joined = (results.join(races, "raceId").join(drivers, "driverId").join(laps, ["raceId", "driverId"])
+              .join(constructors, "constructorId").join(archive.read("circuits", "circuitId", "country"), "circuitId"))
+    return joined.select(
+        "era", "resultId", "raceId", "driverId", "constructorId", "circuitId",
+        F.col("positionOrder").cast("int").alias("target"),
+        age_in_years("race_date", "dob").alias("age"), "avg_laptime", *FAMILIES,
+        _sparse_indicators().alias("indicators"), "lap_rows")
 
 
 def stream_feature_append(spark: SparkSession, feed: str, tables_root: str, out: str,
                           name_glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Catch up with the landed results files; return all appended feature rows."""
-    archive = RaceArchive(spark, tables_root)
+    """Catch up with the landed results files; return the current feature rows.
+
+    The stream only lands results, each file once.  What they lack may arrive
+    at any time, so every call then matches the landed results with the tables
+    as they are now and appends the rows that are new, and those whose laps have
+    become more.  Results that still wait are not written again, and of a
+    result's rows the one from the latest call counts."""
     raw = read_feed(spark, feed, RESULTS_SCHEMA, name_glob, max_files_per_trigger=max_files_per_trigger)
-    query = (raw.writeStream.foreachBatch(feature_batch_writer(spark, archive, out))
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    run_until_caught_up(query)
-    return spark.read.parquet(f"{out}/rows").select(*FEATURE_ROW, "indicators")
+    columns = ("resultId", "raceId", "driverId", "constructorId", "positionOrder")
+    run_until_caught_up(raw.select(*columns).writeStream.format("parquet").outputMode("append")
+                        .option("path", f"{out}/landed").option("checkpointLocation", f"{out}/checkpoint")
+                        .trigger(availableNow=True).start())
+    landed = spark.read.schema(raw.select(*columns).schema).parquet(f"{out}/landed").dropDuplicates(["resultId"])
+    matched = match_results(RaceArchive(spark, tables_root), landed)
+    rows = f"{out}/rows"
+    try:
+        before = spark.read.schema("resultId bigint, lap_rows bigint, call int").parquet(rows)
+        call = (before.agg(F.max("call")).first()[0] or 0) + 1
+        matched = matched.join(before.select("resultId", "lap_rows"), ["resultId", "lap_rows"], "left_anti")
+    except AnalysisException:
+        call = 1
+    matched.write.mode("append").parquet(f"{rows}/call={call}")
+    stored = spark.read.schema(matched.withColumn("call", F.lit(call)).schema).parquet(rows)
+    latest = F.max_by(F.struct(*[c for c in FEATURE_ROW if c != "resultId"], "indicators"), "call").alias("row")
+    return stored.groupBy("resultId").agg(latest).select("resultId", "row.*").select(*FEATURE_ROW, "indicators")
 
 
 def results_feed_feature_append(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:

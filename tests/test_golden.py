@@ -9,7 +9,7 @@ from paddock.plans.build import EraBuild
 from paddock.plans.eras import EARLY, ERAS, LATE, qualifying_results
 from paddock.operators.encoding import Vocabulary
 from paddock.sources.raw import RaceArchive
-from paddock.sources.feature_folder import read_feature_folder, write_feature_folder
+from paddock.sources.feature_folder import read_feature_folder, write_feature_folder, write_wide
 
 TABLES = {
     "results": ("resultId long, raceId long, driverId long, constructorId long, positionOrder int",
@@ -93,9 +93,14 @@ def test_strict_cast_fails_on_malformed_text(spark, workspace):
         read_feature_folder(spark, path, strict=True).collect()
 
 
-def test_names_differing_only_by_case_are_rejected():
+def test_levels_differing_only_by_case_encode_but_make_no_header(spark, workspace):
+    """Made-up levels: case counts in a category, but not in a header name."""
+    vocab = Vocabulary.from_levels({"country": ["india", "India"]})
+    rows = spark.createDataFrame([("India",), ("india",)], "country string")
+    hot = [r.m for r in rows.select(vocab.indicator_map().alias("m")).collect()]
+    assert hot == [{"country_India": 1.0, "country_india": 0.0}, {"country_India": 0.0, "country_india": 1.0}]
     with pytest.raises(ValueError):
-        Vocabulary.from_levels({"constructorRef": ["Alder", "alder"]})
+        write_wide(rows.select(*vocab.indicator_columns()), f"{workspace}/wide")
 
 
 def test_plan_prunes_columns_and_keeps_jvm_side(spark, golden):

@@ -42,3 +42,9 @@ def test_second_place_and_hash(spark):
                      hash_below("resultId", 42, 0.0).alias("none")).collect()
     assert [r.s for r in rows] == [1, 0, 0]
     assert all(r.all for r in rows) and not any(r.none for r in rows)
+
+
+def test_integer_text_must_end_with_its_digits(spark):
+    from paddock.functions import parse_int32
+    rows = spark.createDataFrame([("123",), ("123\n",), (" 123 ",)], "t string").select(parse_int32("t")).collect()
+    assert [r[0] for r in rows] == [123, None, 123]

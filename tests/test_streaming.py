@@ -100,3 +100,55 @@ def test_race_progress_when_first_delivery_moves_earlier(spark, workspace):
     assert (r2[1].lap_rows, r2[1].drivers, r2[1].max_lap, r2[1].late_rows) == (3, 3, 2, 2)
     assert r2[1].first_recorded == day.replace(hour=3) and r2[1].last_recorded == day.replace(hour=20)
     assert r2[2].late_rows == 0
+
+
+FEEDS = {
+    lap_feed.lap_feed_mean_lap: ("raceId", "driverId", "valid_laps"),
+    lap_feed.lap_feed_race_progress: ("raceId", "lap_rows", "late_rows"),
+    lap_feed.lap_feed_deduplicated: ("raceId", "driverId", "lap"),
+    results_feed.results_file_feed_load: ("resultId", "grid"),
+    results_feed.results_feed_feature_append: ("resultId", "age"),
+}
+
+
+@pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
+def test_tables_may_be_folders_of_part_files(spark, odd, workspace, job):
+    for t in ("races", "drivers", "constructors", "circuits", "results", "lap_times"):
+        spark.read.parquet(f"{odd}/{t}.parquet").repartition(3).write.parquet(f"{workspace}/folders/{t}.parquet")
+    got = [sorted(map(tuple, job(spark, root, f"{workspace}/{i}").select(*FEEDS[job]).collect()), key=repr)
+           for i, root in enumerate((odd, f"{workspace}/folders"))]
+    assert got[0] and got[0] == got[1]
+
+
+def test_feature_append_follows_its_tables(spark, workspace):
+    """Made-up archive: results without laps wait, empty rounds do no harm, later laps correct a mean."""
+    tables, feed, out = f"{workspace}/tables", f"{workspace}/feed", f"{workspace}/out"
+
+    def put(name, rows, schema, where=tables):
+        path = f"{where}/{name}.parquet" if where == tables else where
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+    put("races", [(1, 1, "2009-05-01")], "raceId bigint, circuitId bigint, date string")
+    put("drivers", [(d, "1980-01-01", "Swiss") for d in (1, 2, 3)], "driverId bigint, dob string, nationality string")
+    put("constructors", [(1, "alder", "British")], "constructorId bigint, constructorRef string, nationality string")
+    put("circuits", [(1, "Italy")], "circuitId bigint, country string")
+    laps = "raceId bigint, driverId bigint, milliseconds string"
+    put("lap_times", [(9, 9, "1")], laps)
+
+    def land(*drivers):
+        rows = [(10 + d, 1, d, 1, None, None, None, None, d, 0.0, 1, None) for d in drivers]
+        put("", rows, results_feed.RESULTS_SCHEMA, feed)
+
+    def current():
+        found = results_feed.stream_feature_append(spark, feed, tables, out, "*.parquet")
+        return {r.resultId: r.avg_laptime for r in found.collect()}
+
+    land(1)
+    assert current() == {}
+    put("lap_times", [(1, 1, "100"), (1, 2, "50")], laps)
+    assert current() == {11: 100.0}
+    land(2)
+    assert current() == {11: 100.0, 12: 50.0}
+    land(3)
+    put("lap_times", [(1, 1, "200")], laps)
+    assert current() == {11: 150.0, 12: 50.0} == current()
