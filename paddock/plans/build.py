@@ -40,6 +40,7 @@ class EraBuild:
         # other is still reading.
         self.run_tag = uuid.uuid4().hex[:12]
         self._staged: DataFrame | None = None
+        self._input_id: str | None = None
         self._vocab: dict[str, Vocabulary] = {}
 
     def path(self, *parts: str) -> str:
@@ -54,6 +55,15 @@ class EraBuild:
             self._staged = self.spark.read.schema(rows.schema).parquet(path)
         return self._staged
 
+    def input_id(self) -> str:
+        """Identifies the joined rows by their number and hashes, in whatever order they are."""
+        if self._input_id is None:
+            rows = self.staged()
+            self._input_id = "-".join(str(v) for v in rows.agg(
+                F.count(F.lit(1)), F.bit_xor(F.xxhash64(*sorted(rows.columns))),
+                F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)"))).first())
+        return self._input_id
+
     def rows(self, era: str) -> DataFrame:
         """One era's unencoded rows (partition-pruned read of the staged rows)."""
         return self.staged().where(F.col("era") == era)

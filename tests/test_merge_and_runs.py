@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from paddock.plans import runs
 from paddock.plans.build import EraBuild
 from paddock.plans.eras import EARLY
 from paddock.plans.merge import VersionedFeatureTable, merge_era_table
@@ -57,7 +58,7 @@ def test_merge_follows_raw_changes(spark, sf001, workspace):
 def test_sweep_resumes_without_repeats(spark, sf001, workspace):
     stopped = EraBuild(spark, sf001, f"{workspace}/stopped")
     run_ridge_study(stopped, resume=True, max_runs=2)
-    assert RunStore(spark, stopped.path("runs")).completed("ridge") == {"ridge_default", "ridge_alpha_1"}
+    assert RunStore(spark, stopped.path("runs")).completed("ridge", stopped.input_id()) == {"ridge_default", "ridge_alpha_1"}
     run_ridge_study(stopped, resume=True, max_runs=1)
     resumed = ridge_run_table(run_ridge_study(stopped, resume=True))
     clean = ridge_run_table(run_ridge_study(EraBuild(spark, sf001, f"{workspace}/clean"), resume=False))
@@ -99,3 +100,19 @@ def test_refresh_rebuilds_every_output(spark, sf001, workspace):
     assert all(r.rows > 0 for r in out.values())
     assert out["features_1950_2010"].rows == out["features_1950_2010_versioned"].rows
     assert out["run_records"].rows == 6
+
+
+def test_runs_follow_a_change_of_the_source(spark, sf001, workspace):
+    """Made-up correction: finishing orders change between two sweeps, and the second is stopped half-way once."""
+    root, kept = f"{workspace}/raw", f"{workspace}/kept"
+    for t in ("races", "drivers", "constructors", "circuits", "lap_times", "results"):
+        spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
+    table = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+    before = table(runs.sweep_resume_after_stop(spark, root, kept))
+    assert before == table(runs.sweep_resume_after_stop(spark, root, kept))
+    spark.read.parquet(f"{sf001}/results.parquet").withColumn("positionOrder", F.col("positionOrder") * 3).write.mode(
+        "overwrite").parquet(f"{root}/results.parquet")
+    runs.sweep_resume_after_stop(spark, root, kept, max_runs=2)
+    after = table(runs.sweep_resume_after_stop(spark, root, kept))
+    assert len(after) == 5 and after != before
+    assert after == table(runs.sweep_resume_after_stop(spark, root, f"{workspace}/fresh"))
