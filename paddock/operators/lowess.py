@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +42,19 @@ def _interpolate(x: Column, curve: list[float | None], x0: float, step: float) -
 
 def lowess_grid(points: DataFrame, x: str = "x", y: str = "y", grid: int = 50, frac: float = 2 / 3,
                 iterations: int = 3) -> DataFrame:
-    """(grid_index, x, trend) after `iterations` robustness passes."""
-    spark = points.sparkSession
+    """(grid_index, x, trend) after `iterations` robustness passes.
+
+    The two number columns are cached, since every pass reads them again."""
     pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _smooth(pts, grid, frac, iterations)
+    finally:
+        pts.unpersist()
+
+
+def _smooth(pts: DataFrame, grid: int, frac: float, iterations: int) -> DataFrame:
+    spark = pts.sparkSession
     st = pts.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = int(st["n"])
     if n == 0:

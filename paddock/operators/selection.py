@@ -95,7 +95,9 @@ def median(df: DataFrame, value: str, **kw) -> float | None:
     n = one.where(F.col(value).isNotNull()).count()
     if n == 0:
         return None
-    lo_k, hi_k = (n + 1) // 2, n // 2 + 1
-    lo = kth_smallest(one, "__g", value, {0: lo_k}, **kw)[0]
-    hi = lo if hi_k == lo_k else kth_smallest(one, "__g", value, {0: hi_k}, **kw)[0]
-    return (lo + hi) / 2
+    lo = kth_smallest(one, "__g", value, {0: (n + 1) // 2}, **kw)[0]
+    if n % 2:
+        return lo
+    # The next in order: the same value again, or the smallest above it.
+    up_to, above = one.agg(F.count(F.when(F.col(value) <= lo, 1)), F.min(F.when(F.col(value) > lo, F.col(value)))).first()
+    return lo if up_to > n // 2 else (lo + float(above)) / 2

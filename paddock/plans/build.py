@@ -2,9 +2,10 @@
 
 The joined, unencoded rows of both eras are computed in a single pass over
 the raw tables (one scan of the lap table for both eras) and staged as
-Parquet partitioned by era.  Each later step (vocabulary, encoding, model
-input) reads the staged rows, pruned to its era by partition, instead of
-re-running the joins.
+Parquet partitioned by era and by how far a result was matched.  Each later
+step (vocabulary, encoding, model input, retention counts) reads the staged
+rows, pruned by partition, instead of re-running the joins.  Staged rows are
+removed when the session ends.
 """
 
 from __future__ import annotations
@@ -15,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.encoding import Vocabulary
-from paddock.plans.eras import ERAS, encode_rows, qualifying_results, retention, vocabulary_of
+from paddock.plans.eras import ERAS, encode_rows, qualifying_results, vocabulary_of
 from paddock.sources.feature_folder import LEAD_COLUMNS, write_wide
 from paddock.sources.raw import RaceArchive
-from paddock.workspace import workspace_for
+from paddock.workspace import removed_at_end, workspace_for
+
+
+RETENTION_SCHEMA = ("era string, results_rows bigint, in_era_rows bigint, with_laps_rows bigint, "
+                    "final_rows bigint, retained_share double")
 
 
 def era_slug(era: str) -> str:
@@ -46,15 +51,27 @@ class EraBuild:
     def path(self, *parts: str) -> str:
         return "/".join([self.workspace, *parts])
 
-    def staged(self) -> DataFrame:
-        """Both eras' joined rows, written once and read back."""
+    @property
+    def has_staged(self) -> bool:
+        return self._staged is not None
+
+    def joined(self) -> DataFrame:
+        """Both eras' joined rows as a plan, for jobs that read them once."""
+        return qualifying_results(self.archive, ERAS, pit_stops=self.pit_stops)
+
+    def _matches(self) -> DataFrame:
+        """Both eras' results, matched in full or not, written once and read back."""
         if self._staged is None:
-            rows = qualifying_results(self.archive, ERAS, pit_stops=self.pit_stops)
-            path = self.path("stage", self.run_tag, "era_rows_pits" if self.pit_stops else "era_rows")
-            rows.write.mode("overwrite").partitionBy("era").parquet(path)
+            rows = qualifying_results(self.archive, ERAS, pit_stops=self.pit_stops, unmatched=True)
+            path = removed_at_end(self.spark, self.path("stage", self.run_tag))
+            rows.write.mode("append").partitionBy("era", "matched").parquet(path)
             self._staged = self.spark.read.schema(rows.schema).parquet(path)
         return self._staged
 
+    def staged(self) -> DataFrame:
+        """Both eras' joined rows, written once and read back."""
+        return self._matches().where(F.col("matched") == "all").drop("matched")
+
     def input_id(self) -> str:
         """Identifies the joined rows by their number and hashes, in whatever order they are."""
         if self._input_id is None:
@@ -90,11 +107,13 @@ class EraBuild:
         return path
 
     def write_retention(self, eras) -> None:
-        """Retention counts of several eras from one pass over the raw tables."""
-        counts = retention(self.archive, eras)
-        rows = {r["era"]: r for r in counts.collect()}  # one small row per era
+        """Retention counts of several eras, from the staged rows."""
+        results = self.archive.read("results", "resultId").count()
+        counts = {(r["era"], r["matched"]): r["count"] for r in self._matches().groupBy("era", "matched").count().collect()}
         for era in eras:
-            self.spark.createDataFrame([rows[era]], counts.schema).write.mode("overwrite").parquet(
+            all_, laps, driver = (counts.get((era, m), 0) for m in ("all", "laps", "driver"))
+            row = (era, results, driver + laps + all_, laps + all_, all_, all_ / results if results else None)
+            self.spark.createDataFrame([row], RETENTION_SCHEMA).write.mode("overwrite").parquet(
                 self.path("audit", "retention", era_slug(era)))
 
     def written_table(self, era: str) -> DataFrame:

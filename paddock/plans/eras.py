@@ -54,13 +54,19 @@ def era_races(archive: RaceArchive, eras: Mapping[str, tuple[str, str]]) -> Data
 
 
 def qualifying_results(archive: RaceArchive, eras: Mapping[str, tuple[str, str]] = ERAS,
-                       pit_stops: bool = False) -> DataFrame:
+                       pit_stops: bool = False, unmatched: bool = False) -> DataFrame:
     """The joined, unencoded rows of the eras.
 
     Columns: era, circuitId, constructorId, raceId, driverId, resultId,
     target, age, avg_laptime, the four raw family texts, and avg_pitstop
     when `pit_stops` is set (attached by a left join, so results without
-    stops stay with NULL)."""
+    stops stay with NULL).
+
+    With `unmatched`, results of the eras that lack a match stay too, and a
+    last column `matched` tells how far each got: 'race', 'driver', 'laps' or
+    'all'."""
+    how = "left" if unmatched else "inner"
+    found = (lambda df, name: df.withColumn(name, F.lit(True))) if unmatched else (lambda df, name: df)
     results = archive.read("results", "resultId", "raceId", "driverId", "constructorId", "positionOrder")
     races = era_races(archive, eras)
     drivers = archive.read("drivers", "driverId", "dob", "nationality").select(
@@ -72,16 +78,20 @@ def qualifying_results(archive: RaceArchive, eras: Mapping[str, tuple[str, str]]
     circuits = archive.read("circuits", "circuitId", "country")
 
     joined = (results.join(races, "raceId")
-              .join(drivers, "driverId")
-              .join(laps, ["raceId", "driverId"])
-              .join(constructors, "constructorId")
-              .join(circuits, "circuitId"))
+              .join(found(drivers, "has_driver"), "driverId", how)
+              .join(found(laps, "has_laps"), ["raceId", "driverId"], how)
+              .join(found(constructors, "has_constructor"), "constructorId", how)
+              .join(found(circuits, "has_circuit"), "circuitId", how))
     extra: list[Column] = []
     if pit_stops:
         stops = mean_pit_stop(archive.read("pit_stops", "raceId", "driverId", "milliseconds")).select(
             "raceId", "driverId", "avg_pitstop")
         joined = joined.join(stops, ["raceId", "driverId"], "left")
         extra = [F.col("avg_pitstop")]
+    if unmatched:
+        extra.append(F.when(F.col("has_driver").isNull(), "race").when(F.col("has_laps").isNull(), "driver")
+                     .when(F.col("has_constructor").isNull() | F.col("has_circuit").isNull(), "laps")
+                     .otherwise("all").alias("matched"))
     return joined.select(
         "era", "circuitId", "constructorId", "raceId", "driverId", "resultId",
         F.col("positionOrder").cast("int").alias("target"),

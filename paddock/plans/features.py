@@ -8,9 +8,10 @@ was stored, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import (
@@ -147,62 +148,67 @@ CHECKED_COLUMNS = (
 )
 
 
-def ingest_counts(archive: RaceArchive) -> DataFrame:
+def ingest_counts(typed: dict[str, DataFrame]) -> DataFrame:
     """Per checked column: rows, NULLs, placeholders, malformed and valid values.
 
-    One aggregation pass per table covers all of its checked columns."""
+    `typed` maps table names to typed copies, whose `<column>_rejected` columns
+    hold the texts that could not be typed."""
     parts = []
     for table in dict.fromkeys(t for t, _, _ in CHECKED_COLUMNS):
-        cols = [(c, kind) for t, c, kind in CHECKED_COLUMNS if t == table]
+        cols = [c for t, c, _ in CHECKED_COLUMNS if t == table]
         aggs = [F.count(F.lit(1)).alias("rows")]
-        for c, kind in cols:
-            raw = F.col(c)
-            valid = (parse_date(raw) if kind == "date" else parse_int32(raw)).isNotNull()
-            aggs += [F.count(F.when(raw.isNull(), 1)).alias(f"{c}__null"),
-                     F.count(F.when(raw == PLACEHOLDER, 1)).alias(f"{c}__placeholder"),
-                     F.count(F.when(raw.isNotNull() & (raw != PLACEHOLDER) & ~valid, 1))
-                     .alias(f"{c}__malformed"),
-                     F.count(F.when(valid, 1)).alias(f"{c}__valid")]
-        one = archive.read(table, *[c for c, _ in cols]).agg(*aggs)
+        for c in cols:
+            rejected = F.col(f"{c}_rejected")
+            aggs += [F.count(F.when(F.col(c).isNull() & rejected.isNull(), 1)).alias(f"{c}__null"),
+                     F.count(F.when(rejected == PLACEHOLDER, 1)).alias(f"{c}__placeholder"),
+                     F.count(F.when(rejected != PLACEHOLDER, 1)).alias(f"{c}__malformed"),
+                     F.count(c).alias(f"{c}__valid")]
         per_col = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                      F.col(f"{c}__null").alias("null_values"),
                                      F.col(f"{c}__placeholder").alias("placeholder_values"),
                                      F.col(f"{c}__malformed").alias("malformed_values"),
-                                     F.col(f"{c}__valid").alias("valid_values")) for c, _ in cols])
-        parts.append(one.select(F.lit(table).alias("table_name"), "rows", F.inline(per_col)))
+                                     F.col(f"{c}__valid").alias("valid_values")) for c in cols])
+        parts.append(typed[table].agg(*aggs).select(F.lit(table).alias("table_name"), "rows", F.inline(per_col)))
     return reduce(DataFrame.unionByName, parts).select(
         "table_name", "column_name", "rows", "null_values", "placeholder_values",
         "malformed_values", "valid_values")
 
 
+def _typed(table: DataFrame, parse: Callable[[str], Column], *columns: str) -> DataFrame:
+    """Type text columns; a text that can't be typed moves to `<column>_rejected`."""
+    return table.withColumns({f"{c}_rejected": F.when(parse(c).isNull(), F.col(c)) for c in columns}
+                             | {c: parse(c) for c in columns})
+
+
 def typed_tables(archive: RaceArchive) -> dict[str, DataFrame]:
     """Typed copies of all seven raw tables, every raw column kept."""
-    circuits = archive.read("circuits")
     return {
-        "results": archive.read("results").withColumns(
-            {c: parse_int32(c) for c in ("grid", "position", "milliseconds")}),
-        "races": archive.read("races").withColumn("date", parse_date("date")),
-        "drivers": archive.read("drivers").withColumn("dob", parse_date("dob")),
-        "lap_times": archive.read("lap_times").withColumn("milliseconds", parse_int32("milliseconds")),
-        "pit_stops": archive.read("pit_stops").withColumn("milliseconds", parse_int32("milliseconds"))
+        "results": _typed(archive.read("results"), parse_int32, "grid", "position", "milliseconds"),
+        "races": _typed(archive.read("races"), parse_date, "date"),
+        "drivers": _typed(archive.read("drivers"), parse_date, "dob"),
+        "lap_times": _typed(archive.read("lap_times"), parse_int32, "milliseconds"),
+        "pit_stops": _typed(archive.read("pit_stops"), parse_int32, "milliseconds")
         .withColumn("duration_ms", parse_duration_ms("duration")),
         "constructors": archive.read("constructors"),
-        "circuits": circuits.withColumn("alt", parse_int32("alt")),
+        "circuits": archive.read("circuits").withColumn("alt", parse_int32("alt")),
     }
 
 
 def raw_ingest_validate(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Type the raw tables, store typed copies and a lap quarantine, and
-    report per checked column how many values are missing or malformed."""
+    report per checked column how many values are missing or malformed.
+
+    Each raw table is read once; quarantine and counts come from the copies."""
     build = EraBuild(spark, root, workspace)
-    archive = build.archive
-    for name, df in typed_tables(archive).items():
-        df.write.mode("overwrite").parquet(build.path("typed", name))
-    laps = archive.read("lap_times")
-    ms = F.col("milliseconds")
-    quarantine = laps.where(ms.isNotNull() & (ms != PLACEHOLDER) & parse_int32(ms).isNull())
-    quarantine.write.mode("overwrite").parquet(build.path("quarantine", "lap_times"))
-    return ingest_counts(archive)
+    typed = {}
+    for name, df in typed_tables(build.archive).items():
+        path = build.path("typed", name)
+        df.write.mode("overwrite").parquet(path)
+        typed[name] = spark.read.schema(df.schema).parquet(path)
+    rejected = F.col("milliseconds_rejected")
+    quarantine = typed["lap_times"].where(rejected != PLACEHOLDER).withColumn("milliseconds", rejected)
+    quarantine.drop("milliseconds_rejected").write.mode("overwrite").parquet(build.path("quarantine", "lap_times"))
+    return ingest_counts(typed)
 
 
 def lap_times_deduplicated(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
@@ -279,21 +285,19 @@ def era_features_with_pit_stops(spark: SparkSession, root: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Sorted levels of each family per era, with their row counts."""
-    staged = EraBuild(spark, root, workspace).staged()
-    return vocabulary_table(staged, FAMILIES, by=["era"])
+    return vocabulary_table(EraBuild(spark, root, workspace).joined(), FAMILIES, by=["era"])
 
 
 def category_frequency_index(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """1950-2010 levels indexed most frequent first."""
-    return frequency_index(EraBuild(spark, root, workspace).rows(EARLY))
+    return frequency_index(EraBuild(spark, root, workspace).joined().where(F.col("era") == EARLY))
 
 
 def vocabulary_size_estimate(spark: SparkSession, root: str, workspace: str | None = None,
                              relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct levels per era and family (HyperLogLog++), with
     exact row counts, computed before any vocabulary is collected."""
-    staged = EraBuild(spark, root, workspace).staged()
-    long = staged.unpivot(["era"], list(FAMILIES), "family", "level")
+    long = EraBuild(spark, root, workspace).joined().unpivot(["era"], list(FAMILIES), "family", "level")
     return long.groupBy("era", "family").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("level", relative_error).cast("bigint").alias("levels"))
@@ -369,13 +373,13 @@ def zero_filled_features(spark: SparkSession, root: str, workspace: str | None =
 
 def era_train_test_split(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Training rows are the 1950-2010 era, test rows the 2011-2017 era."""
-    staged = EraBuild(spark, root, workspace).staged()
-    return era_split(staged.select("resultId", "era"), EARLY, LATE)
+    rows = EraBuild(spark, root, workspace).joined()
+    return era_split(rows.select("resultId", "era"), EARLY, LATE)
 
 
 def hash_split(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Repeatable train/test assignment of 1950-2010 results (seed 42, one quarter test)."""
-    rows = EraBuild(spark, root, workspace).rows(EARLY)
+    rows = EraBuild(spark, root, workspace).joined().where(F.col("era") == EARLY)
     return hash_split_rows(rows.select("resultId"), "resultId", seed=42, test_fraction=0.25)
 
 
@@ -435,7 +439,7 @@ def unencoded_era_export(spark: SparkSession, root: str, workspace: str | None =
 def export_unencoded(build: EraBuild) -> DataFrame:
     spark = build.spark
     path = build.path("tables", "unencoded_eras")
-    rows = build.staged().select(*UNENCODED_EXPORT)
+    rows = (build.staged() if build.has_staged else build.joined()).select(*UNENCODED_EXPORT)
     (rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("era").parquet(path))
     return spark.read.schema(rows.schema).parquet(path).select(*UNENCODED_EXPORT)

@@ -21,6 +21,17 @@ def shared_folder(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def removed_at_end(spark: SparkSession, path: str) -> str:
+    """Make the new folder `path`, which Spark removes when the session's JVM ends."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        raise ValueError(f"{path} exists already")
+    fs.mkdirs(hadoop_path)
+    fs.deleteOnExit(hadoop_path)
+    return path
+
+
 def workspace_for(spark: SparkSession, source: str, workspace: str | None = None) -> str:
     """A stable folder for the outputs derived from one source root.
 
