@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -245,16 +246,17 @@ def test_piece_codec(docs, empty):
     texts = [t for t in ODD_TEXTS if t]
     own = sentencepiece.SentencePieceProcessor(model_proto=model)
     plain, varied = piece_codec.PieceCodec(model, dropout=0), piece_codec.PieceCodec(model, seed=3, dropout=0.3)
+    decode = lambda codec, coded: codec.decode(pa.array([None, np.frombuffer(coded, "<i4")], pa.list_(pa.int32())))
     for text in texts:
-        ids = np.frombuffer(plain.encode(text), "<u4").tolist()
-        assert "▁" in text or ids == own.encode(text)
-        assert plain.decode(ids) == text
+        coded = plain.encode(text)
+        assert "▁" in text or np.frombuffer(coded, "<u4").tolist() == own.encode(text)
+        assert decode(plain, coded) == [None, text]
         cuts = {varied.encode(text, turn) for turn in range(2)}
-        assert all(varied.decode(np.frombuffer(c, "<u4").tolist()) == text for c in cuts)
+        assert all(decode(varied, c) == [None, text] for c in cuts)
     assert varied.encode(COPY, 0) != varied.encode(COPY, 1) != plain.encode(COPY)
     assert varied.encode(COPY) == piece_codec.PieceCodec(model, seed=3, dropout=0.3).encode(COPY)
     word = [piece_codec.SPACE, *prose(9, 30).replace(" ", "")]
-    assert varied._merge(word.copy(), 11) == varied._merge_long(word.copy(), 11)
+    assert varied._merge(word.copy(), 11, 2) == varied._merge_long(word.copy(), 11, 2)
     coded = piece_codec.encode_texts(docs, model)
     rows = piece_codec.decode_ids(coded, model).collect()
     assert len(rows) == docs.count() and all(r.text == ODD_TEXTS[r.id] for r in rows if r.id is not None)
