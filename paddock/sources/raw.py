@@ -39,10 +39,12 @@ CSV_TYPES = {
     "pit_stops": {"raceId": "bigint", "driverId": "bigint", "stop": "int", "lap": "int"},
     "constructors": {"constructorId": "bigint"},
     "circuits": {"circuitId": "bigint", "lat": "double", "lng": "double"},
+    "qualifying": {"qualifyId": "bigint", "raceId": "bigint", "driverId": "bigint", "constructorId": "bigint",
+                   "position": "int"},
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
@@ -50,14 +52,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def archive_format(spark: SparkSession, root: str) -> str:
     """'csv' for a folder without any Parquet table, else 'parquet'."""
     root = root.rstrip("/")
-    csv = [t for t in RAW_TABLES if _exists(spark, f"{root}/{t}.csv") or _exists(spark, f"{root}/{t}")]
-    return "csv" if csv and not any(_exists(spark, f"{root}/{t}.parquet") for t in RAW_TABLES) else "parquet"
+    csv = [t for t in RAW_TABLES if path_exists(spark, f"{root}/{t}.csv") or path_exists(spark, f"{root}/{t}")]
+    return "csv" if csv and not any(path_exists(spark, f"{root}/{t}.parquet") for t in RAW_TABLES) else "parquet"
 
 
 def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
     """`<root>/<name>.<fmt>`, a file or a folder; for CSV also the folder `<root>/<name>`."""
     path = f"{root.rstrip('/')}/{name}.{fmt}"
-    return path if fmt == "parquet" or _exists(spark, path) else path.removesuffix(".csv")
+    return path if fmt == "parquet" or path_exists(spark, path) else path.removesuffix(".csv")
 
 
 def read_raw(spark: SparkSession, root: str, name: str, *columns: str,
@@ -68,7 +70,7 @@ def read_raw(spark: SparkSession, root: str, name: str, *columns: str,
     doubled, line breaks allowed in them, empty is NULL), whose key and
     measure columns are then cast with try-casts so malformed text turns
     NULL instead of failing the scan."""
-    if name not in RAW_TABLES:
+    if name not in CSV_TYPES:
         raise ValueError(f"unknown raw table {name!r}")
     path = table_path(spark, root, name, fmt)
     if fmt == "parquet":

@@ -96,10 +96,27 @@ def test_refresh_rebuilds_every_output(spark, sf001, workspace):
     out = {r.output: r for r in full_analysis_refresh(spark, sf001, workspace, grid=[(5, 3)]).collect()}
     assert {"features_1950_2010", "features_2011_2017", "retention_1950_2010", "retention_2011_2017",
             "unencoded_eras", "era_rows_with_pit_stops", "features_1950_2010_versioned", "run_records",
-            "run_coefficients", "run_importances", "run_residuals"} == set(out)
+            "run_coefficients", "run_importances", "run_residuals", "run_probabilities", "lap_quarantine",
+            "lap_times_deduplicated", *(f"typed_{t}" for t in TABLES)} == set(out)
     assert all(r.rows > 0 for r in out.values())
     assert out["features_1950_2010"].rows == out["features_1950_2010_versioned"].rows
-    assert out["run_records"].rows == 6
+    assert out["run_records"].rows == 8
+
+
+def test_merge_starts_from_the_written_folder(spark, sf001, workspace):
+    build = EraBuild(spark, sf001, workspace)
+    build.write_table(EARLY)
+    merged, stats = merge_era_table(build, EARLY, f"{workspace}/table")
+    assert stats == {"inserted": 0, "updated": 0, "deleted": 0, "unchanged": build.rows(EARLY).count()}
+    assert _as_set(merged) == _as_set(build.table(EARLY))
+
+
+def test_retention_counts_of_the_build(spark, sf001, workspace):
+    from paddock.plans.features import era_filter_retention
+    build = EraBuild(spark, sf001, workspace)
+    build.write_retention(["1950-2010", "2011-2017"])
+    stored = spark.read.parquet(*(build.path("audit", "retention", e) for e in ("1950_2010", "2011_2017")))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, era_filter_retention(spark, sf001).collect()))
 
 
 def test_runs_follow_a_change_of_the_source(spark, sf001, workspace):
