@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.components import connected_components
+from paddock.llm.simhash import fingerprint_links, fingerprints
 from paddock.llm.tables import few_rows, stored, table
 
 MIN_WORDS = 50
@@ -33,7 +34,7 @@ _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _SEED = 42
 
 FACTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-         "sketch long, lines array<struct<line:long,words:int>>")
+         "lines array<struct<line:long,words:int>>")
 
 # The measures of one text and the base rules, as DuckDB SQL over `documents`.
 BASE_RULES_SQL = r"""
@@ -77,10 +78,7 @@ def _signed(value: int) -> int:
 
 
 def measure(text: str | None) -> tuple:
-    """The measures of one text, its sketch and its normalised lines with their words.
-
-    The sketch is the smallest hash of a three-word window: copies and near
-    copies mostly share it, different texts don't."""
+    """The measures of one text and its normalised lines with their words."""
     text = text or ""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
@@ -90,45 +88,45 @@ def measure(text: str | None) -> tuple:
     for line in with_words:
         tokens = line.lower().translate(_DIGITS).split()
         lines[_signed(xxhash.xxh64_intdigest(b" ".join(tokens), _SEED))] += len(tokens)
-    sketch = min(map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(_SEED)), default=0)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(with_words) - len(set(with_words)), _repeated_words(windows, len(words)), _signed(sketch),
+            len(with_words) - len(set(with_words)), _repeated_words(windows, len(words)),
             [{"line": k, "words": v} for k, v in lines.items()])
 
 
 def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     kinds = [docs.schema[c].dataType.simpleString() for c in (id_col, host_col)]
     schema = pa.schema([("line", pa.int64()), ("words", pa.int32())])
-    types = [pa.int64()] * 6 + [pa.list_(pa.struct(schema))]
+    types = [pa.int64()] * 5 + [pa.list_(pa.struct(schema))]
     names = [part.split()[0] for part in FACTS.replace("struct<line:long,words:int>", "s").split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
-            found = list(zip(*map(measure, batch.column("text").to_pylist()))) or [[] for _ in types]
+            texts = batch.column("text").to_pylist()
+            found = list(zip(*map(measure, texts))) or [[] for _ in types]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "text_hash", "host")), *map(pa.array, found, types)],
-                ["id", "text_hash", "host", *names])
+                [*(batch.column(c) for c in ("id", "text_hash", "host")), pa.array(fingerprints(texts).view(np.int64)),
+                 *map(pa.array, found, types)], ["id", "text_hash", "host", "fingerprint", *names])
 
     return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(host_col).alias("host"), F.col(text_col).alias("text")).mapInArrow(
-        run, f"id {kinds[0]}, text_hash long, host {kinds[1]}, {FACTS}")
+        run, f"id {kinds[0]}, text_hash long, host {kinds[1]}, fingerprint long, {FACTS}")
 
 
 def site_lines(facts: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """`site_line`: keys (host and line) of lines in more than `max_documents` different documents of a host.
 
-    Documents are counted by sketch, as (sum n)^2 / sum n^2 over the numbers n
-    of documents per sketch.  This is the number of sketches where all are
-    equally frequent, and stays near one for any number of copies or near
-    copies of one document, which are left to duplicate removal."""
-    seen = _lines(facts).groupBy("site_line", "sketch").agg(F.count("*").cast("double").alias("n"))
-    return (seen.groupBy("site_line").agg(F.sum("n").alias("s"), F.sum(F.col("n") * F.col("n")).alias("q"))
-            .where(F.col("s") * F.col("s") > max_documents * F.col("q")).select("site_line"))
+    Near-duplicates, linked by their fingerprints, count as one document.  So any
+    number of copies of one document, which are left to duplicate removal, neither
+    makes its lines site text nor hides that other documents hold them too."""
+    linked = connected_components(fingerprint_links(facts.select("fingerprint").distinct())).withColumnRenamed("node", "fingerprint")
+    seen = _lines(facts).select("site_line", "fingerprint").distinct().join(linked, "fingerprint", "left")
+    return (seen.select("site_line", F.coalesce("component", "fingerprint").alias("document")).distinct()
+            .groupBy("site_line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("site_line"))
 
 
 def _lines(facts: DataFrame) -> DataFrame:
-    return facts.select("id", "text_hash", "host", "sketch", F.explode("lines").alias("l")).select(
-        "id", "text_hash", "sketch", F.xxhash64("host", "l.line").alias("site_line"), F.col("l.words").alias("words"))
+    return facts.select("id", "text_hash", "host", "fingerprint", F.explode("lines").alias("l")).select(
+        "id", "text_hash", "fingerprint", F.xxhash64("host", "l.line").alias("site_line"), F.col("l.words").alias("words"))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -145,7 +143,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .agg(F.sum("words").alias("site_words")))
     n, left = F.col("n_words"), F.col("n_words") - F.coalesce("site_words", F.lit(0))
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n)
-    return (facts.drop("lines", "sketch", "host")
+    return (facts.drop("lines", "fingerprint", "host")
             .join(gone, F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash")), "left")
             .select("id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & (left >= min_share_left * n)).alias("kept"),

@@ -128,6 +128,17 @@ def test_quality_rules_remove_site_text(spark, docs, empty):
     assert verdict[201].n_words_left == 300
 
 
+def test_site_text_is_counted_in_different_documents(spark):
+    menu, notice, copied = prose(400, 200), prose(401, 12), prose(402, 300)
+    pages = [(i, f"{menu}\n{prose(500 + i, 50)}", "menu") for i in range(60)]
+    copies = [(100 + i, f"{notice}\n{copied}", "copies") for i in range(400)]
+    others = [(1000 + i, f"{notice}\n{prose(600 + i, 80)}", "copies") for i in range(20)]
+    df = spark.createDataFrame(pages + copies + others, "doc_id long, text string, source string")
+    left = {r.id: r.n_words_left for r in quality_rules.judge_documents(df).collect()}
+    assert {left[i] for i in range(60)} == {50}
+    assert left[100] == 300 and {left[1000 + i] for i in range(20)} == {80}
+
+
 def test_repeated_words_by_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(200):
