@@ -4,6 +4,9 @@ Runs of five words that two documents share are seeds.  Seeds in the same order
 in both documents form chains; what lies between them costs, so that chains end
 where the texts part.  Aligning the texts along a chain gives the passage and
 how much of it agrees.
+
+Seeds lead to the first document that has them, which need not be the one that
+has the whole passage.  So runs of 50 equal words are also looked up as a whole.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import few_rows, stored, table
@@ -26,6 +29,8 @@ WINDOW = 12
 REACH = SEED_WORDS + WINDOW - 1
 MIN_WORDS = 50
 MIN_AGREEMENT = 0.8
+#: Every run of `MIN_WORDS` words keeps one of its runs of so many words, by which documents that may share it are found.
+PROBE_WORDS = MIN_WORDS // 2
 #: Cost of each word that a chain skips, in either text.
 GAP_COST = 0.25
 #: Differing words that an alignment may step over at once, and equal words it needs behind them.
@@ -235,11 +240,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """`id`, `start`, `end`, `first_id`, `first_start`, `first_end`, `agreement`.
 
     A row says that words `start` to `end` (exclusive) of a document repeat
-    those of an earlier document, the first by id that has a seed of them: at
-    least 50 words, of which at least 80 % agree.  Words are separated by ASCII
-    white space and compared without regard to the case of A-Z.  Linking to the
-    first document only keeps the number of rows linear for any number of
-    copies.  A document's repeats of itself are not reported.
+    those of an earlier document: at least 50 words, of which at least 80 %
+    agree.  Every word of an equal run of 50 words lies in such a passage.  Words are separated by ASCII
+    white space and compared without regard to the case of A-Z.  Linking
+    each seed and each run to the first document that has it keeps the number of
+    rows linear for any number of copies.  A document's repeats of itself are not reported.
 
     Ids must be whole numbers; rows with a null id or text take no part, and of
     rows with the same id one.  An empty table gives an empty result."""
@@ -259,8 +264,112 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     parts = (asked.join(owned, "text_id").select("id", "first_id", "a", "c", "side", "low", "high", "text")
              .mapInArrow(_cut_out, "id long, first_id long, a long, c long, side int, part binary"))
     key = ["id", "first_id", "a", "c"]
-    return parts.repartition(*key).sortWithinPartitions(*key, "side").mapInArrow(
+    near = parts.repartition(*key).sortWithinPartitions(*key, "side").mapInArrow(
         _aligned, "id long, start long, end long, first_id long, first_start long, first_end long, agreement double")
+    # Equal passages that lie in another one of the document say nothing new.
+    before = Window.partitionBy("id").orderBy("start", F.desc("end"), "equal", "first_id", "first_start").rowsBetween(Window.unboundedPreceding, -1)
+    return (near.withColumn("equal", F.lit(False)).union(equal_passages(texts).withColumn("equal", F.lit(True)))
+            .withColumn("reached", F.max("end").over(before)).where("NOT equal OR reached IS NULL OR reached < end").drop("equal", "reached"))
+
+
+def run_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """A hash of each run of `length` words."""
+    n = len(words) - length + 1
+    if n < 1:
+        return np.empty(0, np.int64)
+    each = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(length)), np.uint64, len(words))
+    runs = np.zeros(n, np.uint64)
+    for i in range(length):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + each[i:i + n]
+        runs ^= runs >> np.uint64(29)
+    return runs.view(np.int64)
+
+
+def probes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the shorter runs by which equal runs of `MIN_WORDS` words find each other."""
+    if len(words) < MIN_WORDS:
+        return np.empty(0, np.int32), np.empty(0, np.int64)
+    runs = run_hashes(words, PROBE_WORDS)
+    views = np.lib.stride_tricks.sliding_window_view(runs, MIN_WORDS - PROBE_WORDS + 1)
+    place = np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    return place.astype(np.int32), runs[place]
+
+
+def whole_runs(words: list[bytes], at: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the runs of `MIN_WORDS` words around the probes at the given places."""
+    runs = run_hashes(words, MIN_WORDS)
+    near = np.zeros(len(runs), bool)
+    for p in at:
+        near[max(0, p - MIN_WORDS + PROBE_WORDS):p + 1] = True
+    place = np.flatnonzero(near)
+    return place.astype(np.int32), runs[place]
+
+
+def _run_rows(docs: DataFrame, find) -> DataFrame:
+    """`run`, `id`, `pos` for what `find` gives for the words of each text and its further columns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in few_rows(batches, 100):
+            if rows.num_rows:
+                texts, *more = (c.to_pylist() for c in rows.columns[1:])
+                place, hashes = zip(*map(find, map(words_of, texts), *more))
+                take = np.repeat(np.arange(rows.num_rows), [len(p) for p in place])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(hashes)), rows.column(0).take(pa.array(take)), pa.array(np.concatenate(place))],
+                    ["run", "id", "pos"])
+
+    return docs.mapInArrow(run, "run long, id long, pos int")
+
+
+def covering(spans: list[tuple]) -> list[tuple]:
+    """Of spans (start, end, ...) sorted by start, as few as cover the same words."""
+    kept: list[tuple] = []
+    for span in spans:
+        if kept and span[1] <= kept[-1][1]:
+            continue
+        if len(kept) > 1 and span[0] <= kept[-2][1] or kept and span[0] == kept[-1][0]:
+            kept.pop()
+        kept.append(span)
+    return kept
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages of equal words from matches of whole runs, which are sorted by document and place."""
+    names = ["id", "start", "end", "first_id", "first_start", "first_end", "agreement"]
+
+    def rows(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [()] * 6
+        return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array([1.0] * len(found), pa.float64())], names)
+
+    doc, spans = None, []
+    for batch in batches:
+        out = []
+        for i, first, pos, other in zip(*(c.to_pylist() for c in batch.columns)):
+            if i != doc:
+                out.extend((doc, *s) for s in covering(spans))
+                doc, spans = i, []
+            if spans and (last := spans[-1])[2] == first and last[1] + 1 == pos + MIN_WORDS and last[4] + 1 == other + MIN_WORDS:
+                spans[-1] = (last[0], last[1] + 1, first, last[3], last[4] + 1)
+            else:
+                spans.append((pos, pos + MIN_WORDS, first, other, other + MIN_WORDS))
+        yield rows(out)
+    yield rows([(doc, *s) for s in covering(spans)])
+
+
+def equal_passages(texts: DataFrame) -> DataFrame:
+    """Passages that cover every run of `MIN_WORDS` words which an earlier document has too.
+
+    Each run is linked to the first document that has it.  Only runs around a
+    probe that two documents share are looked up, which leaves out none that
+    repeats."""
+    found = stored(_run_rows(texts, probes), "probes")
+    shared = found.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("run")
+    places = found.join(shared, "run").groupBy("id").agg(F.collect_list("pos").alias("at"))
+    runs = stored(_run_rows(texts.join(places, "id").select("id", "text", "at"), whole_runs), "runs")
+    first = (runs.groupBy("run").agg(F.min(F.struct("id", "pos")).alias("first"), F.max("id").alias("last_id"))
+             .where("first.id < last_id").select("run", F.col("first.id").alias("first_id"), F.col("first.pos").alias("first_pos")))
+    matches = runs.join(first, "run").where("id != first_id").select("id", "first_id", "pos", "first_pos")
+    return matches.repartition("id").sortWithinPartitions("id", "pos", "first_id", "first_pos").mapInArrow(
+        _joined_runs, "id long, start long, end long, first_id long, first_start long, first_end long, agreement double")
 
 
 def _without(text: str, spans: list[tuple[int, int]]) -> str:

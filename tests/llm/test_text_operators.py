@@ -291,6 +291,25 @@ def test_passages(spark, docs, empty):
     assert passages.repeated_passages(empty).count() == 0 == passages.without_repeats(empty).count()
 
 
+def test_passages_of_common_lines(spark):
+    lines, row = [prose(700 + i, 20) for i in range(3)], prose(710, 15)
+    texts = [f"{line} {prose(720 + i, 30)}" for i, line in enumerate(lines)] + [f"{row} {prose(730, 30)}"]
+    texts += [f"{prose(740 + i, 40)} {' '.join(lines)} {prose(750 + i, 40)} {' '.join([row] * 4)} {prose(760 + i, 9)}" for i in range(2)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.repeated_passages(df).collect()
+    assert {r.id for r in found} == {5} and {r.first_id for r in found} == {4}
+    assert {w for r in found for w in range(r.start, r.end)} == {*range(40, 100), *range(140, 200)}
+
+
+def test_few_spans_cover_the_same_words():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        spans = sorted((int(a), int(a + n)) for a, n in zip(rng.integers(0, 60, 12), rng.integers(1, 20, 12)))
+        kept = passages.covering(spans)
+        words = lambda some: {w for a, b in some for w in range(a, b)}
+        assert words(kept) == words(spans) and all(words(kept) != words(kept[:i] + kept[i + 1:]) for i in range(len(kept)))
+
+
 def test_chain_is_the_best_one():
     segments = [(0, 10, 0, 10), (12, 20, 300, 308), (14, 30, 14, 30), (35, 50, 36, 51)]
     assert passages.chain(segments)[0] == (0, 50, 0, 51)
