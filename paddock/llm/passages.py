@@ -21,12 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import few_rows, stored, table
+from paddock.llm.tables import drop_folder, few_rows, new_folder, stored, table
 
 SEED_WORDS = 5
 #: Of so many neighbouring seeds the one with the smallest hash is kept: equal runs of 16 words always share one.
 WINDOW = 12
 REACH = SEED_WORDS + WINDOW - 1
+#: Seeds with a smaller hash are kept whatever lies around them, so that changed words nearby don't matter: one in four.
+ALWAYS_KEPT = np.uint64(1 << 62)
 MIN_WORDS = 50
 MIN_AGREEMENT = 0.8
 #: Every run of `MIN_WORDS` words keeps one of its runs of so many words, by which documents that may share it are found.
@@ -66,7 +68,10 @@ def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     number = (place - place[begins][np.cumsum(begins) - 1]) // WINDOW
     remain = begins | np.append(True, np.diff(number) != 0)
     hashes = kept + number.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    return place[remain].astype(np.int32), hashes[remain].view(np.int64)
+    place, hashes = place[remain], hashes[remain]
+    values, at, times = np.unique(runs, return_index=True, return_counts=True)
+    more = np.setdiff1d(at[(times == 1) & (values < ALWAYS_KEPT)], place)
+    return np.append(place, more).astype(np.int32), np.append(hashes, runs[more]).view(np.int64)
 
 
 def _seed_rows(docs: DataFrame) -> DataFrame:
@@ -139,7 +144,7 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             chains = [segments[a]] if b - a == 1 else chain([tuple(s) for s in segments[a:b].tolist()])
-            out.extend((doc[begin[a]], first[begin[a]], *c) for c in chains if c[1] - c[0] + 2 * REACH >= MIN_WORDS)
+            out.extend((doc[begin[a]], first[begin[a]], *c) for c in chains)
         columns = np.array(out, np.int64).reshape(-1, 6).T
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "first_id", "a", "b", "c", "d"])
 
@@ -171,21 +176,25 @@ def _equal_run(x: list, i: int, y: list, j: int) -> int:
     return n
 
 
-def extend(x: list, y: list) -> tuple[int, int, int]:
+def extend(x: list, y: list) -> tuple[tuple[int, int, int], list[tuple[int, int, int]]]:
     """Words of x and y, from their starts, that belong together, and how many of them agree.
 
+    With it come the other places near the start where the stretch could end.
+
     At a difference the nearest place where both go on equally is sought.  The
     stretch ends where agreeing words best outweigh the differing ones."""
     i = j = agree = 0
-    edits, best, result = 0, 0.0, (0, 0, 0)
+    edits, best, result, ends = 0, 0.0, (0, 0, 0), [(0, 0, 0)]
     price = MIN_AGREEMENT / (1 - MIN_AGREEMENT)
     while True:
         n = _equal_run(x, i, y, j)
         i, j, agree = i + n, j + n, agree + n
         if agree - price * edits > best:
             best, result = agree - price * edits, (i, j, agree)
+        if i <= 2 * MIN_WORDS:
+            ends.append((i, j, agree))
         if i >= len(x) or j >= len(y):
-            return result
+            return result, ends
         for skip in range(1, 2 * MOST_SKIPPED + 1):
             steps = [(p, skip - p) for p in range(max(0, skip - MOST_SKIPPED), min(skip, MOST_SKIPPED) + 1)]
             steps.sort(key=lambda s: abs(s[0] - s[1]))
@@ -194,13 +203,19 @@ def extend(x: list, y: list) -> tuple[int, int, int]:
             if hit:
                 break
         else:
-            return result
+            return result, ends
         i, j, edits = i + hit[0], j + hit[1], edits + max(hit)
 
 
 def align(x: list, y: list, at_x: int, at_y: int) -> tuple[int, int, int, int, float]:
-    """The passage around x[at_x] and y[at_y]: its bounds in both, and the share of words that agree."""
-    right, left = extend(x[at_x:], y[at_y:]), extend(x[:at_x][::-1], y[:at_y][::-1])
+    """The passage around x[at_x] and y[at_y]: its bounds in both, and the share of words that agree.
+
+    Where the best ends leave it too short, the widest ones at which enough words agree are taken."""
+    (right, rights), (left, lefts) = extend(x[at_x:], y[at_y:]), extend(x[:at_x][::-1], y[:at_y][::-1])
+    if left[0] + right[0] < MIN_WORDS <= lefts[-1][0] + rights[-1][0]:
+        wide = [(p[0] + q[0], p, q) for p in lefts for q in rights
+                if p[0] + q[0] >= MIN_WORDS and p[2] + q[2] >= MIN_AGREEMENT * max(p[0] + q[0], p[1] + q[1])]
+        _, left, right = max(wide, default=(0, left, right))
     a, b, c, d = at_x - left[0], at_x + right[0], at_y - left[1], at_y + right[1]
     return a, b, c, d, (left[2] + right[2]) / max(b - a, d - c, 1)
 
@@ -250,12 +265,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows with the same id one.  An empty table gives an empty result."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
-    found = stored(_seed_rows(texts), "seeds")
+    path = new_folder(docs.sparkSession, "seeds")
+    found = stored(_seed_rows(texts), "seeds", path)
     first = (found.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min_by("pos", "id").alias("first_pos"))
              .where("first_id < last_id").drop("last_id"))
     matches = found.join(first, "seed").where("id != first_id").select("id", "first_id", "pos", "first_pos")
     chains = stored(matches.repartition("id").sortWithinPartitions("id", "first_id", "pos", "first_pos").mapInArrow(
         _chained, "id long, first_id long, a long, b long, c long, d long"), "chains")
+    _release(docs.sparkSession, path)
 
     sides = F.array(F.struct(F.lit(0).alias("side"), F.col("id").alias("text_id"), F.col("a").alias("low"), F.col("b").alias("high")),
                     F.struct(F.lit(1).alias("side"), F.col("first_id").alias("text_id"), F.col("c").alias("low"), F.col("d").alias("high")))
@@ -267,7 +284,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     near = parts.repartition(*key).sortWithinPartitions(*key, "side").mapInArrow(
         _aligned, "id long, start long, end long, first_id long, first_start long, first_end long, agreement double")
     # Equal passages that lie in another one of the document say nothing new.
-    before = Window.partitionBy("id").orderBy("start", F.desc("end"), "equal", "first_id", "first_start").rowsBetween(Window.unboundedPreceding, -1)
+    order = ["start", F.desc("end"), "equal", "first_id", "first_start", "first_end"]
+    before = Window.partitionBy("id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # Several chains may lead to one passage.
+    same = Window.partitionBy("id", "first_id").orderBy(*order[:2], *order[4:]).rowsBetween(Window.unboundedPreceding, -1)
+    near = near.withColumn("reached", F.max("end").over(same)).where("reached IS NULL OR reached < end").drop("reached")
     return (near.withColumn("equal", F.lit(False)).union(equal_passages(texts).withColumn("equal", F.lit(True)))
             .withColumn("reached", F.max("end").over(before)).where("NOT equal OR reached IS NULL OR reached < end").drop("equal", "reached"))
 
@@ -305,6 +326,12 @@ def whole_runs(words: list[bytes], at: list[int]) -> tuple[np.ndarray, np.ndarra
     return place.astype(np.int32), runs[place]
 
 
+def _release(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that nothing reads any more, and let Spark drop the shuffle files of finished steps."""
+    drop_folder(spark, path)
+    spark._jvm.System.gc()  # Spark's cleaner drops them once the JVM has collected their plans
+
+
 def _run_rows(docs: DataFrame, find) -> DataFrame:
     """`run`, `id`, `pos` for what `find` gives for the words of each text and its further columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,10 +388,13 @@ def equal_passages(texts: DataFrame) -> DataFrame:
     Each run is linked to the first document that has it.  Only runs around a
     probe that two documents share are looked up, which leaves out none that
     repeats."""
-    found = stored(_run_rows(texts, probes), "probes")
+    spark = texts.sparkSession
+    path = new_folder(spark, "probes")
+    found = stored(_run_rows(texts, probes), "probes", path)
     shared = found.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("run")
     places = found.join(shared, "run").groupBy("id").agg(F.collect_list("pos").alias("at"))
     runs = stored(_run_rows(texts.join(places, "id").select("id", "text", "at"), whole_runs), "runs")
+    _release(spark, path)
     first = (runs.groupBy("run").agg(F.min(F.struct("id", "pos")).alias("first"), F.max("id").alias("last_id"))
              .where("first.id < last_id").select("run", F.col("first.id").alias("first_id"), F.col("first.pos").alias("first_pos")))
     matches = runs.join(first, "run").where("id != first_id").select("id", "first_id", "pos", "first_pos")

@@ -301,6 +301,18 @@ def test_passages_of_common_lines(spark):
     assert {w for r in found for w in range(r.start, r.end)} == {*range(40, 100), *range(140, 200)}
 
 
+def test_passages_with_many_changed_words(spark):
+    rng, texts = np.random.default_rng(5), {}
+    for i in range(60):
+        quote = prose(800 + i, 60).split()
+        changed = quote.copy()
+        for at in range(5, 60, 10) if i % 3 == 0 else rng.choice(60, 6 + i % 3, replace=False):
+            changed[at] = "other"
+        texts |= {i: f"{prose(900 + i, 70)} {' '.join(quote)}", 100 + i: f"{' '.join(changed)} {prose(1000 + i, 70)}"}
+    found = passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r.id, r.first_id) for r in found} == {(100 + i, i) for i in range(60)}
+
+
 def test_few_spans_cover_the_same_words():
     rng = np.random.default_rng(4)
     for _ in range(300):
