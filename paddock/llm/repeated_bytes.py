@@ -199,7 +199,7 @@ def _sent_strings(row: dict, marks: np.ndarray, shards: int) -> tuple[list[tuple
             s, w = starts[order[a:b]], windows[order[a:b]]
             strings = b"".join([data[i:j] for i, j in zip(s.tolist(), (s + w + WINDOW - 1).tolist())])
             rows.append((shard, row["block"].as_py(), s.astype("<u4").tobytes(), w.astype("u1").tobytes(),
-                         doc_ids[order[a:b]].tobytes(), strings))
+                         doc_ids[order[a:b]].tobytes(), hash_of[order[a:b]].astype("<u4").tobytes(), strings))
     return rows, starts[lost], windows[lost]
 
 
@@ -222,21 +222,24 @@ def _window_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return value >> np.uint64(PLACE_BITS)
 
 
-def repeated_windows(strings: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_windows(strings: list[bytes], ids: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that also start in a string with a smaller id: `string`, `start`, `windows`.
 
-    Equal strings are compared once; those whose id isn't the smallest lose all their windows."""
+    Equal strings are compared once; those whose id isn't the smallest lose all their windows.  Different
+    strings can only share a window if their `anchors` are equal, so the suffix array holds just those."""
     keys, least = _equal_strings(strings, ids)
     lengths = np.fromiter(map(len, strings), np.int64, len(strings))
     first = np.zeros(len(least), np.int64)
     first[keys[::-1]] = np.arange(len(keys))[::-1]
+    _, group, members = np.unique(anchors[first], return_inverse=True, return_counts=True)
+    compared = np.flatnonzero(members[group] > 1)
     # A byte between the strings keeps windows from reaching into the next one.
     between = bytes([BETWEEN])
-    text = np.frombuffer(between.join([strings[i] for i in first.tolist()]) + between, np.uint8)
-    ends = np.cumsum(lengths[first] + 1)
+    text = np.frombuffer(between.join([strings[i] for i in first[compared].tolist()]) + between, np.uint8)
+    ends = np.cumsum(lengths[first[compared]] + 1)
     order = suffix_array(text)
     shared = common_prefixes(text, order)[order]
-    owner = np.repeat(least, lengths[first] + 1)[order]
+    owner = np.append(np.repeat(least[compared], lengths[first[compared]] + 1), NO_ID)[order]
     begins = np.flatnonzero(shared < WINDOW)
     smallest = np.repeat(np.minimum.reduceat(owner, begins), np.diff(np.append(begins, len(order))))
     repeated = np.zeros(len(text) + 1, bool)
@@ -249,6 +252,7 @@ def repeated_windows(strings: list[bytes], ids: np.ndarray) -> tuple[np.ndarray,
     starts, counts = changes[::2], changes[1::2] - changes[::2]
     own = np.searchsorted(ends, starts, "right")
     starts = starts - np.append(0, ends)[own]
+    own = compared[own]
     # Every string with the smallest id has the runs of its distinct string.
     here = np.flatnonzero(ids == least[keys])
     begin, count = np.searchsorted(own, keys[here]), np.bincount(own, minlength=len(least))[keys[here]]
@@ -263,7 +267,7 @@ def repeated_windows(strings: list[bytes], ids: np.ndarray) -> tuple[np.ndarray,
 def removed_runs(blocks: DataFrame, marks: DataFrame, shards: int) -> DataFrame:
     """`block`, `starts`, `windows`: runs of windows that repeat from a document with a smaller id."""
     sent = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("starts", pa.binary()), ("windows", pa.binary()),
-                      ("ids", pa.binary()), ("strings", pa.binary())])
+                      ("ids", pa.binary()), ("anchors", pa.binary()), ("strings", pa.binary())])
     runs = pa.schema([("block", pa.int64()), ("starts", pa.binary()), ("windows", pa.binary())])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +278,7 @@ def removed_runs(blocks: DataFrame, marks: DataFrame, shards: int) -> DataFrame:
             if len(starts):
                 # Repeats within the block are settled; they travel along as a row without strings.
                 rows.append((shards + row["block"].as_py() % shards, row["block"].as_py(), starts.astype("<u4").tobytes(),
-                             windows.astype("u1").tobytes(), b"", b""))
+                             windows.astype("u1").tobytes(), b"", b"", b""))
             for at in range(0, len(rows), 64):
                 yield _frame(rows[at:at + 64], sent)
 
@@ -286,12 +290,13 @@ def removed_runs(blocks: DataFrame, marks: DataFrame, shards: int) -> DataFrame:
                     yield _frame([(r["block"], r["starts"], r["windows"])], runs)
                 continue
             members = list(group)
-            starts, windows, ids = (np.concatenate([np.frombuffer(r[name], kind) for r in members]).astype(np.int64)
-                                    for name, kind in (("starts", "<u4"), ("windows", "u1"), ("ids", "<i8")))
+            starts, windows, ids, anchors = (
+                np.concatenate([np.frombuffer(r[name], kind) for r in members]).astype(np.int64)
+                for name, kind in (("starts", "<u4"), ("windows", "u1"), ("ids", "<i8"), ("anchors", "<u4")))
             text = b"".join([r["strings"] for r in members])
             cuts = np.cumsum(windows + WINDOW - 1)
             string, begins, counts = repeated_windows(
-                [text[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())], ids)
+                [text[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())], ids, anchors)
             places = starts[string] + begins
             edges = np.searchsorted(string, np.cumsum([0, *(len(r["windows"]) for r in members)]))
             out = [(r["block"], places[a:b].astype("<u4").tobytes(), counts[a:b].astype("u1").tobytes())
@@ -301,7 +306,7 @@ def removed_runs(blocks: DataFrame, marks: DataFrame, shards: int) -> DataFrame:
 
     marks = marks.groupBy("block").agg(F.collect_list(F.struct("shard", "marks")).alias("marks"))
     kinds = "block long, starts binary, windows binary"
-    return (blocks.join(marks, "block").mapInArrow(send, f"shard long, {kinds}, ids binary, strings binary")
+    return (blocks.join(marks, "block").mapInArrow(send, f"shard long, {kinds}, ids binary, anchors binary, strings binary")
             .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(compare, kinds))
 
 
@@ -313,7 +318,7 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     take nothing from each other.  Repeated rows are returned as often as they occur; an empty table gives
     an empty result."""
     blocks = stored(text_blocks(docs, id_col, text_col), "text-blocks")
-    total = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
+    total = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     marks = common_anchors(blocks, 1 + total // HASHES_SHARD)
     runs = removed_runs(blocks, marks, 1 + total // STRINGS_SHARD)
     runs = runs.groupBy("block").agg(F.collect_list(F.struct("starts", "windows")).alias("runs"))
