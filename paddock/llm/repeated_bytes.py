@@ -33,9 +33,9 @@ from paddock.llm.tables import stored, table
 #: Bytes of a repeated string, and of the anchor inside it.
 WINDOW, ANCHOR = 50, 16
 #: Texts are handled in blocks of about so many bytes; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 #: Bytes of text for each shard of anchor hashes and for each shard of strings.
-HASHES_SHARD, STRINGS_SHARD = 32 << 20, 2 << 20
+HASHES_SHARD, STRINGS_SHARD = 32 << 20, 4 << 20
 #: Anchors that occur more often send their windows one by one.
 BUSY = 4096
 #: Bytes whose hashes are computed at once; place numbers fill the low bits of a hash.
@@ -48,8 +48,16 @@ NO_ID = np.iinfo(np.int64).max
 BLOCK = "block long, ids array<long>, no_id array<boolean>, ends array<long>, text binary"
 
 
+def _packed(data: bytes) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Buffer | bytes, size: int) -> bytes:
+    return pa.decompress(data, int(size), "zstd", asbytes=True)
+
+
 def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The texts as UTF-8 bytes, one after the other, many to a row."""
+    """The texts as UTF-8 bytes, one after the other and compressed, many to a row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         number = TaskContext.get().partitionId() << 32
@@ -63,7 +71,7 @@ def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 part = texts.slice(at, stop - at)
                 row = [[number], [ids.slice(at, stop - at).fill_null(NO_ID).to_numpy()],
                        [ids.slice(at, stop - at).is_null().to_numpy(zero_copy_only=False)],
-                       [ends[at:stop] - begin], [b"".join(part.to_pylist())]]
+                       [ends[at:stop] - begin], [_packed(b"".join(part.to_pylist()))]]
                 types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types)],
                                                  ["block", "ids", "no_id", "ends", "text"])
@@ -131,8 +139,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            row["text"] = np.frombuffer(row["text"].as_buffer(), np.uint8)
             row["ends"] = row["ends"].values.to_numpy(zero_copy_only=False)
+            row["text"] = np.frombuffer(_unpacked(row["text"].as_buffer(), row["ends"][-1]), np.uint8)
             row["ids"] = row["ids"].values.to_numpy(zero_copy_only=False)
             yield row
 
@@ -199,7 +207,7 @@ def _sent_strings(row: dict, marks: np.ndarray, shards: int) -> tuple[list[tuple
             s, w = starts[order[a:b]], windows[order[a:b]]
             strings = b"".join([data[i:j] for i, j in zip(s.tolist(), (s + w + WINDOW - 1).tolist())])
             rows.append((shard, row["block"].as_py(), s.astype("<u4").tobytes(), w.astype("u1").tobytes(),
-                         doc_ids[order[a:b]].tobytes(), hash_of[order[a:b]].astype("<u4").tobytes(), strings))
+                         doc_ids[order[a:b]].tobytes(), hash_of[order[a:b]].astype("<u4").tobytes(), _packed(strings)))
     return rows, starts[lost], windows[lost]
 
 
@@ -293,8 +301,9 @@ def removed_runs(blocks: DataFrame, marks: DataFrame, shards: int) -> DataFrame:
             starts, windows, ids, anchors = (
                 np.concatenate([np.frombuffer(r[name], kind) for r in members]).astype(np.int64)
                 for name, kind in (("starts", "<u4"), ("windows", "u1"), ("ids", "<i8"), ("anchors", "<u4")))
-            text = b"".join([r["strings"] for r in members])
             cuts = np.cumsum(windows + WINDOW - 1)
+            sizes = [int((np.frombuffer(r["windows"], "u1") + WINDOW - 1.0).sum()) for r in members]
+            text = b"".join([_unpacked(r["strings"], size) for r, size in zip(members, sizes)])
             string, begins, counts = repeated_windows(
                 [text[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())], ids, anchors)
             places = starts[string] + begins
