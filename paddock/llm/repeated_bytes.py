@@ -12,12 +12,14 @@ windows stay at home.  What is sent is compared through a suffix array per shard
 equal windows are neighbours there, and the smallest id among them tells which of
 their documents lose them.
 
-An anchor that very many strings share, such as the edge of a very common line,
+Whole copies of an earlier text lose everything, so they are found by a digest and not
+compared at all.  An anchor that very many strings share, such as the edge of a very common line,
 would fill one shard.  Its windows are sent one by one, by a hash of their own.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -45,7 +47,7 @@ BETWEEN = 0xFE
 #: Rows without an id count as later than all others.
 NO_ID = np.iinfo(np.int64).max
 
-BLOCK = "block long, ids array<long>, no_id array<boolean>, ends array<long>, text binary"
+BLOCK = "block long, ids array<long>, no_id array<boolean>, ends array<long>, digests array<binary>, text binary"
 
 
 def _packed(data: bytes) -> bytes:
@@ -68,13 +70,15 @@ def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             while at < len(ends):
                 begin = ends[at - 1] if at else 0
                 stop = max(at + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, "right")))
-                part = texts.slice(at, stop - at)
+                part = texts.slice(at, stop - at).to_pylist()
                 row = [[number], [ids.slice(at, stop - at).fill_null(NO_ID).to_numpy()],
                        [ids.slice(at, stop - at).is_null().to_numpy(zero_copy_only=False)],
-                       [ends[at:stop] - begin], [_packed(b"".join(part.to_pylist()))]]
-                types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary()]
+                       [ends[at:stop] - begin],
+                       [[hashlib.blake2b(t, digest_size=16).digest() for t in part]], [_packed(b"".join(part))]]
+                types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()),
+                         pa.list_(pa.binary()), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types)],
-                                                 ["block", "ids", "no_id", "ends", "text"])
+                                                 ["block", "ids", "no_id", "ends", "digests", "text"])
                 number, at = number + 1, stop
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, BLOCK)
@@ -178,14 +182,27 @@ def common_anchors(blocks: DataFrame, shards: int) -> DataFrame:
             .mapInArrow(mark, "block long, shard long, marks binary"))
 
 
-def _sent_strings(row: dict, marks: np.ndarray, shards: int) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """A block's strings to compare, by shard, and runs of windows that are repeats within the block.
+def later_copies(blocks: DataFrame) -> DataFrame:
+    """`block`, `copies`: the places in a block of texts that a smaller id has as a whole."""
+    rows = blocks.select("block", F.posexplode(F.arrays_zip("ids", "digests")).alias("place", "row")).select(
+        "block", "place", F.col("row.ids").alias("id"), F.col("row.digests").alias("digest"))
+    first = rows.groupBy(F.col("digest").alias("first_digest")).agg(F.min("id").alias("first_id"))
+    # The id is part of the key, so the copies of one text spread over many tasks.
+    return (rows.join(first, (F.col("digest") == F.col("first_digest")) & (F.col("id") == F.col("first_id")), "left_anti")
+            .groupBy("block").agg(F.collect_list("place").alias("copies")))
+
+
+def _sent_strings(row: dict, marks: np.ndarray, copies: np.ndarray, shards: int) -> tuple[list[tuple], np.ndarray, np.ndarray]:
+    """A block's strings to compare, by shard, and runs of windows that are known to be repeats.
 
     Of equal strings only that of the smallest id is sent; the others lose all their windows."""
     text, ids, ends = row["text"], row["ids"], row["ends"]
     hashes, starts, windows = anchored_strings(text, ends)
     distinct = np.unique(hashes)
     state = marks[np.searchsorted(distinct, hashes)]
+    whole = np.zeros(len(ends), bool)
+    whole[copies] = True
+    state[whole[np.searchsorted(ends, starts, "right")]] = 0
     busy = state == 2
     several = windows[busy]
     single = np.repeat(starts[busy] - np.cumsum(several) + several, several) + np.arange(several.sum())
@@ -200,15 +217,18 @@ def _sent_strings(row: dict, marks: np.ndarray, shards: int) -> tuple[list[tuple
     hash_of = np.concatenate([hashes[plain], _window_hashes(text, single)])
     order = np.flatnonzero(~lost)
     order = order[np.argsort(hash_of[order])]
+    begins = np.append(0, ends[:-1])[copies]
+    known = np.maximum(ends[copies] - begins - WINDOW + 1, 0)
     edges = _shard_edges(hash_of[order], shards)
     rows = []
     for shard, (a, b) in enumerate(zip(edges, edges[1:])):
         if a < b:
-            s, w = starts[order[a:b]], windows[order[a:b]]
+            some = np.sort(order[a:b])  # in text order, which compresses well
+            s, w = starts[some], windows[some]
             strings = b"".join([data[i:j] for i, j in zip(s.tolist(), (s + w + WINDOW - 1).tolist())])
-            rows.append((shard, row["block"].as_py(), s.astype("<u4").tobytes(), w.astype("u1").tobytes(),
-                         doc_ids[order[a:b]].tobytes(), hash_of[order[a:b]].astype("<u4").tobytes(), _packed(strings)))
-    return rows, starts[lost], windows[lost]
+            rows.append((shard, row["block"].as_py(), _packed(s.astype("<u4").tobytes()), w.astype("u1").tobytes(),
+                         _packed(doc_ids[some].tobytes()), hash_of[some].astype("<u4").tobytes(), _packed(strings)))
+    return rows, np.append(starts[lost], begins[known > 0]), np.append(windows[lost], known[known > 0])
 
 
 def _equal_strings(strings: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -280,13 +300,14 @@ def removed_runs(blocks: DataFrame, marks: DataFrame, shards: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _blocks(batches):
-            parts = sorted(row["marks"].as_py(), key=lambda m: m["shard"])
+            parts = sorted(row["marks"].as_py() or [], key=lambda m: m["shard"])
             rows, starts, windows = _sent_strings(
-                row, np.frombuffer(b"".join(m["marks"] for m in parts), np.uint8), shards)
+                row, np.frombuffer(b"".join(m["marks"] for m in parts), np.uint8),
+                np.array(row["copies"].as_py() or [], np.int64), shards)
             if len(starts):
-                # Repeats within the block are settled; they travel along as a row without strings.
+                # What is settled travels along as a row without strings.
                 rows.append((shards + row["block"].as_py() % shards, row["block"].as_py(), starts.astype("<u4").tobytes(),
-                             windows.astype("u1").tobytes(), b"", b"", b""))
+                             windows.astype("<u4").tobytes(), b"", b"", b""))
             for at in range(0, len(rows), 64):
                 yield _frame(rows[at:at + 64], sent)
 
@@ -298,6 +319,9 @@ def removed_runs(blocks: DataFrame, marks: DataFrame, shards: int) -> DataFrame:
                     yield _frame([(r["block"], r["starts"], r["windows"])], runs)
                 continue
             members = list(group)
+            for r in members:
+                r["starts"] = _unpacked(r["starts"], 4 * len(r["windows"]))
+                r["ids"] = _unpacked(r["ids"], 8 * len(r["windows"]))
             starts, windows, ids, anchors = (
                 np.concatenate([np.frombuffer(r[name], kind) for r in members]).astype(np.int64)
                 for name, kind in (("starts", "<u4"), ("windows", "u1"), ("ids", "<i8"), ("anchors", "<u4")))
@@ -308,14 +332,15 @@ def removed_runs(blocks: DataFrame, marks: DataFrame, shards: int) -> DataFrame:
                 [text[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())], ids, anchors)
             places = starts[string] + begins
             edges = np.searchsorted(string, np.cumsum([0, *(len(r["windows"]) for r in members)]))
-            out = [(r["block"], places[a:b].astype("<u4").tobytes(), counts[a:b].astype("u1").tobytes())
+            out = [(r["block"], places[a:b].astype("<u4").tobytes(), counts[a:b].astype("<u4").tobytes())
                    for r, a, b in zip(members, edges, edges[1:]) if a < b]
             if out:
                 yield _frame(out, runs)
 
     marks = marks.groupBy("block").agg(F.collect_list(F.struct("shard", "marks")).alias("marks"))
     kinds = "block long, starts binary, windows binary"
-    return (blocks.join(marks, "block").mapInArrow(send, f"shard long, {kinds}, ids binary, anchors binary, strings binary")
+    known = marks.join(later_copies(blocks), "block", "full")
+    return (blocks.drop("digests").join(known, "block").mapInArrow(send, f"shard long, {kinds}, ids binary, anchors binary, strings binary")
             .repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(compare, kinds))
 
 
@@ -341,7 +366,7 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             for r in row["runs"].as_py() or []:
                 starts = np.frombuffer(r["starts"], "<u4").astype(np.int64)
                 np.add.at(steps, starts, 1)
-                np.add.at(steps, starts + np.frombuffer(r["windows"], "u1") + WINDOW - 1, -1)
+                np.add.at(steps, starts + np.frombuffer(r["windows"], "<u4") + WINDOW - 1, -1)
             gone = np.cumsum(steps[:-1]) > 0
             begins = np.append(0, ends[:-1])
             spans = gone & ~np.append(False, gone[:-1])[:len(gone)]
@@ -355,7 +380,7 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays(
                 [ids, *map(pa.array, numbers), pa.array([kept[a:b] for a, b in zip(edges, edges[1:])], pa.binary())], schema=out)
 
-    return blocks.join(runs, "block", "left").mapInArrow(
+    return blocks.drop("digests").join(runs, "block", "left").mapInArrow(
         cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
