@@ -1,23 +1,23 @@
-"""Penalised linear models fitted with Spark ML.
-
-The study states its objectives in textbook form; Spark ML scales its
-penalty differently (it divides the loss by n and standardises the label),
-so each fit converts the study's `alpha` into Spark's `regParam`:
-
-=================  ======================================  ==============  ===============
-model              objective                               regParam        standardization
-=================  ======================================  ==============  ===============
-ridge              SSE + alpha * sum(w^2)                  alpha*sd_y/n    off
-normalised ridge   SSE + alpha*n*sum((sd_j*w_j)^2)         alpha*sd_y      on
-lasso              SSE/(2n) + alpha*sum(|w|)               alpha           off
-logistic           C*sum(log loss) + sum(w^2)/2            1/(C*n)         off
-=================  ======================================  ==============  ===============
-
-`sd_y` is the population deviation of the training label and `sd_j` that
-of feature j.  A feature constant on the training rows carries no
-information (and has no penalty under normalisation), so it is sliced out
-of the vector before the fit and reported with weight 0.  Statistics come
-from one distributed pass; only moments and coefficients reach the driver.
+"""Penalised linear models.
+
+Ridge is solved from sums (:mod:`paddock.models.ridge`).  Lasso and logistic
+regression are fitted with Spark ML, which scales its penalty differently from
+the study's textbook form (it divides the loss by n), so each fit converts the
+study's `alpha` into Spark's `regParam`:
+
+=================  ======================================  ==============
+model              objective                               regParam
+=================  ======================================  ==============
+ridge              SSE + alpha * sum(w^2)
+normalised ridge   SSE + alpha*n*sum((sd_j*w_j)^2)
+lasso              SSE/(2n) + alpha*sum(|w|)               alpha
+logistic           C*sum(log loss) + sum(w^2)/2            1/(C*n)
+=================  ======================================  ==============
+
+`sd_j` is the population deviation of feature j on the training rows.  A
+feature constant there carries no information (and has no penalty under
+normalisation), so it is left out of the fit and reported with weight 0.
+Only moments and coefficients reach the driver.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.models.design import NUMERIC, encoder_stages, feature_names, fit_pipeline
+from paddock.models.ridge import Moments, moments_by, ridge_pipeline, solve_ridge
 from paddock.operators.encoding import Vocabulary
 
 INTERCEPT = "(intercept)"
@@ -65,19 +66,17 @@ class LinearFit:
         return out.select(*cols)
 
 
-def _prepare(train: DataFrame, vocabulary: Vocabulary, label: str):
+def _prepare(train: DataFrame, vocabulary: Vocabulary):
     prefix = encoder_stages(vocabulary, NUMERIC)
     prefix_model = Pipeline(stages=prefix).fit(train)
     encoded = prefix_model.transform(train)
     stats = encoded.agg(
-        Summarizer.metrics("count", "mean", "variance").summary(F.col("raw_features")).alias("s"),
-        F.stddev_pop(F.col(label).cast("double")).alias("sd_y")).first()
+        Summarizer.metrics("count", "mean", "variance").summary(F.col("raw_features")).alias("s")).first()
     n = int(stats["s"]["count"])
     scale = (n - 1) / n if n > 1 else 0.0
     sd = [float(max(v * scale, 0.0) ** 0.5) for v in stats["s"]["variance"].toArray()]
     kept = [i for i, s in enumerate(sd) if s > 0.0]
-    sd_y = float(stats["sd_y"] or 0.0)
-    return prefix_model, n, sd, kept, sd_y
+    return prefix_model, n, sd, kept
 
 
 def _expand(coefs, kept, width):
@@ -87,22 +86,26 @@ def _expand(coefs, kept, width):
     return full
 
 
+def study_moments(rows: DataFrame, vocabulary: Vocabulary, label: str = "target", by: str | None = None) -> dict[object, Moments]:
+    """The sums that ridge fits of `rows` need, for each value of `by`; the vocabulary has one family."""
+    (family, levels), = vocabulary.levels.items()
+    return moments_by(rows, family, levels, NUMERIC, label, by)
+
+
+def fit_ridge(moments: Moments, vocabulary: Vocabulary, kind: str, alpha: float = 1.0) -> LinearFit:
+    """Fit 'ridge' or 'ridge_normalized' without reading rows."""
+    (family, levels), = vocabulary.levels.items()
+    found = solve_ridge(moments, alpha, normalized=kind == "ridge_normalized")
+    return LinearFit(ridge_pipeline(found, family, levels, NUMERIC), feature_names(vocabulary),
+                     [*found.numbers.tolist(), *found.levels.tolist()], found.intercept, found.sd.tolist(), found.n)
+
+
 def fit_linear(train: DataFrame, vocabulary: Vocabulary, kind: str, alpha: float = 1.0,
                label: str = "target") -> LinearFit:
-    """Fit 'ridge', 'ridge_normalized', 'lasso' or 'logistic' (alpha is C)."""
-    prefix_model, n, sd, kept, sd_y = _prepare(train, vocabulary, label)
+    """Fit 'lasso' or 'logistic' (alpha is C)."""
+    prefix_model, n, sd, kept = _prepare(train, vocabulary)
     names = feature_names(vocabulary)
-    # The normal-equation solver takes one pass but is limited to 4096
-    # features; wider inputs use the iterative solver on the same objective.
-    solver = "normal" if len(kept) <= 4096 else "l-bfgs"
-    iterative = {} if solver == "normal" else {"maxIter": 2000, "tol": 1e-12}
-    if kind == "ridge":
-        est = LinearRegression(solver=solver, standardization=False, elasticNetParam=0.0,
-                               regParam=alpha * sd_y / n, labelCol=label, **iterative)
-    elif kind == "ridge_normalized":
-        est = LinearRegression(solver=solver, standardization=True, elasticNetParam=0.0,
-                               regParam=alpha * sd_y, labelCol=label, **iterative)
-    elif kind == "lasso":
+    if kind == "lasso":
         est = LinearRegression(solver="l-bfgs", standardization=False, elasticNetParam=1.0,
                                regParam=alpha, maxIter=2000, tol=1e-12, labelCol=label)
     elif kind == "logistic":

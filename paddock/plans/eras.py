@@ -54,13 +54,13 @@ def era_races(archive: RaceArchive, eras: Mapping[str, tuple[str, str]]) -> Data
 
 
 def qualifying_results(archive: RaceArchive, eras: Mapping[str, tuple[str, str]] = ERAS,
-                       pit_stops: bool = False, unmatched: bool = False) -> DataFrame:
+                       pit_stops: bool = False, unmatched: bool = False, race_day: bool = False) -> DataFrame:
     """The joined, unencoded rows of the eras.
 
     Columns: era, circuitId, constructorId, raceId, driverId, resultId,
     target, age, avg_laptime, the four raw family texts, and avg_pitstop
     when `pit_stops` is set (attached by a left join, so results without
-    stops stay with NULL).
+    stops stay with NULL), and race_date when `race_day` is set.
 
     With `unmatched`, results of the eras that lack a match stay too, and a
     last column `matched` tells how far each got: 'race', 'driver', 'laps' or
@@ -82,12 +82,12 @@ def qualifying_results(archive: RaceArchive, eras: Mapping[str, tuple[str, str]]
               .join(found(laps, "has_laps"), ["raceId", "driverId"], how)
               .join(found(constructors, "has_constructor"), "constructorId", how)
               .join(found(circuits, "has_circuit"), "circuitId", how))
-    extra: list[Column] = []
+    extra: list[Column] = [F.col("race_date")] if race_day else []
     if pit_stops:
         stops = mean_pit_stop(archive.read("pit_stops", "raceId", "driverId", "milliseconds")).select(
             "raceId", "driverId", "avg_pitstop")
         joined = joined.join(stops, ["raceId", "driverId"], "left")
-        extra = [F.col("avg_pitstop")]
+        extra.append(F.col("avg_pitstop"))
     if unmatched:
         extra.append(F.when(F.col("has_driver").isNull(), "race").when(F.col("has_laps").isNull(), "driver")
                      .when(F.col("has_constructor").isNull() | F.col("has_circuit").isNull(), "laps")

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from paddock.functions import parse_int32, second_place
 from paddock.functions.parse import sql_int32
 from paddock.models.forest import ForestFit, fit_forest
-from paddock.models.linear import INTERCEPT, LinearFit, fit_linear, lasso_objective
+from paddock.models.linear import INTERCEPT, LinearFit, fit_linear, fit_ridge, lasso_objective, study_moments
+from paddock.models.ridge import Moments
 from paddock.operators import metrics
 from paddock.operators.encoding import Vocabulary
 from paddock.operators.ranking import rank_comparison, rank_features
@@ -44,6 +45,7 @@ class LinearStudy:
             second_place("target").alias("second_place"),
             is_test("resultId", SPLIT_SEED, TEST_FRACTION).alias("is_test"))
         self.vocabulary = build.vocabulary(EARLY).only("nationality")
+        self._moments: dict[str, Moments] = {}
 
     @property
     def train(self) -> DataFrame:
@@ -53,8 +55,18 @@ class LinearStudy:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("is_test"))
 
+    def moments(self, label: str = "target") -> Moments:
+        """The sums over the training rows that every ridge fit shares, computed once."""
+        if label not in self._moments:
+            found = study_moments(self.train, self.vocabulary, label)
+            self._moments[label] = found.get(None) or Moments.none(self.vocabulary.n_slots, 2)
+        return self._moments[label]
+
     def fit(self, kind: str, alpha: float = 1.0, label: str = "target",
             train: DataFrame | None = None) -> LinearFit:
+        """Fit on the training rows; `train` may be a cached copy of them for fits that read rows."""
+        if kind.startswith("ridge"):
+            return fit_ridge(self.moments(label), self.vocabulary, kind, alpha)
         return fit_linear(self.train if train is None else train, self.vocabulary, kind, alpha, label)
 
 
@@ -76,16 +88,9 @@ def ridge_normalized_fit(spark: SparkSession, root: str, workspace: str | None =
 
 def ridge_alpha_sweep(spark: SparkSession, root: str, workspace: str | None = None,
                       alphas=ALPHAS) -> DataFrame:
-    """Normalised ridge coefficients for every alpha, fitted on cached training rows."""
+    """Normalised ridge coefficients for every alpha, all from one pass over the training rows."""
     study = _study(spark, root, workspace)
-    train = study.train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = []
-        for a in alphas:
-            fit = study.fit("ridge_normalized", a, train=train)
-            rows += [(float(a), *r) for r in fit.coefficient_rows()]
-    finally:
-        train.unpersist()
+    rows = [(float(a), *r) for a in alphas for r in study.fit("ridge_normalized", a).coefficient_rows()]
     return spark.createDataFrame(rows, "alpha double, feature string, coefficient double, std_coefficient double")
 
 
@@ -149,18 +154,20 @@ def ridge_alpha_validated_select(spark: SparkSession, root: str, workspace: str
     chosen alpha once on the test rows after refitting on all training rows."""
     study = _study(spark, root, workspace)
     train = study.train.withColumn("is_valid", is_test("resultId", validation_seed, validation_fraction))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = study_moments(train, study.vocabulary, by="is_valid")
+    none = Moments.none(study.vocabulary.n_slots, 2)
+    fitting, validating = parts.get(False, none), parts.get(True, none)
+    valid_rows = train.where("is_valid").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit_rows, valid_rows = train.where(~F.col("is_valid")), train.where(F.col("is_valid"))
         scores = []
         for a in alphas:
-            scored = study.fit("ridge_normalized", a, train=fit_rows).score(valid_rows, "target")
+            scored = fit_ridge(fitting, study.vocabulary, "ridge_normalized", a).score(valid_rows, "target")
             scores.append((metrics.regression_metrics(scored).first()["mse"], a))
-        best_mse, best_alpha = min(scores, key=lambda t: (float("inf") if t[0] is None else t[0], t[1]))
-        final = study.fit("ridge_normalized", best_alpha, train=train)
-        test = metrics.regression_metrics(final.score(study.test, "target")).first()
     finally:
-        train.unpersist()
+        valid_rows.unpersist()
+    best_mse, best_alpha = min(scores, key=lambda t: (float("inf") if t[0] is None else t[0], t[1]))
+    final = fit_ridge(fitting + validating, study.vocabulary, "ridge_normalized", best_alpha)
+    test = metrics.regression_metrics(final.score(study.test, "target")).first()
     return spark.createDataFrame([(float(best_alpha), best_mse, test["mse"], test["r2"])],
                                  "alpha double, validation_mse double, test_mse double, test_r2 double")
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from paddock.models.forest import fit_forest
+from paddock.models.linear import study_moments
+from paddock.models.ridge import moments_by, ridge_pipeline, solve_ridge
 from paddock.plans.build import EraBuild
 from paddock.plans.studies import ForestStudy, LinearStudy
 
@@ -82,12 +84,36 @@ def test_lasso_reaches_the_minimum(study, design):
         assert objective(w + step, bb) >= base - 1e-9
 
 
-def test_constant_feature_gets_zero(spark, workspace, study):
-    train = study.train.limit(0).unionByName(study.train)
-    fit = study.fit("ridge_normalized", 1.0, train=train)
-    for name, c, s in zip(fit.names, fit.coefficients, fit.sd):
-        if s == 0:
-            assert c == 0.0
+@pytest.mark.parametrize("normalized", [False, True])
+def test_ridge_with_thousands_of_levels_matches_closed_form(spark, normalized):
+    rng = np.random.default_rng(5)
+    levels = [f"level {i}'s \\ \"name\"" for i in range(5000)]
+    places = np.concatenate([np.arange(5000), rng.integers(0, 5001, 4000)])
+    age, lap = rng.integers(18, 50, len(places)).astype(float), rng.normal(90_000, 9_000, len(places))
+    y = age / 5 - lap / 9_000 + rng.normal(size=5001)[places] + rng.normal(size=len(places))
+    names = [*levels, None]
+    rows = spark.createDataFrame([(a, p, names[i], t) for a, p, i, t in zip(age.tolist(), lap.tolist(), places, y.tolist())],
+                                 "age double, lap double, level string, y double")
+    found = solve_ridge(moments_by(rows, "level", levels, ["age", "lap"], "y")[None], 3.0, normalized)
+    X = np.column_stack([age, lap, places[:, None] == np.arange(5000)])
+    w, b = _ridge(X, y, 3.0 * (len(y) * X.std(0) ** 2 if normalized else np.ones(X.shape[1])))
+    assert np.allclose(np.append(found.numbers, found.levels), w, rtol=1e-7, atol=1e-9) and abs(found.intercept - b) < 1e-6
+    scored = ridge_pipeline(found, "level", levels, ["age", "lap"]).transform(rows).select("age", "prediction").toPandas()
+    assert np.allclose(scored.prediction, X @ w + b, atol=1e-6)
+
+
+def test_constant_features_get_zero(spark):
+    rows = spark.createDataFrame([(30.0, float(i), "one", float(i % 3)) for i in range(9)], "a double, b double, f string, y double")
+    m = moments_by(rows, "f", ["absent", "one"], ["a", "b"], "y")[None]
+    for normalized in (False, True):
+        found = solve_ridge(m, 1.0, normalized)
+        assert found.numbers[0] == 0 and found.levels.tolist() == [0, 0] and found.sd.tolist()[::2] == [0, 0]
+
+
+def test_moments_of_groups_add_up(spark, study):
+    parts = study_moments(study.train, study.vocabulary, by="second_place")
+    whole, added = study.moments(), parts[0] + parts[1]
+    assert np.allclose(added.x, whole.x) and np.allclose(added.xx, whole.xx) and added.n.sum() == whole.n.sum()
 
 
 def test_reloaded_model_scores_identically(study, workspace):
