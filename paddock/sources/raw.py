@@ -41,7 +41,11 @@ CSV_TYPES = {
     "circuits": {"circuitId": "bigint", "lat": "double", "lng": "double"},
     "qualifying": {"qualifyId": "bigint", "raceId": "bigint", "driverId": "bigint", "constructorId": "bigint",
                    "position": "int"},
+    "result_deliveries": {"resultId": "bigint", "delivered_at": "timestamp"},
 }
+# Only these tables hold free text, in which a quoted field may run over several lines.  Spark can
+# cut the CSV files of all others at any line end and read them in parallel.
+FREE_TEXT_TABLES = ("races", "drivers", "constructors", "circuits")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -62,27 +66,32 @@ def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return path if fmt == "parquet" or path_exists(spark, path) else path.removesuffix(".csv")
 
 
+def csv_options(name: str) -> dict[str, str]:
+    """How CSV files of a table are read: a header, and quotes doubled inside quotes."""
+    return {"header": "true", "quote": '"', "escape": '"', "multiLine": str(name in FREE_TEXT_TABLES).lower()}
+
+
+def typed_csv(df: DataFrame, name: str) -> DataFrame:
+    """Rows read as text with empty fields as NULL and the table's keys and measures typed.
+
+    Malformed text turns NULL instead of failing the scan."""
+    types = CSV_TYPES[name]
+    text = {c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in df.columns}
+    return df.select(*[(v.try_cast(types[c]) if c in types else v).alias(c) for c, v in text.items()])
+
+
 def read_raw(spark: SparkSession, root: str, name: str, *columns: str,
              fmt: str = "parquet") -> DataFrame:
     """Read one raw table by header and keep `columns` (all when empty).
 
-    `fmt` is 'parquet', or 'csv' for headered CSV files read as text (quotes
-    doubled, line breaks allowed in them, empty is NULL), whose key and
-    measure columns are then cast with try-casts so malformed text turns
-    NULL instead of failing the scan."""
+    `fmt` is 'parquet' or 'csv' (headered files, see `csv_options` and `typed_csv`)."""
     if name not in CSV_TYPES:
         raise ValueError(f"unknown raw table {name!r}")
     path = table_path(spark, root, name, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, quote='"', escape='"')
-        df = df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
-        types = CSV_TYPES[name]
-        df = df.select(*[
-            F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
-            for c in df.columns
-        ])
+        df = typed_csv(spark.read.options(**csv_options(name)).csv(path), name)
     else:
         raise ValueError(f"unsupported raw format {fmt!r}")
     if columns:

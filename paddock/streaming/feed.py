@@ -6,6 +6,7 @@ and writes its output either with Spark's exactly-once file sink (append
 jobs) or, for running aggregates, as one change set per micro-batch: the
 batch id is a partition, rewritten whole if the batch is replayed after a
 stop, and the current value of a key is its row from the latest batch.
+Changes are folded into a snapshot, so a call reads that and newer changes.
 """
 
 from __future__ import annotations
@@ -17,18 +18,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from paddock.sources.raw import archive_format, csv_options, path_exists, typed_csv
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str, name_glob: str | None = None,
-              fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+              fmt: str = "parquet", max_files_per_trigger: int | None = None, table: str | None = None) -> DataFrame:
     """A streaming read of the files landing in `folder`, oldest first.
 
-    `name_glob` names what to read there: files, or folders of part files."""
-    reader = spark.readStream.schema(schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
+    `name_glob` names what to read there: files, or folders of part files.
+    Columns are found by name.  Spark matches CSV columns by position, so
+    for CSV the header of what has landed gives the order; a file whose header
+    differs from that stops the job instead of mixing up columns.  `table` tells
+    how the text of CSV fields is typed."""
+    path = f"{folder.rstrip('/')}/{name_glob}" if name_glob else folder
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(f"{folder.rstrip('/')}/{name_glob}" if name_glob else folder)
+    if fmt != "csv":
+        return reader.schema(schema).format(fmt).load(path)
+    header = spark.read.options(**csv_options(table)).csv(path).schema
+    raw = reader.options(**csv_options(table)).option("enforceSchema", "false").schema(header).csv(path)
+    wanted = spark.createDataFrame([], schema).schema
+    typed = typed_csv(raw, table)
+    return typed.select(*[F.col(f.name).cast(f.dataType) for f in wanted])
+
+
+def archive_feed(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """Where an archive's folder holds a table, as arguments of `read_feed`."""
+    fmt = archive_format(spark, root)
+    glob = f"{table}*.{fmt}"
+    if fmt == "csv" and not path_exists(spark, f"{root.rstrip('/')}/{table}.csv") and path_exists(
+            spark, f"{root.rstrip('/')}/{table}"):
+        glob = table
+    return {"name_glob": glob, "fmt": fmt}
 
 
 def run_until_caught_up(query) -> None:
@@ -51,13 +73,30 @@ def change_writer(path: str):
 def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: str) -> DataFrame:
     """The current row of every key: the one from its latest micro-batch.
 
-    A grouped max_by, so it is a partial aggregate and never gathers one
+    Changes since the last call are folded into a snapshot beside `path`, which
+    then holds every current row and is what this call returns and the next one starts from.  Two
+    snapshots take turns, so a stop while one is written leaves the other.
+
+    A grouped max_by finds the rows, so it is a partial aggregate and never gathers one
     key's history into a task.  `schema` describes the rows (without the
     batch id) and is used as is when no batch has run yet."""
+    rows = spark.createDataFrame([], f"{schema}, batch_id bigint").schema
+    found = {}
+    for slot in ("a", "b"):
+        if path_exists(spark, f"{path}-snapshot/{slot}/_SUCCESS"):
+            snapshot = spark.read.schema(rows).parquet(f"{path}-snapshot/{slot}")
+            found[snapshot.agg(F.max("batch_id")).first()[0]] = slot, snapshot
+    upto = max(found, default=-1)
+    slot, snapshot = found.get(upto, ("b", spark.createDataFrame([], rows)))
     try:
-        stored = spark.read.parquet(path)
+        newer = spark.read.schema(rows).parquet(path).where(F.col("batch_id") > upto)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    values = [c for c in stored.columns if c not in (*key, "batch_id")]
-    packed = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    return stored.groupBy(*key).agg(packed).select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
+        return snapshot.drop("batch_id")
+    if not newer.isEmpty():
+        values = [f.name for f in rows if f.name not in key]
+        packed = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
+        current = snapshot.unionByName(newer).groupBy(*key).agg(packed).select(*key, "v.*")
+        target = f"{path}-snapshot/{'b' if slot == 'a' else 'a'}"
+        current.write.mode("overwrite").parquet(target)
+        snapshot = spark.read.schema(rows).parquet(target)
+    return snapshot.drop("batch_id")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import parse_int32
 from paddock.plans.features import LAP_TIMES_DEDUPLICATED_SQL, MEAN_LAP_TIME_SQL
-from paddock.streaming.feed import change_writer, latest_changes, read_feed, run_until_caught_up
+from paddock.streaming.feed import archive_feed, change_writer, latest_changes, read_feed, run_until_caught_up
 from paddock.workspace import workspace_for
 
 LAP_SCHEMA = (
@@ -42,9 +42,9 @@ def _start(df: DataFrame, out: str, mode: str, batch_fn=None):
 # ---------------------------------------------------------------- mean lap time
 
 def stream_mean_laps(spark: SparkSession, feed: str, out: str, name_glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Catch up with the landed lap files and return the current means."""
-    laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, max_files_per_trigger=max_files_per_trigger)
+    laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, fmt, max_files_per_trigger, "lap_times")
     value = parse_int32("milliseconds")
     running = laps.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("lap_rows"),
@@ -60,7 +60,7 @@ def stream_mean_laps(spark: SparkSession, feed: str, out: str, name_glob: str |
 def lap_feed_mean_lap(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Mean lap time per race and driver, maintained from the lap feed."""
     out = workspace_for(spark, root, workspace) + "/streams/mean_lap"
-    return stream_mean_laps(spark, root, out, name_glob="lap_times*.parquet")
+    return stream_mean_laps(spark, root, out, **archive_feed(spark, root, "lap_times"))
 
 
 # ---------------------------------------------------------------- race progress
@@ -142,9 +142,9 @@ def _progress_processor(late_after: int = LATE_AFTER_MICROS):
 
 
 def stream_race_progress(spark: SparkSession, feed: str, out: str, name_glob: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Catch up with the landed lap files and return each race's progress."""
-    laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, max_files_per_trigger=max_files_per_trigger)
+    laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, fmt, max_files_per_trigger, "lap_times")
     rows = laps.select("raceId", "driverId", "lap", F.unix_micros("recorded_at").alias("ts"))
     progress = rows.groupBy("raceId").transformWithStateInPandas(
         _progress_processor(), PROGRESS_OUT, "Update", "None")
@@ -171,20 +171,20 @@ def stream_race_progress(spark: SparkSession, feed: str, out: str, name_glob: st
 def lap_feed_race_progress(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Per race: rows, drivers, furthest lap, delivery span and late deliveries."""
     out = workspace_for(spark, root, workspace) + "/streams/race_progress"
-    return stream_race_progress(spark, root, out, name_glob="lap_times*.parquet")
+    return stream_race_progress(spark, root, out, **archive_feed(spark, root, "lap_times"))
 
 
 # ---------------------------------------------------------------- de-duplication
 
 def stream_deduplicated_laps(spark: SparkSession, feed: str, out: str, name_glob: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Append each lap once to a table, dropping re-sent copies.
 
     The state remembers every (race, driver, lap) key seen, so a copy is
     dropped however late it is re-sent and no first copy is ever lost to a
     watermark; the key state lives in the checkpoint (RocksDB state store
     in :mod:`paddock.session`), not in memory."""
-    laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, max_files_per_trigger=max_files_per_trigger)
+    laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, fmt, max_files_per_trigger, "lap_times")
     unique = laps.dropDuplicates(["raceId", "driverId", "lap"])
     query = (unique.writeStream.format("parquet").outputMode("append")
              .option("path", f"{out}/table").option("checkpointLocation", f"{out}/checkpoint")
@@ -196,7 +196,7 @@ def stream_deduplicated_laps(spark: SparkSession, feed: str, out: str, name_glob
 def lap_feed_deduplicated(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """The lap feed with re-sent rows dropped, stored as a table."""
     out = workspace_for(spark, root, workspace) + "/streams/laps_deduplicated"
-    return stream_deduplicated_laps(spark, root, out, name_glob="lap_times*.parquet")
+    return stream_deduplicated_laps(spark, root, out, **archive_feed(spark, root, "lap_times"))
 
 
 # ---------------------------------------------------------------- results as SQL

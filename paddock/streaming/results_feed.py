@@ -20,7 +20,7 @@ from paddock.operators.measures import mean_lap_time
 from paddock.plans.eras import ERAS, era_of
 from paddock.sources.raw import RaceArchive
 from paddock.sources.typed import type_results
-from paddock.streaming.feed import read_feed, run_until_caught_up
+from paddock.streaming.feed import archive_feed, read_feed, run_until_caught_up
 from paddock.workspace import workspace_for
 
 RESULTS_SCHEMA = (
@@ -35,10 +35,7 @@ TYPED_RESULTS = (
 def stream_results_load(spark: SparkSession, feed: str, out: str, name_glob: str | None = None,
                         fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every landed results file once, typed, and return the table."""
-    schema = RESULTS_SCHEMA
-    if fmt == "csv":
-        schema = ", ".join(f"{col.split()[0]} string" for col in RESULTS_SCHEMA.split(", "))
-    raw = read_feed(spark, feed, schema, name_glob, fmt, max_files_per_trigger)
+    raw = read_feed(spark, feed, RESULTS_SCHEMA, name_glob, fmt, max_files_per_trigger, "results")
     query = (type_results(raw).writeStream.format("parquet").outputMode("append")
              .option("path", f"{out}/table").option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
@@ -49,7 +46,7 @@ def stream_results_load(spark: SparkSession, feed: str, out: str, name_glob: str
 def results_file_feed_load(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """The results files of a folder loaded exactly once into a typed table."""
     out = workspace_for(spark, root, workspace) + "/streams/results_load"
-    return stream_results_load(spark, root, out, name_glob="results*.parquet")
+    return stream_results_load(spark, root, out, **archive_feed(spark, root, "results"))
 
 
 FEATURE_ROW = ("era", "resultId", "raceId", "driverId", "constructorId", "circuitId", "target",
@@ -86,8 +83,8 @@ def match_results(archive: RaceArchive, results: DataFrame) -> DataFrame:
 
 
 def stream_feature_append(spark: SparkSession, feed: str, tables_root: str, out: str,
-                          name_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          name_glob: str | None = None, max_files_per_trigger: int | None = None,
+                          fmt: str = "parquet") -> DataFrame:
     """Catch up with the landed results files; return the current feature rows.
 
     The stream only lands results, each file once.  What they lack may arrive
@@ -95,7 +92,7 @@ def stream_feature_append(spark: SparkSession, feed: str, tables_root: str, out:
     as they are now and appends the rows that are new, and those whose laps have
     become more.  Results that still wait are not written again, and of a
     result's rows the one from the latest call counts."""
-    raw = read_feed(spark, feed, RESULTS_SCHEMA, name_glob, max_files_per_trigger=max_files_per_trigger)
+    raw = read_feed(spark, feed, RESULTS_SCHEMA, name_glob, fmt, max_files_per_trigger, "results")
     columns = ("resultId", "raceId", "driverId", "constructorId", "positionOrder")
     run_until_caught_up(raw.select(*columns).writeStream.format("parquet").outputMode("append")
                         .option("path", f"{out}/landed").option("checkpointLocation", f"{out}/checkpoint")
@@ -119,7 +116,7 @@ def results_feed_feature_append(spark: SparkSession, root: str, workspace: str |
     """Feature rows appended as results files land, matched against the
     race, driver, lap, constructor and circuit tables of the same folder."""
     out = workspace_for(spark, root, workspace) + "/streams/feature_append"
-    return stream_feature_append(spark, root, root, out, name_glob="results*.parquet")
+    return stream_feature_append(spark, root, root, out, **archive_feed(spark, root, "results"))
 
 
 # ---------------------------------------------------------------- results as SQL

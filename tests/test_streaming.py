@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 
 from conftest import duck, rows_equal
 from paddock.plans import features
+from paddock.sources.raw import RaceArchive
 from paddock.streaming import lap_feed, results_feed
-
-
-
+from paddock.streaming.feed import change_writer, latest_changes
 
 def _split_laps(spark, root, feed):
     """Land the lap table as three files: early races, later races, then the
@@ -112,12 +111,40 @@ FEEDS = {
 
 
 @pytest.mark.parametrize("job", FEEDS, ids=lambda job: job.__name__)
-def test_tables_may_be_folders_of_part_files(spark, odd, workspace, job):
+def test_tables_may_be_folders_or_csv_with_other_column_orders(spark, odd, workspace, job):
     for t in ("races", "drivers", "constructors", "circuits", "results", "lap_times"):
-        spark.read.parquet(f"{odd}/{t}.parquet").repartition(3).write.parquet(f"{workspace}/folders/{t}.parquet")
+        rows = spark.read.parquet(f"{odd}/{t}.parquet")
+        rows.repartition(3).write.parquet(f"{workspace}/folders/{t}.parquet")
+        (rows.select(*reversed(rows.columns)).repartition(2).write.option("header", True).option("escape", '"')
+         .option("ignoreTrailingWhiteSpace", False).option("ignoreLeadingWhiteSpace", False)
+         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{workspace}/csv/{t}.csv"))
     got = [sorted(map(tuple, job(spark, root, f"{workspace}/{i}").select(*FEEDS[job]).collect()), key=repr)
-           for i, root in enumerate((odd, f"{workspace}/folders"))]
-    assert got[0] and got[0] == got[1]
+           for i, root in enumerate((odd, f"{workspace}/folders", f"{workspace}/csv"))]
+    assert got[0] and got[0] == got[1] == got[2]
+
+
+def test_a_csv_file_is_read_by_several_tasks(spark, odd, workspace):
+    spark.read.parquet(f"{odd}/lap_times.parquet").coalesce(1).write.option("header", True).csv(f"{workspace}/lap_times.csv")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        assert RaceArchive(spark, workspace).read("lap_times", "raceId").rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_changes_are_folded_into_a_snapshot(spark, workspace):
+    path, schema = f"{workspace}/changes", "k bigint, v bigint"
+    write = change_writer(path)
+    for batch, rows in enumerate([[(1, 10), (2, 20)], [(2, 21)], [(3, 30), (1, 11)]]):
+        write(spark.createDataFrame(rows, schema), batch)
+        found = latest_changes(spark, path, ["k"], schema)
+        if batch:
+            # An earlier change set is not needed any more: the snapshot holds it.
+            write(spark.createDataFrame([(9, 9)], schema), 0)
+    assert {tuple(r) for r in found.collect()} == {(1, 11), (2, 21), (3, 30)}
+    assert {tuple(r) for r in latest_changes(spark, path, ["k"], schema).collect()} == {(1, 11), (2, 21), (3, 30)}
 
 
 def test_feature_append_follows_its_tables(spark, workspace):
