@@ -100,3 +100,39 @@ def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: s
         current.write.mode("overwrite").parquet(target)
         snapshot = spark.read.schema(rows).parquet(target)
     return snapshot.drop("batch_id")
+
+
+class BatchState:
+    """A table that every micro-batch reads as the one before left it, and writes anew.
+
+    Batches write to two folders by turns, so one that is replayed after a stop finds what it read before.
+    One more row in each folder holds only the number of its batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def _rows(self, batch_id: int) -> DataFrame:
+        stored = self.spark.read.schema(f"{self.schema}, written_by bigint").parquet(f"{self.path}/{batch_id % 2}")
+        return stored.where("written_by IS NULL").drop("written_by")
+
+    def before(self, batch_id: int) -> DataFrame:
+        return self._rows(batch_id - 1) if batch_id else self.spark.createDataFrame([], self.schema)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        number = self.spark.createDataFrame([(batch_id,)], "written_by bigint")
+        rows.unionByName(number, allowMissingColumns=True).write.mode("overwrite").parquet(f"{self.path}/{batch_id % 2}")
+
+    def latest(self) -> DataFrame:
+        """The table as the latest batch left it."""
+        written = [f"{self.path}/{i}" for i in (0, 1) if path_exists(self.spark, f"{self.path}/{i}/_SUCCESS")]
+        if not written:
+            return self.spark.createDataFrame([], self.schema)
+        return self._rows(self.spark.read.schema("written_by bigint").parquet(*written).agg(F.max("written_by")).first()[0])
+
+
+def stored_changes(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """All rows that `change_writer` stored at `path`, or those of batches earlier than `before`."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
