@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from paddock.sources.raw import archive_format, csv_options, path_exists, typed_csv
@@ -36,9 +36,12 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str, name_g
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt != "csv":
         return reader.schema(schema).format(fmt).load(path)
-    header = spark.read.options(**csv_options(table)).csv(path).schema
-    raw = reader.options(**csv_options(table)).option("enforceSchema", "false").schema(header).csv(path)
     wanted = spark.createDataFrame([], schema).schema
+    try:
+        header = spark.read.options(**csv_options(table)).csv(path).schema
+    except AnalysisException:  # nothing has landed yet
+        header = StructType([StructField(f.name, StringType()) for f in wanted])
+    raw = reader.options(**csv_options(table)).option("enforceSchema", "false").schema(header).csv(path)
     typed = typed_csv(raw, table)
     return typed.select(*[F.col(f.name).cast(f.dataType) for f in wanted])
 

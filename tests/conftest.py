@@ -10,7 +10,7 @@ REPO = Path(__file__).resolve().parents[1]
 sys.path.insert(0, str(REPO))
 os.environ["PYTHONPATH"] = os.pathsep.join([str(REPO), os.environ.get("PYTHONPATH", "")])
 
-RAW = ("results", "races", "drivers", "lap_times", "pit_stops", "constructors", "circuits", "qualifying")
+RAW = ("results", "races", "drivers", "lap_times", "pit_stops", "constructors", "circuits", "qualifying", "result_deliveries")
 
 
 def data_root() -> Path:
