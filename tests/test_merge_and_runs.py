@@ -1,11 +1,13 @@
-"""The versioned merge against a fresh build, and resumable run tables."""
+"""The merged table against a fresh build, and resumable run tables."""
+
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from paddock.plans import runs
 from paddock.plans.build import EraBuild
 from paddock.plans.eras import EARLY
-from paddock.plans.merge import VersionedFeatureTable, merge_era_table
+from paddock.plans.merge import merge_era_table
 from paddock.plans.runs import RunStore, ridge_run_table, run_id, run_ridge_study
 
 TABLES = ("results", "races", "drivers", "lap_times", "pit_stops", "constructors", "circuits")
@@ -24,6 +26,28 @@ def _as_set(df):
                   for r in df.collect())
 
 
+def _files(table):
+    return {str(p) for p in Path(table).rglob("*.parquet")}
+
+
+def test_one_corrected_result_rewrites_one_part(spark, sf001, workspace):
+    raw, table = f"{workspace}/raw", f"{workspace}/table"
+    merged, _ = merge_era_table(EraBuild(spark, sf001, f"{workspace}/before"), EARLY, table)
+    result, race = merged.select("resultId", "raceId").first()
+    before = _files(table)
+    corrected = lambda df: df.withColumn("positionOrder", F.when(F.col("resultId") == result, 77).otherwise(F.col("positionOrder")))
+    _copy(spark, sf001, raw, {"results": corrected})
+    build = EraBuild(spark, raw, f"{workspace}/after")
+    merged, stats = merge_era_table(build, EARLY, table)
+    assert (stats["inserted"], stats["updated"], stats["deleted"]) == (0, 1, 0)
+    assert _as_set(merged) == _as_set(build.table(EARLY))
+    assert len({Path(f).parent for f in before ^ _files(table)}) == 1
+    # Without any results every part is emptied.
+    _copy(spark, sf001, raw, {"results": lambda df: df.where("resultId < 0")})
+    merged, stats = merge_era_table(EraBuild(spark, raw, f"{workspace}/none"), EARLY, table)
+    assert merged.count() == 0 and stats["deleted"] > 0
+
+
 def test_merge_follows_raw_changes(spark, sf001, workspace):
     raw_a, raw_b, table = f"{workspace}/a", f"{workspace}/b", f"{workspace}/table"
     _copy(spark, sf001, raw_a)
@@ -47,10 +71,9 @@ def test_merge_follows_raw_changes(spark, sf001, workspace):
     assert stats["updated"] + stats["deleted"] + stats["inserted"] > 0
     fresh = build_b.table(EARLY)
     assert _as_set(merged) == _as_set(fresh)
-    store = VersionedFeatureTable(spark, table)
-    version = store.current_version()
+    files = _files(table)
     again, stats2 = merge_era_table(EraBuild(spark, raw_b, f"{workspace}/ws_c"), EARLY, table)
-    assert store.current_version() == version
+    assert _files(table) == files
     assert stats2["inserted"] == stats2["updated"] == stats2["deleted"] == 0
     assert _as_set(again) == _as_set(fresh)
 
@@ -95,11 +118,11 @@ def test_refresh_rebuilds_every_output(spark, sf001, workspace):
     from paddock.plans.refresh import full_analysis_refresh
     out = {r.output: r for r in full_analysis_refresh(spark, sf001, workspace, grid=[(5, 3)]).collect()}
     assert {"features_1950_2010", "features_2011_2017", "retention_1950_2010", "retention_2011_2017",
-            "unencoded_eras", "era_rows_with_pit_stops", "features_1950_2010_versioned", "run_records",
+            "unencoded_eras", "era_rows_with_pit_stops", "features_1950_2010_merged", "run_records",
             "run_coefficients", "run_importances", "run_residuals", "run_probabilities", "lap_quarantine",
             "lap_times_deduplicated", *(f"typed_{t}" for t in TABLES)} == set(out)
     assert all(r.rows > 0 for r in out.values())
-    assert out["features_1950_2010"].rows == out["features_1950_2010_versioned"].rows
+    assert out["features_1950_2010"].rows == out["features_1950_2010_merged"].rows
     assert out["run_records"].rows == 8
 
 
