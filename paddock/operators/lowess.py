@@ -1,11 +1,11 @@
 """Robust local-linear smoothing (LOWESS) evaluated on a fixed grid.
 
 A local fit at every point would be quadratic in the number of points, so
-the curve is evaluated at `grid` evenly spaced x values only.  Each point
-meets each grid value once (an explode of a fixed-length sequence, linear
-in the points), the bandwidth of a grid value is the exact distance to its
-ceil(frac*N)-th nearest point (see :mod:`paddock.operators.selection`), and
-the local line comes from five tricube-weighted sums per grid value.
+the curve is evaluated at `grid` evenly spaced x values only.  The bandwidth of a grid value is the exact distance to its ceil(frac*N)-th nearest
+point.  Running counts over the sorted points answer that for all grid values
+at once.  In each pass a point meets each grid value once (an explode of a
+fixed-length sequence, linear in the points), and the local line comes from five
+tricube-weighted sums per grid value.
 Robustness passes (Cleveland, 1979) interpolate the curve at every point
 and reweight points by the bisquare of the residual over six times the
 median absolute residual.  Only the grid curve (`grid` numbers) and a few
@@ -17,10 +17,11 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.selection import kth_smallest, median
+from paddock.operators.metrics import running_totals
+from paddock.operators.selection import median
 
 
 def _lit_array(values: list[float | None]) -> Column:
@@ -40,6 +41,27 @@ def _interpolate(x: Column, curve: list[float | None], x0: float, step: float) -
     return lo * (F.lit(1.0) - frac) + hi * frac
 
 
+def nearest_distances(pts: DataFrame, at: list[float], k: int, ranks_per_task: int = 1_000_000) -> list[float]:
+    """For each value of `at`, the distance to the k-th nearest `x` of `pts` (which has k rows at least).
+
+    The k nearest points are neighbours in sorted order.  So the distance is the least, over all runs of k
+    neighbours, of the distance to the run's farther end, and one aggregation gives it for every value.
+    A run begins at the first copy of its lowest x; its highest x is the first whose running count
+    reaches the run's last rank."""
+    counts = running_totals(pts.groupBy("x").agg(F.count(F.lit(1)).alias("n")), "x", ["n"])
+    ends = counts.select(F.col("cum_n").cast("bigint").alias("rank"), F.col("x").alias("high"), F.lit(None).cast("double").alias("low"))
+    begins = counts.select((F.col("cum_n") - F.col("n") + k).cast("bigint").alias("rank"), F.lit(None).cast("double").alias("high"),
+                           F.col("x").alias("low"))
+    rows = ends.unionByName(begins).withColumn("part", F.floor(F.col("rank") / ranks_per_task))
+    # Ranks are cut into parts of equal width; where a run ends in a later part, that part's lowest x is the one.
+    after = Window.orderBy("part").rowsBetween(1, Window.unboundedFollowing)
+    later = rows.groupBy("part").agg(F.min("high").alias("lowest")).select("part", F.min("lowest").over(after).alias("later"))
+    following = Window.partitionBy("part").orderBy("rank").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    runs = (rows.withColumn("high", F.min("high").over(following)).where("low IS NOT NULL").join(later, "part")
+            .select("low", F.coalesce("high", "later").alias("high")).where("high IS NOT NULL"))
+    return list(runs.agg(*(F.min(F.greatest(F.lit(g) - F.col("low"), F.col("high") - F.lit(g))) for g in at)).first())
+
+
 def lowess_grid(points: DataFrame, x: str = "x", y: str = "y", grid: int = 50, frac: float = 2 / 3,
                 iterations: int = 3) -> DataFrame:
     """(grid_index, x, trend) after `iterations` robustness passes.
@@ -67,8 +89,7 @@ def _smooth(pts: DataFrame, grid: int, frac: float, iterations: int) -> DataFram
     pairs = (pts.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
              .withColumn("gx", F.element_at(_lit_array(gx), F.col("grid_index") + 1))
              .withColumn("d", F.abs(F.col("x") - F.col("gx"))))
-    h = kth_smallest(pairs, "grid_index", "d", {i: k for i in range(grid)})
-    hs = _lit_array([h.get(i) for i in range(grid)])
+    hs = _lit_array(nearest_distances(pts, gx, k))
     bw = F.element_at(hs, F.col("grid_index") + 1)
     ratio = F.col("d") / bw
     tricube = F.when(bw > 0, F.when(ratio < 1, F.pow(F.lit(1.0) - F.pow(ratio, 3), 3)).otherwise(0.0)) \

@@ -209,9 +209,10 @@ def forest_feature_importances(spark: SparkSession, root: str, workspace: str |
 def model_rank_comparison(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:
     """Each feature's rank by |standardised ridge coefficient| beside its
     rank by forest importance."""
-    coefs = ridge_normalized_fit(spark, root, workspace).where(F.col("feature") != INTERCEPT)
+    build = EraBuild(spark, root, workspace)
+    coefs = LinearStudy(build).fit("ridge_normalized").coefficient_table(spark).where(F.col("feature") != INTERCEPT)
     ridge = rank_features(coefs, "std_coefficient", absolute=True)
-    forest = forest_feature_importances(spark, root, workspace)
+    forest = importance_table(spark, ForestStudy(build).fit(20, 5))
     return rank_comparison(ridge, forest, "ridge_rank", "forest_rank")
 
 

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from paddock.operators.lowess import lowess_grid
+from paddock.operators.lowess import lowess_grid, nearest_distances
 from paddock.operators.selection import kth_smallest, median
 
 
@@ -23,6 +23,17 @@ def test_kth_smallest_exact_through_histogram_rounds(spark):
     assert median(df.where("g = 0"), "v", exact_limit=50, bins=8) == pytest.approx(float(np.median(vals)))
 
 
+@pytest.mark.parametrize("ranks_per_task", [7, 1_000_000])
+def test_nearest_distances_with_ties(spark, ranks_per_task):
+    rng = random.Random(2)
+    x = [rng.choice([rng.random() * 10, 4.0, 4.0, float(rng.randint(0, 9))]) for _ in range(300)]
+    at = [-1.0, 0.0, 3.3, 4.0, 9.5, 12.0]
+    points = spark.createDataFrame([(v,) for v in x], "x double")
+    for k in (1, 50, 299, 300):
+        want = [sorted(abs(v - g) for v in x)[k - 1] for g in at]
+        assert nearest_distances(points, at, k, ranks_per_task) == pytest.approx(want, abs=1e-12)
+
+
 def _lowess_brute_force(x, y, grid=50, frac=2 / 3, iterations=3):
     x, y = np.asarray(x, float), np.asarray(y, float)
     n = len(x)
