@@ -72,10 +72,11 @@ def _attribute(tag: Column, pattern: str) -> Column:
 def _absolute(target: Column, url: Column) -> Column:
     """`target` as seen from the page at `url`."""
     host = host_of(url)
-    return (F.when(target.contains("://"), target)
+    folder = F.regexp_extract(F.when(path_of(url) == "", "/").otherwise(path_of(url)), "^.*/", 0)
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
             .when(target.startswith("//"), F.concat(F.lit("http:"), target))
             .when(target.startswith("/"), F.concat(F.lit("http://"), host, target))
-            .otherwise(F.concat(F.lit("http://"), host, F.regexp_extract(path_of(url), "^(.*/)?", 0), target)))
+            .otherwise(F.concat(F.lit("http://"), host, folder, target)))
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from array import array
 
 from tokenizers import Tokenizer
@@ -16,9 +17,13 @@ from tokenizers import Tokenizer
 #: Words whose ids one Python worker keeps; beyond it the cache starts anew.
 CACHED_WORDS = 1 << 18
 
+#: Runs of letters, and of ASCII marks that every tokenizer here keeps apart from them.  The apostrophe isn't one of
+#: these, since "'s" and the like are cut off as a whole; nor are digits.
+_RUNS = re.compile(r"[^\W\d_]+|[!-&(-/:-@\[-`{-~]+")
+
 # Byte-level vocabularies spell printable bytes as themselves and number the others from 256.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_SPELLED = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPELLED = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,17 +46,20 @@ class _Words(dict):
 
 
 class WordIds:
-    """Encodes texts as the given tokenizer does, without special tokens.
+    """Encodes texts as the given tokenizer does without adding special tokens.
 
-    Strings that look like special tokens are ordinary text."""
+    Strings that spell a special token get its id, as the tokenizer does by itself, or are ordinary
+    text with `special_as_text`."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.keeps_spaces = self._whole(" a") != self._whole("a")
         self.line_end = self._whole("\n")
-        self.first, self.later = _Words(self._first), _Words(self._later)
+        self.later = _Words(self._later)
+        self.first = _Words(self._first) if self.keeps_spaces else self.later
         self.by_model = True
         self.by_model = all(self._letters(w) == self._whole(w) for w in ("word", "Word", "größere", "Été", "x"))
 
@@ -60,13 +68,16 @@ class WordIds:
 
     def _letters(self, word: str) -> bytes:
         """One run of plain letters is one unit for the model, which is quicker to ask directly."""
-        spelled = (word if self.keeps_spaces else word.lower()).encode().decode("latin-1").translate(_SPELLED)
+        if not self.keeps_spaces:
+            word = word.lower()
+        # In plain letters only a space before them has another spelling.
+        spelled = word.replace(" ", _SPELLED[32]) if word.isascii() else word.encode().decode("latin-1").translate(_SPELLED)
         return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
     def _first(self, word: str) -> bytes | None:
         if self.keeps_spaces and word[-1:].isspace():
             return None
-        return self._letters(word) if self.by_model and word.isalpha() and max(word) < "İ" else self._whole(word)
+        return self._runs(word, "") or self._whole(word)
 
     def _later(self, word: str) -> bytes | None:
         """Ids of a word after a space.
@@ -76,20 +87,31 @@ class WordIds:
         where spaces matter."""
         if self.keeps_spaces and (not word or word[0].isspace() or word[-1].isspace()):
             return None
-        if self.by_model:
-            if word.isalpha() and max(word) < "İ":
-                return self._letters(" " + word if self.keeps_spaces else word)
-            before, line_end, after = word.partition("\n")
-            if line_end and before and after and not before[-1].isspace() and not after[0].isspace():
-                return self.later[before] + self.line_end + self.first[after]
-            if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():
-                return self.later[word[:-1]] + self.first[word[-1]]
-        return self._whole(" " + word if self.keeps_spaces else word)
+        space = " " if self.keeps_spaces else ""
+        return self._runs(word, space) or self._whole(space + word)
+
+    def _runs(self, word: str, space: str) -> bytes | None:
+        """Ids of a word's runs in a row; None where the tokenizer must see the word as a whole."""
+        if not self.by_model:
+            return None
+        if word.isalpha():
+            return self._letters(space + word) if word.isascii() or max(word) < "İ" else None
+        before, line_end, after = word.partition("\n")
+        if line_end:
+            if before and after and not before[-1].isspace() and not after[0].isspace():
+                return (self.later if space else self.first)[before] + self.line_end + self.first[after]
+            return None
+        runs = _RUNS.findall(word)
+        if len(runs) < 2 or sum(map(len, runs)) < len(word):
+            return None
+        return (self.later if space else self.first)[runs[0]] + b"".join(map(self.first.__getitem__, runs[1:]))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of `text` as little-endian unsigned 32-bit integers; none for a null text."""
         if not text:
             return b""
+        if any(map(text.__contains__, self.special)):
+            return self._whole(text)
         first, *later = text.split(" ")
         try:
             return b"".join([self.first[first], *map(self.later.__getitem__, later)])
@@ -100,10 +122,10 @@ class WordIds:
 _encoders: dict[str, WordIds] = {}
 
 
-def word_ids(tokenizer_json: str) -> WordIds:
+def word_ids(tokenizer_json: str, special_as_text: bool = False) -> WordIds:
     """The encoder for a tokenizer file, kept with its cache while the Python worker lives."""
-    digest = hashlib.sha1(tokenizer_json.encode()).hexdigest()
+    digest = f"{hashlib.sha1(tokenizer_json.encode()).hexdigest()} {special_as_text}"
     if digest not in _encoders:
         _encoders.clear()
-        _encoders[digest] = WordIds(tokenizer_json)
+        _encoders[digest] = WordIds(tokenizer_json, special_as_text)
     return _encoders[digest]

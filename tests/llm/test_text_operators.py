@@ -48,7 +48,6 @@ def empty(docs):
 
 def ids_of(file: str, text: str | None, end: int) -> list[int]:
     tokenizer = Tokenizer.from_str(tokenizer_file(file))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -172,11 +171,14 @@ def test_sparse_sites_lean_on_the_global_mean(spark, monkeypatch):
 
 
 def test_word_cache_equals_tokenizer():
-    texts = [t for t in ODD_TEXTS if t] + ["a \n b", "end.\n\nStart", "x\n y", "İstanbul ΟΔΟΣ", "it's 12,5% Größe, été.\nOk"]
+    texts = [t for t in ODD_TEXTS if t] + ["a \n b", "end.\n\nStart", "x\n y", "İstanbul ΟΔΟΣ", "it's 12,5% Größe, été.\nOk",
+                                             "a <|endoftext|> b", "odd.***,,x_y-z (w) [v]/u\n$$$q's 'tis", "ſtraße ªº¹ x²"]
     for file in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         encoder = word_ids(tokenizer_file(file))
         for text in texts:
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of(file, text, 0)[:-1], text[:40]
+        end = ids_of(file, "<|endoftext|>", 0)[0]
+        assert end not in np.frombuffer(word_ids(tokenizer_file(file), special_as_text=True).encode("a <|endoftext|> b"), "<u4")
 
 
 def test_packing(docs, empty):
@@ -343,6 +345,14 @@ def test_url_filters(spark):
     assert url_filters.judge_pages(df.limit(0), rules, url_filters.page_links(df.limit(0))).count() == 0
 
 
+def test_links_are_read_as_seen_from_their_page(spark):
+    links = {("http://a.org", "page.html"): "a.org/page.html", ("http://a.org/b/c", "page.html"): "a.org/b/page.html",
+             ("http://a.org/b", "/go?u=http://bad.net/fr/1"): "a.org/go?u=http://bad.net/fr/1", ("http://a.org/b", "https://c.org/d"): "c.org/d",
+             ("http://a.org", "//c.org/d"): "c.org/d"}
+    pages = spark.createDataFrame([(u, f'<link rel="canonical" href="{t}">') for u, t in links], "url string, html string")
+    assert sorted(r.b for r in url_filters.page_links(pages).collect()) == sorted(links.values())
+
+
 @pytest.mark.parametrize("rows", [4, 600])
 def test_nearest_vectors(spark, rows, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 100)
