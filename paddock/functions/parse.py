@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The archive writes dates as ISO calendar dates only.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # An optional sign and decimal digits, after surrounding spaces are trimmed.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Stop durations: 'ss.sss' below a minute, 'm:ss.sss' above it.
-SECONDS_PATTERN = r"^[0-9]+\.[0-9]{3}$"
-MINUTES_SECONDS_PATTERN = r"^([0-9]+):([0-9]{2}\.[0-9]{3})$"
+SECONDS_PATTERN = r"^[0-9]+\.[0-9]{3}\z"
+MINUTES_SECONDS_PATTERN = r"^([0-9]+):([0-9]{2}\.[0-9]{3})\z"
 # The archive's placeholder for a missing value.
 PLACEHOLDER = "\\N"
 
