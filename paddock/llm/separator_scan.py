@@ -29,7 +29,8 @@ def scan_separators(files: DataFrame, end_id: int, width: int = 2, block_tokens:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.frombuffer(content.as_buffer(), f"<u{width}") if content.is_valid else np.zeros(0, np.uint8)
+                data = content.as_buffer() if content.is_valid else b""
+                ids = np.frombuffer(data, f"<u{width}", len(data) // width)
                 for block, at in enumerate(range(0, len(ids), block_tokens)):
                     ends = np.flatnonzero(ids[at:at + block_tokens] == end_id) + at + 1
                     file_end = len(ids) if at + block_tokens >= len(ids) else None
@@ -45,7 +46,7 @@ def document_lengths(files: DataFrame, end_id: int, width: int = 2, block_tokens
 
     `files` has `path` and `content`: ids of `width` bytes, little-endian.  Ids
     after the last separator are a document that is not `closed`.  An empty or
-    null file has no documents."""
+    null file has no documents.  If a file is cut off within an id, that id doesn't count."""
     blocks = scan_separators(files, end_id, width, block_tokens)
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.select(

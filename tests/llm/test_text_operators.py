@@ -242,7 +242,9 @@ def test_token_files(spark, docs, empty, tmp_path):
 def test_separator_scan(spark):
     rng = np.random.default_rng(4)
     files = {f"f{i}": rng.integers(0, 6, n).tolist() for i, n in enumerate((0, 1, 5, 300, 1000))} | {"one": [5] * 40, "none": [1] * 40}
-    df = spark.createDataFrame([(p, np.array(i, "<u2").tobytes()) for p, i in files.items()] + [("null", None)], "path string, content binary")
+    rows = [(p, np.array(i, "<u2").tobytes()) for p, i in files.items()] + [("null", None), ("cut", b"\x01\x00\x05\x00\x05"), ("byte", b"\x05")]
+    df = spark.createDataFrame(rows, "path string, content binary")
+    files["cut"] = [1, 5]
     expected = []
     for path, ids in files.items():
         start = number = 0
