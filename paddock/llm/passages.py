@@ -5,8 +5,9 @@ in both documents form chains; what lies between them costs, so that chains end
 where the texts part.  Aligning the texts along a chain gives the passage and
 how much of it agrees.
 
-Seeds lead to the first document that has them, which need not be the one that
-has the whole passage.  So runs of 50 equal words are also looked up as a whole.
+A seed leads to the first document that has it and to the last one before its
+own, which need not be the one that has the whole passage.  So runs of 50 equal
+words are also looked up as a whole.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import drop_folder, few_rows, new_folder, stored, table
+from paddock.llm.tables import few_rows, stored, table
 
 SEED_WORDS = 5
 #: Of so many neighbouring seeds the one with the smallest hash is kept: equal runs of 16 words always share one.
@@ -35,9 +36,13 @@ MIN_AGREEMENT = 0.8
 PROBE_WORDS = MIN_WORDS // 2
 #: Cost of each word that a chain skips, in either text.
 GAP_COST = 0.25
+#: Chains that may ask for words of one copy of a text; texts with more are copied, so that several tasks share the work.
+CHAINS_PER_COPY = 20_000
 #: Differing words that an alignment may step over at once, and equal words it needs behind them.
 MOST_SKIPPED, AGREE_AFTER = 12, 3
 
+LINKS = "id long, first_id long, pos long, first_pos long"
+
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -80,10 +85,58 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
             place, hashes = zip(*(seeds(words_of(t)) for t in rows.column(1).to_pylist()))
             take = np.repeat(np.arange(rows.num_rows), [len(p) for p in place])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes)), rows.column(0).take(pa.array(take)), pa.array(np.concatenate(place))],
-                ["seed", "id", "pos"])
+                [pa.array(np.concatenate(hashes)), rows.column(0).take(pa.array(take)), pa.array(np.concatenate(place).astype(np.int64))],
+                ["key", "id", "pos"])
+
+    return docs.select("id", "text").mapInArrow(run, "key long, id long, pos long")
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Rows with the same key one after the other, in order of document and place.
 
-    return docs.select("id", "text").mapInArrow(run, "seed long, id long, pos int")
+    A document has a key few times at most, so the commonest key holds a small part of all rows,
+    and whoever reads them needs to remember no more than one document's."""
+    return rows.repartition("key").sortWithinPartitions("key", "id", "pos")
+
+
+def _linked(batches: Iterator[pa.RecordBatch], before_too: bool) -> Iterator[pa.RecordBatch]:
+    """Links from each row to its key's first row, and to the last row of the document before its own."""
+    kept = np.empty((3, 0), np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.concatenate([kept, [c.to_numpy() for c in batch.columns]], axis=1)
+        key, doc, pos = rows
+        at = np.arange(len(key))
+        new_key = np.append(True, key[1:] != key[:-1])
+        new_doc = new_key | np.append(True, doc[1:] != doc[:-1])
+        first = np.maximum.accumulate(np.where(new_key, at, 0))
+        before = np.maximum(np.maximum.accumulate(np.where(new_doc, at, 0)) - 1, first)
+        later = np.flatnonzero((doc != doc[first]) & (at >= kept.shape[1]))
+        more = later[doc[before[later]] != doc[first[later]]] if before_too else later[:0]
+        rows_from, rows_to = np.append(later, more), np.append(first[later], before[more])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[rows_from], doc[rows_to], pos[rows_from], pos[rows_to])],
+                                         ["id", "first_id", "pos", "first_pos"])
+        kept = rows[:, sorted({int(first[-1]), int(before[-1]), len(key) - 1})]
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Document and place of the rows whose key at least two documents have."""
+    held, told = np.empty((3, 0), np.int64), 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
+        key, doc, pos = rows
+        new_key = np.append(True, key[1:] != key[:-1])
+        group, first = np.cumsum(new_key) - 1, np.flatnonzero(new_key)
+        shared = np.zeros(len(first), bool)
+        shared[group[doc != doc[first[group]]]] = True
+        out = shared[group]
+        out[:told] = False
+        yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(pos[out])], ["id", "pos"])
+        # Of a key known to be shared two documents' rows tell so; of another every row may still be asked for.
+        held, told = (rows[:, [first[-1], -1]], 2) if shared[-1] else (rows[:, first[-1]:], 0)
 
 
 def chain(segments: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
@@ -221,16 +274,37 @@ def align(x: list, y: list, at_x: int, at_y: int) -> tuple[int, int, int, int, f
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words around each end of a chain, of whichever text the row has."""
+    """The words around each end of a chain.  Each text comes once, before the chains that ask for its words."""
+    owner, text, words = None, None, None
     for batch in few_rows(batches):
-        texts = batch.column("text").to_pylist()
-        low, high = batch.column("low").to_pylist(), batch.column("high").to_pylist()
-        parts, split = [], (None, [])
-        for text, a, b in zip(texts, low, high):
-            if split[0] is not text and split[0] != text:
-                split = (text, words_of(text))
-            parts.append(b" ".join(split[1][max(0, a - MIN_WORDS):b + REACH + MIN_WORDS]))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(parts, pa.binary())], [*batch.schema.names[:5], "part"])
+        asked, parts = [], []
+        texts = batch.column("text")
+        for i, (doc, side, a, b) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("text_id", "side", "low", "high")))):
+            if side < 0:
+                if doc != owner:
+                    owner, text, words = doc, texts[i], None
+                continue
+            if words is None:
+                words = words_of(text.as_py())
+            asked.append(i)
+            parts.append(b" ".join(words[max(0, a - MIN_WORDS):b + REACH + MIN_WORDS]))
+        rows = batch.select(["id", "first_id", "a", "c", "side"]).take(pa.array(asked, pa.int64()))
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(parts, pa.binary())], [*rows.schema.names, "part"])
+
+
+def _parts(texts: DataFrame, asked: DataFrame) -> DataFrame:
+    """The words that each row of `asked` wants of the text `text_id`.
+
+    Texts and requests meet in order rather than in a join, so that no text is repeated for each of its chains."""
+    copies = stored(asked.groupBy("text_id").agg(F.ceil(F.count("*") / CHAINS_PER_COPY).cast("int").alias("copies"))
+                    .where("copies > 1"), "busy-texts")
+    n = F.coalesce("copies", F.lit(1))
+    wanted = asked.join(copies, "text_id", "left").withColumn("copy", F.pmod(F.xxhash64("id"), n).cast("int")).drop("copies")
+    given = (texts.withColumnRenamed("id", "text_id").join(copies, "text_id", "left")
+             .select("text_id", "text", F.lit(-1).alias("side"), F.explode(F.sequence(F.lit(0), n - 1)).alias("copy")))
+    return (wanted.unionByName(given, allowMissingColumns=True).repartition("text_id", "copy")
+            .sortWithinPartitions("text_id", "side", "text")
+            .mapInArrow(_cut_out, "id long, first_id long, a long, c long, side int, part binary"))
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,30 +332,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     those of an earlier document: at least 50 words, of which at least 80 %
     agree.  Every word of an equal run of 50 words lies in such a passage.  Words are separated by ASCII
     white space and compared without regard to the case of A-Z.  Linking
-    each seed and each run to the first document that has it keeps the number of
+    each seed to two earlier documents and each run to one keeps the number of
     rows linear for any number of copies.  A document's repeats of itself are not reported.
 
     Ids must be whole numbers; rows with a null id or text take no part, and of
     rows with the same id one.  An empty table gives an empty result."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
-    path = new_folder(docs.sparkSession, "seeds")
-    found = stored(_seed_rows(texts), "seeds", path)
-    first = (found.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.min_by("pos", "id").alias("first_pos"))
-             .where("first_id < last_id").drop("last_id"))
-    matches = found.join(first, "seed").where("id != first_id").select("id", "first_id", "pos", "first_pos")
+    matches = _by_key(_seed_rows(texts)).mapInArrow(lambda rows: _linked(rows, True), LINKS)
     chains = stored(matches.repartition("id").sortWithinPartitions("id", "first_id", "pos", "first_pos").mapInArrow(
         _chained, "id long, first_id long, a long, b long, c long, d long"), "chains")
-    _release(docs.sparkSession, path)
 
     sides = F.array(F.struct(F.lit(0).alias("side"), F.col("id").alias("text_id"), F.col("a").alias("low"), F.col("b").alias("high")),
                     F.struct(F.lit(1).alias("side"), F.col("first_id").alias("text_id"), F.col("c").alias("low"), F.col("d").alias("high")))
     asked = chains.select("id", "first_id", "a", "c", F.explode(sides).alias("s")).select("id", "first_id", "a", "c", "s.*")
-    owned = texts.select(F.col("id").alias("text_id"), "text")
-    parts = (asked.join(owned, "text_id").select("id", "first_id", "a", "c", "side", "low", "high", "text")
-             .mapInArrow(_cut_out, "id long, first_id long, a long, c long, side int, part binary"))
     key = ["id", "first_id", "a", "c"]
-    near = parts.repartition(*key).sortWithinPartitions(*key, "side").mapInArrow(
+    near = _parts(texts, asked).repartition(*key).sortWithinPartitions(*key, "side").mapInArrow(
         _aligned, "id long, start long, end long, first_id long, first_start long, first_end long, agreement double")
     # Equal passages that lie in another one of the document say nothing new.
     order = ["start", F.desc("end"), "equal", "first_id", "first_start", "first_end"]
@@ -326,14 +392,8 @@ def whole_runs(words: list[bytes], at: list[int]) -> tuple[np.ndarray, np.ndarra
     return place.astype(np.int32), runs[place]
 
 
-def _release(spark: SparkSession, path: str) -> None:
-    """Remove an intermediate table that nothing reads any more, and let Spark drop the shuffle files of finished steps."""
-    drop_folder(spark, path)
-    spark._jvm.System.gc()  # Spark's cleaner drops them once the JVM has collected their plans
-
-
 def _run_rows(docs: DataFrame, find) -> DataFrame:
-    """`run`, `id`, `pos` for what `find` gives for the words of each text and its further columns."""
+    """`key`, `id`, `pos` for what `find` gives for the words of each text and its further columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in few_rows(batches, 100):
             if rows.num_rows:
@@ -341,10 +401,10 @@ def _run_rows(docs: DataFrame, find) -> DataFrame:
                 place, hashes = zip(*map(find, map(words_of, texts), *more))
                 take = np.repeat(np.arange(rows.num_rows), [len(p) for p in place])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(hashes)), rows.column(0).take(pa.array(take)), pa.array(np.concatenate(place))],
-                    ["run", "id", "pos"])
+                    [pa.array(np.concatenate(hashes)), rows.column(0).take(pa.array(take)), pa.array(np.concatenate(place).astype(np.int64))],
+                    ["key", "id", "pos"])
 
-    return docs.mapInArrow(run, "run long, id long, pos int")
+    return docs.mapInArrow(run, "key long, id long, pos long")
 
 
 def covering(spans: list[tuple]) -> list[tuple]:
@@ -388,16 +448,9 @@ def equal_passages(texts: DataFrame) -> DataFrame:
     Each run is linked to the first document that has it.  Only runs around a
     probe that two documents share are looked up, which leaves out none that
     repeats."""
-    spark = texts.sparkSession
-    path = new_folder(spark, "probes")
-    found = stored(_run_rows(texts, probes), "probes", path)
-    shared = found.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("run")
-    places = found.join(shared, "run").groupBy("id").agg(F.collect_list("pos").alias("at"))
-    runs = stored(_run_rows(texts.join(places, "id").select("id", "text", "at"), whole_runs), "runs")
-    _release(spark, path)
-    first = (runs.groupBy("run").agg(F.min(F.struct("id", "pos")).alias("first"), F.max("id").alias("last_id"))
-             .where("first.id < last_id").select("run", F.col("first.id").alias("first_id"), F.col("first.pos").alias("first_pos")))
-    matches = runs.join(first, "run").where("id != first_id").select("id", "first_id", "pos", "first_pos")
+    places = _by_key(_run_rows(texts, probes)).mapInArrow(_shared, "id long, pos long").groupBy("id").agg(F.collect_list("pos").alias("at"))
+    runs = _run_rows(texts.join(stored(places, "probes"), "id").select("id", "text", "at"), whole_runs)
+    matches = _by_key(runs).mapInArrow(lambda rows: _linked(rows, False), LINKS)
     return matches.repartition("id").sortWithinPartitions("id", "pos", "first_id", "first_pos").mapInArrow(
         _joined_runs, "id long, start long, end long, first_id long, first_start long, first_end long, agreement double")
 

@@ -317,6 +317,33 @@ def test_passages_with_many_changed_words(spark):
     assert {(r.id, r.first_id) for r in found} == {(100 + i, i) for i in range(60)}
 
 
+def test_changed_passage_whose_parts_stand_in_earlier_documents(spark):
+    quote = prose(1100, 60).split()
+    texts = [f"{prose(1110 + i, 30)} {' '.join(quote[15 * i:15 * i + 20])} {prose(1120 + i, 30)}" for i in range(4)]
+    texts += [f"{prose(1130, 40)} {' '.join(quote)}", f"{' '.join([*quote[:31], 'other', *quote[32:]])} {prose(1131, 40)}"]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.id, r.start, r.end, r.first_id, r.first_start) for r in found] == [(5, 0, 60, 4, 40)]
+
+
+def test_links_of_rows_that_share_a_key():
+    rng = np.random.default_rng(8)
+    for size in (1, 3, 7, 100):
+        rows = sorted({tuple(map(int, r)) for r in rng.integers(0, (5, 4, 6), (60, 3))})
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows[i:i + size])], ["key", "id", "pos"])
+                   for i in range(0, len(rows), size)]
+        links, shared = [], []
+        for key in range(5):
+            group = [r[1:] for r in rows if r[0] == key]
+            shared += group if len({d for d, _ in group}) > 1 else []
+            for doc, pos in group:
+                ends = {group[0], max((r for r in group if r[0] < doc), default=group[0])} if doc != group[0][0] else set()
+                ends = {group[0]} if {d for d, _ in ends} == {group[0][0]} else ends
+                links += [(doc, d, pos, p) for d, p in ends]
+        told = lambda found: sorted(r for b in found for r in zip(*(c.to_pylist() for c in b.columns)))
+        assert told(passages._linked(iter(batches), True)) == sorted(links)
+        assert told(passages._shared(iter(batches))) == sorted(shared)
+
+
 def test_few_spans_cover_the_same_words():
     rng = np.random.default_rng(4)
     for _ in range(300):
