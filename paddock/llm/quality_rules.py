@@ -25,6 +25,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A line in more different documents of a host than this is site text.
 MAX_DOCUMENTS = 10
+#: Near-duplicates count as one document if at most so many of their words differ.
+MAX_CHANGED_WORDS = 10
 #: A document that keeps a smaller share of its words than this without site text is rejected.
 MIN_SHARE_LEFT = 1 / 3
 
@@ -112,15 +114,52 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
         run, f"id {kinds[0]}, text_hash long, host {kinds[1]}, fingerprint long, {FACTS}")
 
 
-def site_lines(facts: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def numbered_words(text: str) -> np.ndarray:
+    """A hash of each word of a text and how often it came before, so that sets of them compare whole texts."""
+    words = text.encode("utf-8", "surrogatepass").lower().split()
+    each = np.sort(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+    at = np.arange(len(each))
+    first = np.maximum.accumulate(np.where(np.append(True, each[1:] != each[:-1])[:len(each)], at, 0))
+    return ((each + (at - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _word_sets(texts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches):
+            sets = [numbered_words(t or "") for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int32()))], ["text_hash", "words"])
+
+    return texts.select("text_hash", "text").mapInArrow(run, "text_hash long, words array<int>")
+
+
+def different_documents(facts: DataFrame, texts: DataFrame) -> DataFrame:
+    """`text_hash`, `document`: equal for near-duplicates that differ in a few words only.
+
+    Fingerprints find the near-duplicates.  Pages that are nearly all site text are among them, so each text is
+    compared with the first of its group: with more than `MAX_CHANGED_WORDS` words of its own it is another document."""
+    linked = connected_components(fingerprint_links(facts.select("fingerprint").distinct())).withColumnRenamed("node", "fingerprint")
+    members = stored(facts.select("text_hash", "fingerprint").distinct().join(linked, "fingerprint", "left")
+                     .select("text_hash", F.coalesce("component", "fingerprint").alias("near")), "near-groups")
+    first = members.groupBy("near").agg(F.min("text_hash").alias("first_hash"), F.count("*").alias("n")).where("n > 1").drop("n")
+    compared = members.join(first, "near")
+    needed = texts.join(compared.select("text_hash"), "text_hash", "left_semi")
+    words = stored(_word_sets(needed).dropDuplicates(["text_hash"]), "word-sets")
+    own = F.array_except("words", "first_words")
+    others = (compared.join(words, "text_hash")
+              .join(words.select(F.col("text_hash").alias("first_hash"), F.col("words").alias("first_words")), "first_hash")
+              .select("text_hash", own.alias("own")).where(F.size("own") > MAX_CHANGED_WORDS)
+              .select("text_hash", F.array_min("own").alias("own")))
+    return members.join(others, "text_hash", "left").select("text_hash", F.xxhash64("near", "own").alias("document"))
+
+
+def site_lines(facts: DataFrame, texts: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """`site_line`: keys (host and line) of lines in more than `max_documents` different documents of a host.
 
-    Near-duplicates, linked by their fingerprints, count as one document.  So any
+    `texts` has the `text` of each `text_hash`.  Copies with few changed words count as one document.  So any
     number of copies of one document, which are left to duplicate removal, neither
     makes its lines site text nor hides that other documents hold them too."""
-    linked = connected_components(fingerprint_links(facts.select("fingerprint").distinct())).withColumnRenamed("node", "fingerprint")
-    seen = _lines(facts).select("site_line", "fingerprint").distinct().join(linked, "fingerprint", "left")
-    return (seen.select("site_line", F.coalesce("component", "fingerprint").alias("document")).distinct()
+    seen = _lines(facts).select("site_line", "text_hash").distinct().join(different_documents(facts, texts), "text_hash")
+    return (seen.select("site_line", "document").distinct()
             .groupBy("site_line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("site_line"))
 
 
@@ -137,7 +176,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     form one host of their own.  Repeated rows get equal verdicts and count as
     copies of one document.  An empty table gives an empty result."""
     facts = stored(_measured(docs, id_col, text_col, host_col), "line-facts")
-    gone = (_lines(facts).join(site_lines(facts, max_documents), "site_line")
+    texts = docs.select(F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    gone = (_lines(facts).join(site_lines(facts, texts, max_documents), "site_line")
             .select("id", "text_hash", "site_line", "words").distinct()
             .groupBy(F.col("id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
             .agg(F.sum("words").alias("site_words")))

@@ -127,6 +127,18 @@ def test_quality_rules_remove_site_text(spark, docs, empty):
     assert verdict[201].n_words_left == 300
 
 
+def test_pages_of_little_but_site_text_are_rejected(spark):
+    menu, clean = prose(1200, 1000), [prose(1201 + i, 60) for i in range(5)]
+    rows = [(i, f"{menu}\n{prose(1300 + i, 20)}", "menu") for i in range(60)]
+    for i in range(400):
+        words = [line.split() for line in clean]
+        for k in range(i % 5):
+            words[k % 2][(7 * i + k) % 60] = f"changed{i}x{k}"
+        rows.append((1000 + i, "\n".join(map(" ".join, words)), "copies"))
+    verdict = {r.id: r.kept for r in quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(verdict[i] for i in range(60)) and all(verdict[1000 + i] for i in range(400))
+
+
 def test_site_text_is_counted_in_different_documents(spark):
     menu, notice, copied = prose(400, 200), prose(401, 12), prose(402, 300)
     pages = [(i, f"{menu}\n{prose(500 + i, 50)}", "menu") for i in range(60)]
