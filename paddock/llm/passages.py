@@ -50,32 +50,52 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def run_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """A hash of each run of `length` words: runs grow by doubling, and two that overlap make up the full length."""
+    n = len(words) - length + 1
+    if n < 1:
+        return np.empty(0, np.uint64)
+    runs = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(length)), np.uint64, len(words))
+    size = 1
+    while size < length:
+        step = min(size, length - size)
+        runs = runs[:-step] * np.uint64(0x9E3779B97F4A7C15) + runs[step:]
+        runs ^= runs >> np.uint64(32)
+        runs *= np.uint64(0xBF58476D1CE4E5B9)
+        runs ^= runs >> np.uint64(29)
+        size += step
+    return runs
+
+
+def smallest_in_windows(runs: np.ndarray, size: int) -> np.ndarray:
+    """Places of the smallest value (the leftmost, if equal) of each window, each place once."""
+    views = np.lib.stride_tricks.sliding_window_view(runs, min(size, len(runs)))
+    place = views.argmin(axis=1) + np.arange(len(views))  # never decreases
+    return place[np.append(True, place[1:] != place[:-1])]
+
+
 def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the seeds kept of a text.
 
     Where a text repeats itself, the same seed is kept again and again.  Of such
     a run one in each window remains, with its number in the hash, so that two
     runs match place by place."""
-    n = len(words) - SEED_WORDS + 1
-    if n < 1:
+    runs = run_hashes(words, SEED_WORDS)
+    if not len(runs):
         return np.empty(0, np.int32), np.empty(0, np.int64)
-    each = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(0)), np.uint64, len(words))
-    runs = np.zeros(n, np.uint64)
-    for i in range(SEED_WORDS):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + each[i:i + n]
-    runs ^= runs >> np.uint64(29)
-    runs *= np.uint64(0xBF58476D1CE4E5B9)
-    runs ^= runs >> np.uint64(32)
-    views = np.lib.stride_tricks.sliding_window_view(runs, min(WINDOW, n))
-    place = np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    place = smallest_in_windows(runs, WINDOW)
     kept = runs[place]
     begins = np.append(True, kept[1:] != kept[:-1])
     number = (place - place[begins][np.cumsum(begins) - 1]) // WINDOW
     remain = begins | np.append(True, np.diff(number) != 0)
     hashes = kept + number.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     place, hashes = place[remain], hashes[remain]
-    values, at, times = np.unique(runs, return_index=True, return_counts=True)
-    more = np.setdiff1d(at[(times == 1) & (values < ALWAYS_KEPT)], place)
+    small = np.flatnonzero(runs < ALWAYS_KEPT)
+    _, at, times = np.unique(runs[small], return_index=True, return_counts=True)
+    new = np.ones(len(runs), bool)
+    new[place] = False
+    more = small[at[times == 1]]
+    more = more[new[more]]
     return np.append(place, more).astype(np.int32), np.append(hashes, runs[more]).view(np.int64)
 
 
@@ -91,6 +111,13 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "key long, id long, pos long")
 
 
+def _finished(df: DataFrame, label: str) -> DataFrame:
+    """A stored copy of `df`.  What was shuffled for it isn't needed again; Spark drops that once its plan is collected."""
+    copy = stored(df, label)
+    df.sparkSession._jvm.System.gc()
+    return copy
+
+
 def _by_key(rows: DataFrame) -> DataFrame:
     """Rows with the same key one after the other, in order of document and place.
 
@@ -340,7 +367,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
     matches = _by_key(_seed_rows(texts)).mapInArrow(lambda rows: _linked(rows, True), LINKS)
-    chains = stored(matches.repartition("id").sortWithinPartitions("id", "first_id", "pos", "first_pos").mapInArrow(
+    chains = _finished(matches.repartition("id").sortWithinPartitions("id", "first_id", "pos", "first_pos").mapInArrow(
         _chained, "id long, first_id long, a long, b long, c long, d long"), "chains")
 
     sides = F.array(F.struct(F.lit(0).alias("side"), F.col("id").alias("text_id"), F.col("a").alias("low"), F.col("b").alias("high")),
@@ -355,31 +382,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Several chains may lead to one passage.
     same = Window.partitionBy("id", "first_id").orderBy(*order[:2], *order[4:]).rowsBetween(Window.unboundedPreceding, -1)
     near = near.withColumn("reached", F.max("end").over(same)).where("reached IS NULL OR reached < end").drop("reached")
-    return (near.withColumn("equal", F.lit(False)).union(equal_passages(texts).withColumn("equal", F.lit(True)))
+    near = _finished(near, "near-passages")
+    equal = _finished(equal_passages(texts), "equal-passages")
+    return (near.withColumn("equal", F.lit(False)).union(equal.withColumn("equal", F.lit(True)))
             .withColumn("reached", F.max("end").over(before)).where("NOT equal OR reached IS NULL OR reached < end").drop("equal", "reached"))
 
 
-def run_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """A hash of each run of `length` words."""
-    n = len(words) - length + 1
-    if n < 1:
-        return np.empty(0, np.int64)
-    each = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(length)), np.uint64, len(words))
-    runs = np.zeros(n, np.uint64)
-    for i in range(length):
-        runs = runs * np.uint64(0x9E3779B97F4A7C15) + each[i:i + n]
-        runs ^= runs >> np.uint64(29)
-    return runs.view(np.int64)
-
-
 def probes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the shorter runs by which equal runs of `MIN_WORDS` words find each other."""
     if len(words) < MIN_WORDS:
         return np.empty(0, np.int32), np.empty(0, np.int64)
     runs = run_hashes(words, PROBE_WORDS)
-    views = np.lib.stride_tricks.sliding_window_view(runs, MIN_WORDS - PROBE_WORDS + 1)
-    place = np.unique(views.argmin(axis=1) + np.arange(len(views)))
-    return place.astype(np.int32), runs[place]
+    place = smallest_in_windows(runs, MIN_WORDS - PROBE_WORDS + 1)
+    return place.astype(np.int32), runs[place].view(np.int64)
 
 
 def whole_runs(words: list[bytes], at: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -389,7 +404,7 @@ def whole_runs(words: list[bytes], at: list[int]) -> tuple[np.ndarray, np.ndarra
     for p in at:
         near[max(0, p - MIN_WORDS + PROBE_WORDS):p + 1] = True
     place = np.flatnonzero(near)
-    return place.astype(np.int32), runs[place]
+    return place.astype(np.int32), runs[place].view(np.int64)
 
 
 def _run_rows(docs: DataFrame, find) -> DataFrame:
