@@ -36,6 +36,8 @@ MIN_AGREEMENT = 0.8
 PROBE_WORDS = MIN_WORDS // 2
 #: Cost of each word that a chain skips, in either text.
 GAP_COST = 0.25
+#: Chains over so many words are aligned before the others.
+LONG_CHAIN = 18
 #: Chains that may ask for words of one copy of a text; texts with more are copied, so that several tasks share the work.
 CHAINS_PER_COPY = 20_000
 #: Differing words that an alignment may step over at once, and equal words it needs behind them.
@@ -112,10 +114,14 @@ def _seed_rows(docs: DataFrame) -> DataFrame:
 
 
 def _finished(df: DataFrame, label: str) -> DataFrame:
-    """A stored copy of `df`.  What was shuffled for it isn't needed again; Spark drops that once its plan is collected."""
-    copy = stored(df, label)
-    df.sparkSession._jvm.System.gc()
-    return copy
+    """A stored copy of `df`; Spark removes what was shuffled for it as soon as it is written."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, None)
+    conf.set(setting, "true")
+    try:
+        return stored(df, label)
+    finally:
+        conf.unset(setting) if before is None else conf.set(setting, before)
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
@@ -352,6 +358,16 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:6]), pa.array(columns[6], pa.float64())], names)
 
 
+def _passages(texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """The passages that the given chains lead to."""
+    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("id").alias("text_id"), F.col("a").alias("low"), F.col("b").alias("high")),
+                    F.struct(F.lit(1).alias("side"), F.col("first_id").alias("text_id"), F.col("c").alias("low"), F.col("d").alias("high")))
+    asked = chains.select("id", "first_id", "a", "c", F.explode(sides).alias("s")).select("id", "first_id", "a", "c", "s.*")
+    key = ["id", "first_id", "a", "c"]
+    return _parts(texts, asked).repartition(*key).sortWithinPartitions(*key, "side").mapInArrow(
+        _aligned, "id long, start long, end long, first_id long, first_start long, first_end long, agreement double")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`id`, `start`, `end`, `first_id`, `first_start`, `first_end`, `agreement`.
 
@@ -370,19 +386,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chains = _finished(matches.repartition("id").sortWithinPartitions("id", "first_id", "pos", "first_pos").mapInArrow(
         _chained, "id long, first_id long, a long, b long, c long, d long"), "chains")
 
-    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("id").alias("text_id"), F.col("a").alias("low"), F.col("b").alias("high")),
-                    F.struct(F.lit(1).alias("side"), F.col("first_id").alias("text_id"), F.col("c").alias("low"), F.col("d").alias("high")))
-    asked = chains.select("id", "first_id", "a", "c", F.explode(sides).alias("s")).select("id", "first_id", "a", "c", "s.*")
-    key = ["id", "first_id", "a", "c"]
-    near = _parts(texts, asked).repartition(*key).sortWithinPartitions(*key, "side").mapInArrow(
-        _aligned, "id long, start long, end long, first_id long, first_start long, first_end long, agreement double")
+    # Long chains first: what lies in their passages need not be looked up again for each seed that other documents share.
+    long = F.col("b") - F.col("a") >= LONG_CHAIN
+    near = _finished(_passages(texts, chains.where(long)), "long-chains")
+    known = near.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("known"))
+    inside = F.exists("known", lambda s: (s["start"] <= F.col("a")) & (s["end"] >= F.col("b") + SEED_WORDS))
+    rest = _finished(chains.where(~long).join(known, "id", "left").where(~F.coalesce(inside, F.lit(False))).drop("known"), "short-chains")
+    near = near.union(_finished(_passages(texts, rest), "short-passages"))
     # Equal passages that lie in another one of the document say nothing new.
     order = ["start", F.desc("end"), "equal", "first_id", "first_start", "first_end"]
     before = Window.partitionBy("id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     # Several chains may lead to one passage.
     same = Window.partitionBy("id", "first_id").orderBy(*order[:2], *order[4:]).rowsBetween(Window.unboundedPreceding, -1)
     near = near.withColumn("reached", F.max("end").over(same)).where("reached IS NULL OR reached < end").drop("reached")
-    near = _finished(near, "near-passages")
     equal = _finished(equal_passages(texts), "equal-passages")
     return (near.withColumn("equal", F.lit(False)).union(equal.withColumn("equal", F.lit(True)))
             .withColumn("reached", F.max("end").over(before)).where("NOT equal OR reached IS NULL OR reached < end").drop("equal", "reached"))
@@ -464,7 +480,7 @@ def equal_passages(texts: DataFrame) -> DataFrame:
     probe that two documents share are looked up, which leaves out none that
     repeats."""
     places = _by_key(_run_rows(texts, probes)).mapInArrow(_shared, "id long, pos long").groupBy("id").agg(F.collect_list("pos").alias("at"))
-    runs = _run_rows(texts.join(stored(places, "probes"), "id").select("id", "text", "at"), whole_runs)
+    runs = _run_rows(texts.join(_finished(places, "probes"), "id").select("id", "text", "at"), whole_runs)
     matches = _by_key(runs).mapInArrow(lambda rows: _linked(rows, False), LINKS)
     return matches.repartition("id").sortWithinPartitions("id", "pos", "first_id", "first_pos").mapInArrow(
         _joined_runs, "id long, start long, end long, first_id long, first_start long, first_end long, agreement double")
