@@ -1,7 +1,8 @@
 """The text operators on small tables made up here, odd rows included."""
 
+import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -290,6 +291,33 @@ def test_piece_codec(docs, empty):
     assert piece_codec.decode_ids(piece_codec.encode_texts(empty, model), model).count() == 0
 
 
+def test_each_occurrence_of_a_word_is_cut_anew():
+    """One word in many places shows the cuts of a plain dropout loop, each about as often."""
+    model, n, dropout = piece_codec.model_file("piece_bpe_32k.model"), 20_000, 0.1
+    codec, own = piece_codec.PieceCodec(model, dropout=dropout), sentencepiece.SentencePieceProcessor(model_proto=model)
+    random_number, expected, word = random.Random(5), Counter(), "information"
+    for _ in range(n):
+        parts, skipped = ["▁", *word], set()
+        while left := [(codec.rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                       if a + b in codec.rank and (len("".join(parts[:i])), a, b) not in skipped]:
+            _, i = min(left)
+            if random_number.random() < dropout:
+                skipped.add((len("".join(parts[:i])), parts[i], parts[i + 1]))
+            else:
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        expected[tuple(parts)] += 1
+    pieces = own.id_to_piece(np.frombuffer(codec.encode(" ".join([word] * n), 8), "<i4").tolist())
+    starts = [i for i, p in enumerate(pieces) if p[0] == "▁"] + [len(pieces)]
+    found = Counter(tuple(pieces[a:b]) for a, b in zip(starts, starts[1:]))
+    assert found.total() == n and len(expected) > 10
+    assert all(abs(found[cut] - expected[cut]) < 6 * (found[cut] + expected[cut]) ** 0.5 + 6 for cut in found | expected)
+    # Many words side by side are cut as each is by itself, odd ones too.
+    words = [*prose(4, 3000).split(), "information", "a", "", "é", "▁x", " y", "\ud800z", "Ünïcode", "ba" * 40, "I", "don't", "東京"] * 2
+    draws, kept = np.random.default_rng(3).integers(0, 1 << 63, len(words)).astype(np.uint64), np.arange(len(words)) % 7
+    alone = [codec._cut(w, int(d), int(k)) for w, d, k in zip(words, draws, kept)]
+    assert [np.frombuffer(c, "<u4").tolist() for c in codec._varied(words, draws, kept)] == alone
+
+
 def test_passages(spark, docs, empty):
     quote = prose(50, 60)
     changed = " ".join("other" if i in (20, 41) else w for i, w in enumerate(quote.split()))
