@@ -3,9 +3,9 @@
 A local fit at every point would be quadratic in the number of points, so
 the curve is evaluated at `grid` evenly spaced x values only.  The bandwidth of a grid value is the exact distance to its ceil(frac*N)-th nearest
 point.  Running counts over the sorted points answer that for all grid values
-at once.  In each pass a point meets each grid value once (an explode of a
-fixed-length sequence, linear in the points), and the local line comes from five
-tricube-weighted sums per grid value.
+at once.  In each pass a point meets each grid value once, inside the task that holds the
+point, and the local line comes from five tricube-weighted sums per grid value, of which
+a task passes on its totals only.
 Robustness passes (Cleveland, 1979) interpolate the curve at every point
 and reweight points by the bisquare of the residual over six times the
 median absolute residual.  Only the grid curve (`grid` numbers) and a few
@@ -15,7 +15,10 @@ scalars ever reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,12 +59,36 @@ def nearest_distances(pts: DataFrame, at: list[float], k: int, ranks_per_task: i
     # Ranks are cut into parts of equal width; where a run ends in a later part, that part's lowest x is the one.
     after = Window.orderBy("part").rowsBetween(1, Window.unboundedFollowing)
     later = rows.groupBy("part").agg(F.min("high").alias("lowest")).select("part", F.min("lowest").over(after).alias("later"))
-    following = Window.partitionBy("part").orderBy("rank").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the last rank down: a frame that only grows takes one pass, one that shrinks is read again for every row.
+    following = Window.partitionBy("part").orderBy(F.desc("rank")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (rows.withColumn("high", F.min("high").over(following)).where("low IS NOT NULL").join(later, "part")
             .select("low", F.coalesce("high", "later").alias("high")).where("high IS NOT NULL"))
     return list(runs.agg(*(F.min(F.greatest(F.lit(g) - F.col("low"), F.col("high") - F.lit(g))) for g in at)).first())
 
 
+def line_sums(pts: DataFrame, at: list[float], widths: list[float]) -> DataFrame:
+    """For each value of `at` (by `grid_index`) the weighted sums that give the line through the points around it.
+
+    `pts` has x, y and a weight, which the tricube of the distance over that value's width multiplies.  With u the
+    distance to the value, s0, s1 and s2 sum 1, u and u squared, t0 and t1 sum y and u times y."""
+    names = ["s0", "s1", "s2", "t0", "t1"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, wide, total = np.array(at), np.array(widths), np.zeros((len(names), len(at)))
+        for batch in batches:
+            x, y, weight = (c.to_numpy(zero_copy_only=False)[:, None] for c in batch.columns)
+            u = x - centres
+            ratio = np.abs(u) / np.where(wide > 0, wide, 1.0)
+            rest = 1.0 - ratio * ratio * ratio
+            w = np.where(wide > 0, np.where(ratio < 1, rest * rest * rest, 0.0), u == 0) * weight
+            wu = w * u
+            total += [part.sum(axis=0) for part in (w, wu, wu * u, w * y, wu * y)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(at)), pa.int32()), *map(pa.array, total)], ["grid_index", *names])
+
+    sums = pts.select("x", "y", "weight").mapInArrow(run, "grid_index int, " + ", ".join(f"{n} double" for n in names))
+    return sums.groupBy("grid_index").agg(*(F.sum(n).alias(n) for n in names))
+
+
 def lowess_grid(points: DataFrame, x: str = "x", y: str = "y", grid: int = 50, frac: float = 2 / 3,
                 iterations: int = 3) -> DataFrame:
     """(grid_index, x, trend) after `iterations` robustness passes.
@@ -86,25 +113,11 @@ def _smooth(pts: DataFrame, grid: int, frac: float, iterations: int) -> DataFram
     gx = [x0 + i * step for i in range(grid)]
     k = min(n, max(1, math.ceil(frac * n)))
 
-    pairs = (pts.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
-             .withColumn("gx", F.element_at(_lit_array(gx), F.col("grid_index") + 1))
-             .withColumn("d", F.abs(F.col("x") - F.col("gx"))))
-    hs = _lit_array(nearest_distances(pts, gx, k))
-    bw = F.element_at(hs, F.col("grid_index") + 1)
-    ratio = F.col("d") / bw
-    tricube = F.when(bw > 0, F.when(ratio < 1, F.pow(F.lit(1.0) - F.pow(ratio, 3), 3)).otherwise(0.0)) \
-        .otherwise(F.when(F.col("d") == 0, 1.0).otherwise(0.0))
-
+    widths = nearest_distances(pts, gx, k)
     robust: Column = F.lit(1.0)
     curve: list[float | None] = []
     for it in range(iterations + 1):
-        w = (tricube * robust).alias("w")
-        u = F.col("x") - F.col("gx")
-        sums = pairs.select("grid_index", w, u.alias("u"), "y").groupBy("grid_index").agg(
-            F.sum("w").alias("s0"), F.sum(F.col("w") * F.col("u")).alias("s1"),
-            F.sum(F.col("w") * F.col("u") * F.col("u")).alias("s2"),
-            F.sum(F.col("w") * F.col("y")).alias("t0"),
-            F.sum(F.col("w") * F.col("u") * F.col("y")).alias("t1")).collect()
+        sums = line_sums(pts.select("x", "y", robust.alias("weight")), gx, widths).collect()
         by_g = {r["grid_index"]: r for r in sums}
         curve = []
         for i in range(grid):

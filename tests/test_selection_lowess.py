@@ -2,11 +2,13 @@
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from paddock.operators.lowess import lowess_grid, nearest_distances
+from paddock.operators.lowess import line_sums, lowess_grid, nearest_distances
 from paddock.operators.selection import kth_smallest, median
 
 
@@ -78,3 +80,26 @@ def test_lowess_matches_brute_force(spark):
     assert [r.grid_index for r in got] == list(range(50))
     assert np.allclose([r.x for r in got], gx)
     assert np.allclose([r.trend for r in got], curve, rtol=1e-7, atol=1e-9)
+
+
+def test_line_sums_add_up_over_tasks(spark):
+    """A task passes on one row per grid value, however many points it holds; a width of 0 takes equal points only."""
+    rng = np.random.default_rng(2)
+    x, y, weight = rng.integers(0, 40, 3000) / 4, rng.normal(size=3000), rng.random(3000)
+    df = spark.createDataFrame(list(zip(x.tolist(), y.tolist(), weight.tolist())), "x double, y double, weight double")
+    at, widths = [0.0, 2.5, 9.75], [3.0, 0.0, 20.0]
+    got = sorted(map(tuple, line_sums(df.repartition(5), at, widths).collect()))
+    for i, (centre, width) in enumerate(zip(at, widths)):
+        u = x - centre
+        w = weight * (np.clip(1 - (np.abs(u) / width) ** 3, 0, None) ** 3 if width else u == 0)
+        assert np.allclose(got[i], (i, w.sum(), (w * u).sum(), (w * u * u).sum(), (w * y).sum(), (w * u * y).sum()))
+
+
+def test_distances_take_one_pass_over_the_points(spark):
+    """Many different values in one part; time that grows with their square would be minutes."""
+    n, k, at = 400_000, 250_000, [0.0, 20_000.0, 50_000.0]
+    df = spark.range(n).select((F.col("id") * 7919 % 400_009 / 8).alias("x"))
+    x = np.arange(n) * 7919 % 400_009 / 8
+    start = time.monotonic()
+    assert nearest_distances(df, at, k) == [np.sort(np.abs(x - g))[k - 1] for g in at]
+    assert time.monotonic() - start < 60
