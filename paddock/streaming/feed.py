@@ -11,9 +11,9 @@ Changes are folded into a snapshot, so a call reads that and newer changes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
@@ -73,8 +73,10 @@ def change_writer(path: str):
     return write
 
 
-def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: str) -> DataFrame:
-    """The current row of every key: the one from its latest micro-batch.
+def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: str,
+                   combine: Mapping[str, Callable[[str], Column]] | None = None) -> DataFrame:
+    """The current row of every key: the one from its latest micro-batch, or with
+    `combine` (an aggregate for each value column) what all its rows add up to.
 
     Changes since the last call are folded into a snapshot beside `path`, which
     then holds every current row and is what this call returns and the next one starts from.  Two
@@ -97,8 +99,11 @@ def latest_changes(spark: SparkSession, path: str, key: Sequence[str], schema: s
         return snapshot.drop("batch_id")
     if not newer.isEmpty():
         values = [f.name for f in rows if f.name not in key]
-        packed = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-        current = snapshot.unionByName(newer).groupBy(*key).agg(packed).select(*key, "v.*")
+        known = snapshot.unionByName(newer).groupBy(*key)
+        if combine:
+            current = known.agg(*(f(c).alias(c) for c, f in {**combine, "batch_id": F.max}.items()))
+        else:
+            current = known.agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v")).select(*key, "v.*")
         target = f"{path}-snapshot/{'b' if slot == 'a' else 'a'}"
         current.write.mode("overwrite").parquet(target)
         snapshot = spark.read.schema(rows).parquet(target)

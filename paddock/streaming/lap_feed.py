@@ -6,22 +6,21 @@ row twice) and runs until it has caught up with the landed files.
 
 * mean lap time per (race, driver): a built-in streaming aggregation whose
   state is one row per pair; every row counts however late it arrives;
-* race progress per race: a custom stateful processor
-  (`transformWithStateInPandas`), because "late" is relative to the race's
-  first delivery, which an out-of-order row can still move earlier;
+* race progress per race: each batch's counts per driver, and its delivery times,
+  because "late" is relative to the race's first delivery, which an
+  out-of-order row can still move earlier;
 * deduplicated laps: streaming de-duplication on the natural key, appended
   through the exactly-once file sink.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import parse_int32
 from paddock.plans.features import LAP_TIMES_DEDUPLICATED_SQL, MEAN_LAP_TIME_SQL
-from paddock.streaming.feed import archive_feed, change_writer, latest_changes, read_feed, run_until_caught_up
+from paddock.streaming.feed import archive_feed, change_writer, latest_changes, read_feed, run_until_caught_up, stored_changes
 from paddock.workspace import workspace_for
 
 LAP_SCHEMA = (
@@ -65,107 +64,41 @@ def lap_feed_mean_lap(spark: SparkSession, root: str, workspace: str | None = No
 
 # ---------------------------------------------------------------- race progress
 
-PROGRESS_OUT = (
-    "raceId bigint, lap_rows bigint, drivers bigint, max_lap int, first_us bigint, "
-    "last_us bigint, late_rows bigint")
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _progress_processor(late_after: int = LATE_AFTER_MICROS):
-    """The per-race stateful processor, built as a closure so Python
-    workers receive it by value and need no installed copy of this package.
-
-    State per race, all in the RocksDB state store:
-    * `summary`: rows, drivers, furthest lap, first and last delivery, late rows;
-    * `drivers`: one entry per driver seen;
-    * `on_time`: one entry per delivery time (with its row count) within six
-      hours of the first delivery.  Rows beyond that are counted late at
-      once; when an out-of-order row moves the first delivery earlier, the
-      entries now past the cutoff are counted late and dropped.  Entries are
-      stored one by one on disk, so even a race holding a large share of all
-      rows never becomes one value in memory."""
-    from pyspark.sql.streaming import StatefulProcessor
-
-    class RaceProgress(StatefulProcessor):
-        def init(self, handle):
-            self.summary = handle.getValueState(
-                "summary", "rows bigint, drivers bigint, max_lap int, first_us bigint, last_us bigint, "
-                           "late bigint")
-            self.drivers = handle.getMapState("drivers", "driverId bigint", "seen boolean")
-            self.on_time = handle.getMapState("on_time", "ts bigint", "n bigint")
-
-        def handleInputRows(self, key, rows, timerValues):
-            (race_id,) = key
-            if self.summary.exists():
-                n, drivers, max_lap, first, last, late = self.summary.get()
-            else:
-                n, drivers, max_lap, first, last, late = 0, 0, None, None, None, 0
-            for pdf in rows:
-                if pdf.empty:
-                    continue
-                n += len(pdf)
-                lap_max = pdf["lap"].max()
-                if pd.notna(lap_max):
-                    max_lap = int(lap_max) if max_lap is None else max(max_lap, int(lap_max))
-                for d in pdf["driverId"].dropna().unique():
-                    if not self.drivers.containsKey((int(d),)):
-                        self.drivers.updateValue((int(d),), (True,))
-                        drivers += 1
-                ts = pdf["ts"].dropna().astype("int64")
-                if len(ts) == 0:
-                    continue
-                new_first = int(ts.min()) if first is None else min(first, int(ts.min()))
-                last = int(ts.max()) if last is None else max(last, int(ts.max()))
-                cutoff = new_first + late_after
-                if first is not None and new_first < first:
-                    for (t,), (count,) in list(self.on_time.iterator()):
-                        if t > cutoff:
-                            late += count
-                            self.on_time.removeKey((t,))
-                first = new_first
-                for t, count in ts.value_counts().items():
-                    t, count = int(t), int(count)
-                    if t > cutoff:
-                        late += count
-                    elif self.on_time.containsKey((t,)):
-                        self.on_time.updateValue((t,), (self.on_time.getValue((t,))[0] + count,))
-                    else:
-                        self.on_time.updateValue((t,), (count,))
-            self.summary.update((n, drivers, max_lap, first, last, late))
-            yield pd.DataFrame([{"raceId": race_id, "lap_rows": n, "drivers": drivers, "max_lap": max_lap,
-                                 "first_us": first, "last_us": last, "late_rows": late}])
-
-        def close(self):
-            pass
-
-    return RaceProgress()
+DRIVES = "raceId bigint, driverId bigint, lap_rows bigint, max_lap int, first_us bigint, last_us bigint"
+DELIVERIES = "raceId bigint, delivered_us bigint"
 
 
 def stream_race_progress(spark: SparkSession, feed: str, out: str, name_glob: str | None = None,
                          max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Catch up with the landed lap files and return each race's progress."""
+    """Catch up with the landed lap files and return each race's progress.
+
+    Every batch adds its counts per race and driver, and its delivery times.  Any row may
+    move a race's first delivery earlier and so make rows late that were not,
+    which is why late rows are counted from all delivery times at each call."""
     laps = read_feed(spark, feed, LAP_SCHEMA, name_glob, fmt, max_files_per_trigger, "lap_times")
-    rows = laps.select("raceId", "driverId", "lap", F.unix_micros("recorded_at").alias("ts"))
-    progress = rows.groupBy("raceId").transformWithStateInPandas(
-        _progress_processor(), PROGRESS_OUT, "Update", "None")
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    # Per-key state variables need the RocksDB state store; the setting is
-    # recorded in the checkpoint when the query first starts.
-    spark.conf.set(key, ROCKSDB)
-    try:
-        query = _start(progress, out, "update", change_writer(f"{out}/changes"))
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    run_until_caught_up(query)
-    current = latest_changes(spark, f"{out}/changes", ["raceId"], PROGRESS_OUT)
-    return current.select(
+    rows = laps.select("raceId", "driverId", "lap", F.unix_micros("recorded_at").alias("delivered_us"))
+    out = f"{out}/by_driver"
+    write_drives, write_deliveries = change_writer(f"{out}/changes"), change_writer(f"{out}/deliveries")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_deliveries(batch.select("raceId", "delivered_us").where("delivered_us IS NOT NULL"), batch_id)
+        write_drives(batch.groupBy("raceId", "driverId").agg(
+            F.count(F.lit(1)).alias("lap_rows"), F.max("lap").alias("max_lap"),
+            F.min("delivered_us").alias("first_us"), F.max("delivered_us").alias("last_us")), batch_id)
+
+    run_until_caught_up(_start(rows, out, "append", add))
+    drives = latest_changes(spark, f"{out}/changes", ["raceId", "driverId"], DRIVES,
+                            {"lap_rows": F.sum, "max_lap": F.max, "first_us": F.min, "last_us": F.max})
+    races = drives.groupBy("raceId").agg(
+        F.sum("lap_rows").alias("lap_rows"), F.count("driverId").alias("drivers"), F.max("max_lap").alias("max_lap"),
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"))
+    late = (stored_changes(spark, f"{out}/deliveries", DELIVERIES).join(races.select("raceId", "first_us"), "raceId")
+            .where(F.col("delivered_us") > F.col("first_us") + LATE_AFTER_MICROS)
+            .groupBy("raceId").agg(F.count(F.lit(1)).alias("late_rows")))
+    return races.join(late, "raceId", "left").select(
         "raceId", "lap_rows", "drivers", "max_lap",
         F.timestamp_micros("first_us").alias("first_recorded"),
-        F.timestamp_micros("last_us").alias("last_recorded"), "late_rows")
+        F.timestamp_micros("last_us").alias("last_recorded"), F.coalesce("late_rows", F.lit(0)).alias("late_rows"))
 
 
 def lap_feed_race_progress(spark: SparkSession, root: str, workspace: str | None = None) -> DataFrame:

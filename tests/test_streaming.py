@@ -101,6 +101,22 @@ def test_race_progress_when_first_delivery_moves_earlier(spark, workspace):
     assert r2[2].late_rows == 0
 
 
+def test_race_progress_of_many_delivery_times(spark, workspace):
+    """Made-up feed: 2,000,000 rows of 40 races, each delivered at a time of its own."""
+    import time
+    n, races = 2_000_000, 40
+    rows = spark.range(n).select(
+        (F.col("id") % races).alias("raceId"), (F.col("id") % 7).alias("driverId"), (F.col("id") % 50).cast("int").alias("lap"),
+        F.lit(1).alias("position"), F.lit("1:30.000").alias("time"), F.lit("90000").alias("milliseconds"),
+        F.timestamp_micros(F.col("id") * 21_600).alias("recorded_at"))
+    rows.write.parquet(f"{workspace}/feed")
+    begun = time.monotonic()
+    got = lap_feed.stream_race_progress(spark, f"{workspace}/feed", f"{workspace}/out", "*.parquet").collect()
+    assert time.monotonic() - begun < 60
+    # Six hours hold 1,000,000 of the steps of 21.6 ms.
+    assert {(r.lap_rows, r.drivers, r.late_rows) for r in got} == {(n // races, 7, n // races // 2 - 1)} and len(got) == races
+
+
 FEEDS = {
     lap_feed.lap_feed_mean_lap: ("raceId", "driverId", "valid_laps"),
     lap_feed.lap_feed_race_progress: ("raceId", "lap_rows", "late_rows"),
