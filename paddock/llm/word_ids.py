@@ -15,7 +15,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Words whose ids one Python worker keeps; beyond it the cache starts anew.
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 19
 
 #: Runs of letters, and of ASCII marks that every tokenizer here keeps apart from them.  The apostrophe isn't one of
 #: these, since "'s" and the like are cut off as a whole; nor are digits.
@@ -33,15 +33,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Words(dict):
-    """Little-endian 32-bit ids by word; None for a word that can't be looked up alone."""
+    """Little-endian 32-bit ids by word; None for a word that can't be looked up alone.
+
+    Two words around a line end are put together from their own ids and seldom meet
+    again, so they are not kept: they would soon crowd out the others."""
 
     def __init__(self, look_up):
         self.look_up = look_up
 
     def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        found = self[word] = self.look_up(word)
+        found = self.look_up(word)
+        if "\n" not in word:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
 

@@ -16,7 +16,7 @@ from paddock.llm import (neighbours, packing, passages, piece_codec, quality_mod
 from paddock.llm.components import connected_components
 from paddock.llm.prefix_code import STEP, Decoder, Encoder, code_lengths
 from paddock.llm.separator_scan import document_lengths
-from paddock.llm.word_ids import tokenizer_file, word_ids
+from paddock.llm.word_ids import WordIds, tokenizer_file, word_ids
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, seed long, __id long, id long, n int"
 
@@ -444,3 +444,11 @@ def test_nearest_vectors(spark, rows, monkeypatch):
         hits, total = hits + len({i for i, _ in ranked.values()} & set(best)), total + len(best)
         assert all(abs(scores[i] - s) < 1e-12 for i, s in ranked.values())
     assert hits >= 0.9 * total
+
+
+def test_words_around_line_ends_do_not_crowd_out_others():
+    encoder = WordIds(tokenizer_file("byte_bpe_50k.json"))
+    words = [a + b for a in "abcdef" for b in "uvwxyz"]
+    text = " ".join(f"{a}\n{b}" for a in words for b in words)
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.first) + len(encoder.later) <= 2 * len(words)
