@@ -510,6 +510,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def cut(text, found):
         return text if text is None or found is None else _without(text, [(s["start"], s["end"]) for s in found])
 
+    # Rows are chosen by the new text; without this Spark would cut each text once for that and once more for the result.
+    cut = cut.asNondeterministic()
     joined = docs.join(spans, docs[id_col].cast("long") == spans[f"{new}id"], "left")
     same = F.col(f"{new}spans").isNull()
     shorter = joined.withColumn(f"{new}text", F.when(same, F.col(text_col)).otherwise(cut(F.col(text_col), F.col(f"{new}spans"))))

@@ -393,6 +393,11 @@ def test_few_spans_cover_the_same_words():
         assert words(kept) == words(spans) and all(words(kept) != words(kept[:i] + kept[i + 1:]) for i in range(len(kept)))
 
 
+def test_each_text_is_cut_once(docs):
+    plan = passages.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_chain_is_the_best_one():
     segments = [(0, 10, 0, 10), (12, 20, 300, 308), (14, 30, 14, 30), (35, 50, 36, 51)]
     assert passages.chain(segments)[0] == (0, 50, 0, 51)
