@@ -43,6 +43,9 @@ CHAINS_PER_COPY = 20_000
 #: Differing words that an alignment may step over at once, and equal words it needs behind them.
 MOST_SKIPPED, AGREE_AFTER = 12, 3
 
+#: Texts are hashed together up to about so many words.
+WORDS_AT_ONCE = 1 << 16
+
 LINKS = "id long, first_id long, pos long, first_pos long"
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -52,12 +55,15 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def run_hashes(words: list[bytes], length: int) -> np.ndarray:
-    """A hash of each run of `length` words: runs grow by doubling, and two that overlap make up the full length."""
-    n = len(words) - length + 1
-    if n < 1:
+def word_hashes(words: list[bytes], length: int) -> np.ndarray:
+    """A hash of each word, for runs of `length` words."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(length)), np.uint64, len(words))
+
+
+def run_hashes(runs: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of `length` words from those of the words: runs grow by doubling, and two that overlap make up the full length."""
+    if len(runs) < length:
         return np.empty(0, np.uint64)
-    runs = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(length)), np.uint64, len(words))
     size = 1
     while size < length:
         step = min(size, length - size)
@@ -70,45 +76,75 @@ def run_hashes(words: list[bytes], length: int) -> np.ndarray:
 
 
 def smallest_in_windows(runs: np.ndarray, size: int) -> np.ndarray:
-    """Places of the smallest value (the leftmost, if equal) of each window, each place once."""
-    views = np.lib.stride_tricks.sliding_window_view(runs, min(size, len(runs)))
-    place = views.argmin(axis=1) + np.arange(len(views))  # never decreases
-    return place[np.append(True, place[1:] != place[:-1])]
-
-
-def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the seeds kept of a text.
+    """Place of the smallest value (the leftmost, if equal) of each window; it never decreases."""
+    place, width = np.arange(len(runs)), 1
+    while width < size:  # windows grow by doubling, and two that overlap make up the full size
+        step = min(width, size - width)
+        place = np.where(runs[:-step] <= runs[step:], place[:-step], place[step:])
+        runs = np.minimum(runs[:-step], runs[step:])
+        width += step
+    return place
+
+
+def _chosen(words: np.ndarray, ends: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the runs of several texts in a row, whose words end at `ends`, and the places of the smallest of each window.
+
+    With them come the text of each word and the number of words left in it.  A text with runs for less than a window is one window."""
+    sizes = np.diff(ends, prepend=0)
+    text = np.repeat(np.arange(len(ends)), sizes)
+    left = ends[text] - np.arange(len(text))
+    runs = run_hashes(words, length)
+    reach = length + window - 1
+    place = smallest_in_windows(runs, window)[left[:len(words) - reach + 1] >= reach] if len(words) >= reach else np.empty(0, np.int64)
+    place = place[np.append(True, place[1:] != place[:-1])[:len(place)]]
+    short = np.flatnonzero((sizes >= length) & (sizes < reach))
+    if len(short):
+        begin = ends[short] - sizes[short]
+        more = [a + int(runs[a:b].argmin()) for a, b in zip(begin.tolist(), (ends[short] - length + 1).tolist())]
+        place = np.sort(np.append(place, more))
+    return runs, place, text, left
+
+
+def seeds(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and hash of the seeds kept of several texts, whose hashed words follow each other up to `ends`.
 
     Where a text repeats itself, the same seed is kept again and again.  Of such
     a run one in each window remains, with its number in the hash, so that two
     runs match place by place."""
-    runs = run_hashes(words, SEED_WORDS)
-    if not len(runs):
-        return np.empty(0, np.int32), np.empty(0, np.int64)
-    place = smallest_in_windows(runs, WINDOW)
-    kept = runs[place]
-    begins = np.append(True, kept[1:] != kept[:-1])
-    number = (place - place[begins][np.cumsum(begins) - 1]) // WINDOW
-    remain = begins | np.append(True, np.diff(number) != 0)
-    hashes = kept + number.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    place, hashes = place[remain], hashes[remain]
-    small = np.flatnonzero(runs < ALWAYS_KEPT)
-    _, at, times = np.unique(runs[small], return_index=True, return_counts=True)
-    new = np.ones(len(runs), bool)
+    runs, place, text, left = _chosen(words, ends, SEED_WORDS, WINDOW)
+    new = left[:len(runs)] >= SEED_WORDS
     new[place] = False
-    more = small[at[times == 1]]
-    more = more[new[more]]
-    return np.append(place, more).astype(np.int32), np.append(hashes, runs[more]).view(np.int64)
-
-
-def _seed_rows(docs: DataFrame) -> DataFrame:
+    hashes, owner = runs[place], text[place]
+    begins = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(place)]
+    if not begins.all():
+        number = (place - place[begins][np.cumsum(begins) - 1]) // WINDOW
+        remain = begins | np.append(True, np.diff(number) != 0)
+        hashes = hashes + number.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        new[place[~remain]] = True
+        place, hashes = place[remain], hashes[remain]
+    small = np.flatnonzero((runs < ALWAYS_KEPT) & (left[:len(runs)] >= SEED_WORDS))
+    small = small[np.lexsort((runs[small], text[small]))]
+    changes = np.append(True, (np.diff(runs[small]) != 0) | (np.diff(text[small]) != 0))
+    once = small[changes[:len(small)] & np.append(changes[1:], True)[:len(small)]]
+    more = once[new[once]]
+    place, hashes = np.append(place, more), np.append(hashes, runs[more])
+    return text[place], place - np.append(0, ends)[text[place]], hashes.view(np.int64)
+
+
+def _hashed_rows(docs: DataFrame, length: int, choose) -> DataFrame:
+    """`key`, `id`, `pos` for what `choose` keeps of the texts' runs of `length` words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in few_rows(batches):
-            place, hashes = zip(*(seeds(words_of(t)) for t in rows.column(1).to_pylist()))
-            take = np.repeat(np.arange(rows.num_rows), [len(p) for p in place])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes)), rows.column(0).take(pa.array(take)), pa.array(np.concatenate(place).astype(np.int64))],
-                ["key", "id", "pos"])
+            begin, found, n = 0, [], 0
+            for i, whole in enumerate(rows.column(1)):
+                found.append(word_hashes(words_of(whole.as_py()), length))
+                n += len(found[-1])
+                if n < WORDS_AT_ONCE and i + 1 < rows.num_rows:
+                    continue
+                text, place, hashes = choose(np.concatenate(found), np.cumsum([len(words) for words in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes), rows.column(0).take(pa.array(begin + text)), pa.array(place)], ["key", "id", "pos"])
+                begin, found, n = i + 1, [], 0
 
     return docs.select("id", "text").mapInArrow(run, "key long, id long, pos long")
 
@@ -262,6 +298,19 @@ def _equal_run(x: list, i: int, y: list, j: int) -> int:
     return n
 
 
+def _next_equal(x: list, i: int, y: list, j: int) -> tuple[int, int] | None:
+    """How many words to step over from x[i] and y[j] to the nearest place where both go on equally, if one is near."""
+    x, y = x[i:i + MOST_SKIPPED + AGREE_AFTER], y[j:j + MOST_SKIPPED + AGREE_AFTER]
+    if set(x).isdisjoint(y):
+        return None
+    runs_x, runs_y = (list(zip(*(words[k:] for k in range(AGREE_AFTER)))) for words in (x, y))
+    shared = set(runs_x).intersection(runs_y)
+    if not shared:
+        return None
+    steps = [(p + q, abs(p - q), p, q) for p, run in enumerate(runs_x) if run in shared for q, other in enumerate(runs_y) if run == other]
+    return min(steps)[2:]
+
+
 def extend(x: list, y: list) -> tuple[tuple[int, int, int], list[tuple[int, int, int]]]:
     """Words of x and y, from their starts, that belong together, and how many of them agree.
 
@@ -281,14 +330,8 @@ def extend(x: list, y: list) -> tuple[tuple[int, int, int], list[tuple[int, int,
             ends.append((i, j, agree))
         if i >= len(x) or j >= len(y):
             return result, ends
-        for skip in range(1, 2 * MOST_SKIPPED + 1):
-            steps = [(p, skip - p) for p in range(max(0, skip - MOST_SKIPPED), min(skip, MOST_SKIPPED) + 1)]
-            steps.sort(key=lambda s: abs(s[0] - s[1]))
-            hit = next(((p, q) for p, q in steps if x[i + p:i + p + AGREE_AFTER] == y[j + q:j + q + AGREE_AFTER]
-                        and i + p + AGREE_AFTER <= len(x)), None)
-            if hit:
-                break
-        else:
+        hit = _next_equal(x, i, y, j)
+        if hit is None:
             return result, ends
         i, j, edits = i + hit[0], j + hit[1], edits + max(hit)
 
@@ -382,7 +425,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows with the same id one.  An empty table gives an empty result."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
         "id IS NOT NULL AND text IS NOT NULL")
-    matches = _by_key(_seed_rows(texts)).mapInArrow(lambda rows: _linked(rows, True), LINKS)
+    matches = _by_key(_hashed_rows(texts, SEED_WORDS, seeds)).mapInArrow(lambda rows: _linked(rows, True), LINKS)
     chains = _finished(matches.repartition("id").sortWithinPartitions("id", "first_id", "pos", "first_pos").mapInArrow(
         _chained, "id long, first_id long, a long, b long, c long, d long"), "chains")
 
@@ -404,18 +447,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .withColumn("reached", F.max("end").over(before)).where("NOT equal OR reached IS NULL OR reached < end").drop("equal", "reached"))
 
 
-def probes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the shorter runs by which equal runs of `MIN_WORDS` words find each other."""
-    if len(words) < MIN_WORDS:
-        return np.empty(0, np.int32), np.empty(0, np.int64)
-    runs = run_hashes(words, PROBE_WORDS)
-    place = smallest_in_windows(runs, MIN_WORDS - PROBE_WORDS + 1)
-    return place.astype(np.int32), runs[place].view(np.int64)
+def probes(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place and hash of the shorter runs by which equal runs of `MIN_WORDS` words find each other."""
+    runs, place, text, _ = _chosen(words, ends, PROBE_WORDS, MIN_WORDS - PROBE_WORDS + 1)
+    place = place[np.diff(ends, prepend=0)[text[place]] >= MIN_WORDS]
+    return text[place], place - np.append(0, ends)[text[place]], runs[place].view(np.int64)
 
 
 def whole_runs(words: list[bytes], at: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the runs of `MIN_WORDS` words around the probes at the given places."""
-    runs = run_hashes(words, MIN_WORDS)
+    runs = run_hashes(word_hashes(words, MIN_WORDS), MIN_WORDS)
     near = np.zeros(len(runs), bool)
     for p in at:
         near[max(0, p - MIN_WORDS + PROBE_WORDS):p + 1] = True
@@ -460,15 +501,21 @@ def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     doc, spans = None, []
     for batch in batches:
+        if not batch.num_rows:
+            continue
         out = []
-        for i, first, pos, other in zip(*(c.to_pylist() for c in batch.columns)):
+        matches = np.stack([c.to_numpy() for c in batch.columns])
+        # Matches that go on by one word in both texts are one passage.
+        begin = np.flatnonzero(np.append(True, (np.diff(matches) != [[0], [0], [1], [1]]).any(axis=0)))
+        end = np.append(begin[1:], batch.num_rows) - 1
+        for i, first, a, c, b, d in zip(*matches[:, begin].tolist(), *(matches[2:, end] + MIN_WORDS).tolist()):
             if i != doc:
                 out.extend((doc, *s) for s in covering(spans))
                 doc, spans = i, []
-            if spans and (last := spans[-1])[2] == first and last[1] + 1 == pos + MIN_WORDS and last[4] + 1 == other + MIN_WORDS:
-                spans[-1] = (last[0], last[1] + 1, first, last[3], last[4] + 1)
+            if spans and (last := spans[-1])[2] == first and last[1] + 1 == a + MIN_WORDS and last[4] + 1 == c + MIN_WORDS:
+                spans[-1] = (last[0], b, first, last[3], d)
             else:
-                spans.append((pos, pos + MIN_WORDS, first, other, other + MIN_WORDS))
+                spans.append((a, b, first, c, d))
         yield rows(out)
     yield rows([(doc, *s) for s in covering(spans)])
 
@@ -479,7 +526,7 @@ def equal_passages(texts: DataFrame) -> DataFrame:
     Each run is linked to the first document that has it.  Only runs around a
     probe that two documents share are looked up, which leaves out none that
     repeats."""
-    places = _by_key(_run_rows(texts, probes)).mapInArrow(_shared, "id long, pos long").groupBy("id").agg(F.collect_list("pos").alias("at"))
+    places = _by_key(_hashed_rows(texts, PROBE_WORDS, probes)).mapInArrow(_shared, "id long, pos long").groupBy("id").agg(F.collect_list("pos").alias("at"))
     runs = _run_rows(texts.join(_finished(places, "probes"), "id").select("id", "text", "at"), whole_runs)
     matches = _by_key(runs).mapInArrow(lambda rows: _linked(rows, False), LINKS)
     return matches.repartition("id").sortWithinPartitions("id", "pos", "first_id", "first_pos").mapInArrow(

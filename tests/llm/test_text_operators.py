@@ -393,6 +393,43 @@ def test_few_spans_cover_the_same_words():
         assert words(kept) == words(spans) and all(words(kept) != words(kept[:i] + kept[i + 1:]) for i in range(len(kept)))
 
 
+def test_texts_that_part_are_told_with_few_comparisons():
+    compared = []
+
+    class Word(bytes):
+        __hash__ = bytes.__hash__
+
+        def __eq__(self, other):
+            compared.append(other)
+            return bytes.__eq__(self, other)
+
+    x, y = ([Word(w) for w in prose(i, 70).encode().split()] for i in (900, 901))
+    assert passages.extend([*y[:9], *x], y)[0] == (9, 9, 9)
+    assert len(compared) < 60
+
+
+def test_nearest_place_where_texts_go_on_equally():
+    rng = np.random.default_rng(4)
+    for _ in range(2000):
+        x, y = (rng.choice(list("abcd"), rng.integers(1, 25)).tolist() for _ in range(2))
+        if x[:3] == y[:3]:
+            continue
+        most, run = passages.MOST_SKIPPED, passages.AGREE_AFTER
+        steps = [(p + q, abs(p - q), p, q) for p in range(most + 1) for q in range(most + 1)
+                 if len(x[p:p + run]) == run and x[p:p + run] == y[q:q + run]]
+        assert passages._next_equal(x, 0, y, 0) == (min(steps)[2:] if steps else None)
+
+
+def test_seeds_of_texts_together_are_those_of_each_alone():
+    rng = np.random.default_rng(6)
+    texts = [rng.choice([b"a", b"b", b"c"] if i % 2 else [b"%d" % k for k in range(99)], rng.integers(0, 90)).tolist() for i in range(200)]
+    for choose, length in ((passages.seeds, passages.SEED_WORDS), (passages.probes, passages.PROBE_WORDS)):
+        hashed = [passages.word_hashes(words, length) for words in texts]
+        together = choose(np.concatenate(hashed), np.cumsum([len(h) for h in hashed]))
+        alone = [(i, *row[1:]) for i, h in enumerate(hashed) for row in zip(*(c.tolist() for c in choose(h, np.array([len(h)]))))]
+        assert sorted(zip(*(c.tolist() for c in together))) == sorted(alone)
+
+
 def test_each_text_is_cut_once(docs):
     plan = passages.without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
